@@ -1,0 +1,21 @@
+"""Join helpers that keep broadcasts bounded."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever broadcast. Rows broadcast here are
+# narrow (ids, a few short strings), so this stays well under executor memory.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark df for broadcast only after counting that it holds at most max_rows rows.
+
+    The count reads at most max_rows + 1 rows. Beyond the bound the frame is
+    returned unmarked, so the join shuffles both sides (and AQE may still pick
+    a broadcast at run time from measured sizes).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

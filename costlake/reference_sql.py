@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what some jobs return, over the landing tables as views."""
+
+QUERIES: dict[str, str] = {}
