@@ -46,7 +46,7 @@ def published_detail_items(landing: Landing, line_filter: Column | None = None)
     lines = landing.detail_lines
     if line_filter is not None:
         lines = lines.where(line_filter)
-    return published_lines(lines, published_detail_pages(landing.detail_pages))
+    return published_lines(lines, published_detail_pages(landing.detail_pages), landing.detail_pages)
 
 
 def detail_bills(landing: Landing, loaded_at: Column | None = None,

@@ -92,7 +92,7 @@ def published_instance_items(landing: Landing, line_filter: Column | None = None
     lines = landing.instance_lines
     if line_filter is not None:
         lines = lines.where(line_filter)
-    return published_lines(lines, published_instance_pages(landing.instance_pages))
+    return published_lines(lines, published_instance_pages(landing.instance_pages), landing.instance_pages)
 
 
 def validated_instance_items(landing: Landing, as_of, line_filter: Column | None = None) -> DataFrame:

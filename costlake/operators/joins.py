@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                         bound: DataFrame | None = None) -> DataFrame:
     """Mark df for broadcast only after counting that it holds at most max_rows rows.
 
-    The count reads at most max_rows + 1 rows. Beyond the bound the frame is
-    returned unmarked, so the join shuffles both sides (and AQE may still pick
-    a broadcast at run time from measured sizes).
+    bound, if given, is a table that df's rows are a subset of (for example the
+    raw page table behind a set of chosen pages); counting a plain Parquet
+    table is answered from file footers, so the check costs no data scan.
+    Otherwise df itself is counted, reading at most max_rows + 1 rows. Beyond
+    the bound the frame is returned unmarked, so the join shuffles both sides
+    (and AQE may still pick a broadcast at run time from measured sizes).
     """
-    n = df.limit(max_rows + 1).count()
+    n = bound.count() if bound is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

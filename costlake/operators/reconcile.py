@@ -158,7 +158,7 @@ def _snapshot_lines(lines: DataFrame, pages: DataFrame, snaps: DataFrame, ok: Co
     """Items of the given snapshots' successful pages, once per (page_id, pos)."""
     chosen_pages = (pages.where(ok).select("page_id", "snapshot_id", *extra_page_cols)
                     .dropDuplicates(["page_id"]).join(snaps, "snapshot_id"))
-    return lines.join(broadcast_if_bounded(chosen_pages), "page_id").dropDuplicates(
+    return lines.join(broadcast_if_bounded(chosen_pages, bound=pages), "page_id").dropDuplicates(
         ["page_id", "pos"])
 
 

@@ -127,9 +127,15 @@ def published_pages(pages: DataFrame, snapshots: DataFrame, ok: Column,
     )
 
 
-def published_lines(lines: DataFrame, pages: DataFrame) -> DataFrame:
-    """Bill items of the given pages, once per (page_id, pos), with page metadata."""
-    return lines.join(broadcast_if_bounded(pages), "page_id").dropDuplicates(["page_id", "pos"])
+def published_lines(lines: DataFrame, pages: DataFrame,
+                    page_table: DataFrame | None = None) -> DataFrame:
+    """Bill items of the given pages, once per (page_id, pos), with page metadata.
+
+    page_table, the landed page table the pages were chosen from, bounds the
+    size of the broadcast side.
+    """
+    return lines.join(broadcast_if_bounded(pages, bound=page_table), "page_id").dropDuplicates(
+        ["page_id", "pos"])
 
 
 def published_instance_pages(instance_pages: DataFrame) -> DataFrame:

@@ -160,8 +160,8 @@ def snapshot_table(store: BillStore, backup: str, name: str = "detail") -> DataF
         created = True
         source.write.insertInto(table)
         spark.catalog.refreshTable(table)
-        copy = spark.table(table)
-        if copy.exceptAll(source).limit(1).count() or source.exceptAll(copy).limit(1).count():
+        copy, orig = _comparable(spark.table(table)), _comparable(source)
+        if copy.exceptAll(orig).limit(1).count() or orig.exceptAll(copy).limit(1).count():
             raise RuntimeError("backup differs from its source")
     except Exception:
         if created:
@@ -174,6 +174,13 @@ def snapshot_table(store: BillStore, backup: str, name: str = "detail") -> DataF
     return out.select(*[f.name for f in spec.schema.fields])
 
 
+def _comparable(df: DataFrame) -> DataFrame:
+    """Maps as sorted entry arrays, so that rows can be compared as a multiset."""
+    return df.select(*[
+        F.array_sort(F.map_entries(F.col(f.name))).alias(f.name)
+        if f.dataType.typeName() == "map" else F.col(f.name) for f in df.schema.fields])
+
+
 def _remove_own_folder(spark, path: str) -> None:
     """Remove the uniquely named folder that a failed backup copy just created."""
     jvm = spark.sparkContext._jvm

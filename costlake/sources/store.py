@@ -195,8 +195,13 @@ class BillStore:
         fresh = self.spark.read.schema(staged.schema).parquet(staging)
         present = {r[0] for r in fresh.select(part).distinct().collect()}
         if present:
-            (fresh.write.option("partitionOverwriteMode", "dynamic")
-             .insertInto(self.table_name(name), overwrite=True))
+            key = "spark.sql.sources.partitionOverwriteMode"
+            previous = self.spark.conf.get(key)
+            self.spark.conf.set(key, "dynamic")
+            try:
+                fresh.write.insertInto(self.table_name(name), overwrite=True)
+            finally:
+                self.spark.conf.set(key, previous)
         for value in partitions or []:
             if value not in present:
                 self.drop_partition(name, value)
