@@ -1,3 +1,93 @@
-"""DuckDB SQL stating what some jobs return, over the landing tables as views."""
+"""DuckDB SQL stating what some jobs return, over the landing tables registered as views.
 
-QUERIES: dict[str, str] = {}
+Tests compare each job with its SQL; the SQL never feeds the jobs.
+"""
+
+REQUEST_STATS_SQL = """
+SELECT provider,
+       count(*)::BIGINT AS requests,
+       count(*) FILTER (WHERE success) / count(*) AS success_rate,
+       count(*) FILTER (WHERE NOT success) / count(*) AS error_rate,
+       sum(record_count)::BIGINT AS rows,
+       min(latency_ms) AS min_latency_ms,
+       avg(latency_ms) AS mean_latency_ms,
+       max(latency_ms) AS max_latency_ms,
+       min(requested_at) AS first_at,
+       max(requested_at) AS last_at,
+       (count(*) FILTER (WHERE latency_ms > 1000))::BIGINT AS slow_calls
+FROM api_requests
+GROUP BY provider
+"""
+
+RECENT_SYNC_RUNS_SQL = """
+WITH runs AS (SELECT DISTINCT * FROM sync_runs WHERE completed_at IS NOT NULL),
+latest AS (
+  SELECT *, row_number() OVER (ORDER BY completed_at DESC, run_id ASC) AS rank
+  FROM runs ORDER BY completed_at DESC, run_id ASC LIMIT 100)
+SELECT rank::INTEGER AS rank, run_id, provider, period, status, completed_at,
+       (count(*) OVER ())::BIGINT AS returned
+FROM latest WHERE run_type = 'sync'
+"""
+
+SOURCE_COUNTS_SQL = """
+WITH ip AS (SELECT DISTINCT * FROM instance_pages),
+dp AS (SELECT DISTINCT * FROM detail_pages),
+isnap AS (
+  SELECT snapshot_id,
+         max(CASE WHEN success THEN account_id END) AS account_id,
+         max(granularity) AS granularity, max(period) AS period,
+         max(CASE WHEN success AND page_no = 1 THEN total_count END)::BIGINT AS declared_total,
+         count(DISTINCT CASE WHEN success THEN page_no END) AS pages_ok,
+         count(*) FILTER (WHERE NOT success) AS pages_failed,
+         min(CASE WHEN success THEN page_no END) AS first_ok,
+         max(CASE WHEN success THEN page_no END) AS last_ok
+  FROM ip GROUP BY snapshot_id),
+ilast AS (
+  SELECT s.snapshot_id, bool_or(p.next_token = '') AS ends
+  FROM isnap s JOIN ip p ON p.snapshot_id = s.snapshot_id AND p.success AND p.page_no = s.last_ok
+  GROUP BY s.snapshot_id),
+dsnap AS (
+  SELECT snapshot_id,
+         max(CASE WHEN error_code IS NULL THEN account_id END) AS account_id,
+         'MONTHLY' AS granularity, max(period) AS period,
+         max(CASE WHEN error_code IS NULL AND page_no = 1 THEN total END)::BIGINT AS declared_total,
+         count(DISTINCT CASE WHEN error_code IS NULL THEN page_no END) AS pages_ok,
+         count(*) FILTER (WHERE error_code IS NOT NULL) AS pages_failed,
+         min(CASE WHEN error_code IS NULL THEN page_no END) AS first_ok,
+         max(CASE WHEN error_code IS NULL THEN page_no END) AS last_ok
+  FROM dp GROUP BY snapshot_id),
+dlast AS (
+  SELECT s.snapshot_id,
+         bool_or(p.item_count < p.page_limit
+                 OR p.page_offset + p.item_count >= s.declared_total) AS ends
+  FROM dsnap s JOIN dp p
+    ON p.snapshot_id = s.snapshot_id AND p.error_code IS NULL AND p.page_no = s.last_ok
+  GROUP BY s.snapshot_id),
+iitems AS (
+  SELECT m.snapshot_id, count(*) AS items_landed
+  FROM (SELECT DISTINCT page_id, pos FROM instance_lines) l
+  JOIN (SELECT DISTINCT page_id, snapshot_id FROM ip) m USING (page_id)
+  GROUP BY m.snapshot_id),
+ditems AS (
+  SELECT m.snapshot_id, count(*) AS items_landed
+  FROM (SELECT DISTINCT page_id, pos FROM detail_lines) l
+  JOIN (SELECT DISTINCT page_id, snapshot_id FROM dp) m USING (page_id)
+  GROUP BY m.snapshot_id)
+SELECT 'alicloud' AS provider, s.snapshot_id, s.account_id, s.granularity, s.period,
+       s.declared_total, s.pages_ok::BIGINT AS pages_ok, s.pages_failed::BIGINT AS pages_failed,
+       coalesce(i.items_landed, 0)::BIGINT AS items_landed,
+       coalesce(s.pages_ok > 0 AND s.first_ok = 1 AND s.last_ok = s.pages_ok AND l.ends, false)
+         AS complete
+FROM isnap s LEFT JOIN ilast l USING (snapshot_id) LEFT JOIN iitems i USING (snapshot_id)
+UNION ALL
+SELECT 'volcengine', s.snapshot_id, s.account_id, s.granularity, s.period, s.declared_total,
+       s.pages_ok::BIGINT, s.pages_failed::BIGINT, coalesce(i.items_landed, 0)::BIGINT,
+       coalesce(s.pages_ok > 0 AND s.first_ok = 1 AND s.last_ok = s.pages_ok AND l.ends, false)
+FROM dsnap s LEFT JOIN dlast l USING (snapshot_id) LEFT JOIN ditems i USING (snapshot_id)
+"""
+
+QUERIES: dict[str, str] = {
+    "request_stats": REQUEST_STATS_SQL,
+    "recent_runs": RECENT_SYNC_RUNS_SQL,
+    "source_counts": SOURCE_COUNTS_SQL,
+}
