@@ -91,3 +91,193 @@ QUERIES: dict[str, str] = {
     "recent_runs": RECENT_SYNC_RUNS_SQL,
     "source_counts": SOURCE_COUNTS_SQL,
 }
+
+# Unicode White_Space, as trimmed from money text (RE2 syntax).
+_WS = r"[\t\n\x0B\f\r \x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_MONTH = r"[0-9]{4}-[0-9]{2}"
+
+
+def _strict_day(col: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({col}, '{_DAY}') "
+            f"THEN try_strptime({col}, '%Y-%m-%d')::DATE END)")
+
+
+def _money(col: str) -> str:
+    return (f"coalesce(try_cast(regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g') "
+            f"AS DECIMAL(20,8)), 0::DECIMAL(20,8))")
+
+
+# Published bills: the newest complete snapshot per account, granularity and
+# period; items once per (page_id, pos); instance items validated as of the
+# day after the last billed day of the page tables.
+PUBLISHED_BILLS_CTES = f"""
+ip AS (SELECT DISTINCT * FROM instance_pages),
+dp AS (SELECT DISTINCT * FROM detail_pages),
+as_of_day AS (
+  SELECT (max(coalesce({_strict_day('period')},
+                       CASE WHEN regexp_full_match(period, '{_MONTH}')
+                            THEN last_day(try_strptime(period || '-01', '%Y-%m-%d')::DATE) END))
+          + INTERVAL 1 DAY)::DATE AS as_of
+  FROM (SELECT period FROM instance_pages UNION ALL SELECT period FROM detail_pages)),
+isnap AS (
+  SELECT snapshot_id, max(CASE WHEN success THEN account_id END) AS account_id,
+         max(granularity) AS granularity, max(period) AS period,
+         count(DISTINCT CASE WHEN success THEN page_no END) AS pages_ok,
+         min(CASE WHEN success THEN page_no END) AS first_ok,
+         max(CASE WHEN success THEN page_no END) AS last_ok
+  FROM ip GROUP BY snapshot_id),
+icomplete AS (
+  SELECT s.* FROM isnap s
+  WHERE s.pages_ok > 0 AND s.first_ok = 1 AND s.last_ok = s.pages_ok
+    AND EXISTS (SELECT 1 FROM ip p WHERE p.snapshot_id = s.snapshot_id AND p.success
+                AND p.page_no = s.last_ok AND p.next_token = '')),
+ipub AS (
+  SELECT snapshot_id FROM (
+    SELECT snapshot_id, row_number() OVER (PARTITION BY account_id, granularity, period
+                                           ORDER BY snapshot_id DESC) AS r
+    FROM icomplete) WHERE r = 1),
+ipages AS (
+  SELECT DISTINCT page_id, snapshot_id, coalesce(billing_cycle, '') AS page_billing_cycle
+  FROM ip WHERE success AND snapshot_id IN (SELECT snapshot_id FROM ipub)),
+iitems AS (
+  SELECT DISTINCT l.*, p.page_billing_cycle, p.snapshot_id
+  FROM instance_lines l JOIN ipages p USING (page_id)),
+ivalid AS (
+  SELECT i.*, CASE
+    WHEN InstanceID IS NULL OR InstanceID = '' THEN 'empty_instance_id'
+    WHEN ProductCode IS NULL OR ProductCode = '' THEN 'empty_product_code'
+    WHEN BillingDate IS NOT NULL AND BillingDate <> '' AND {_strict_day('BillingDate')} IS NULL
+      THEN 'invalid_date'
+    WHEN BillingDate IS NOT NULL AND BillingDate <> ''
+         AND {_strict_day('BillingDate')} < DATE '2018-01-01' THEN 'date_before_2018'
+    WHEN BillingDate IS NOT NULL AND BillingDate <> ''
+         AND {_strict_day('BillingDate')} > (SELECT as_of FROM as_of_day) THEN 'date_in_future'
+    END AS reject_reason
+  FROM iitems i),
+ibills AS (
+  SELECT coalesce(ProductName, '') AS product_name,
+         CASE WHEN BillingDate <> '' THEN {_strict_day('BillingDate')} END AS billing_date,
+         coalesce(PretaxAmount, 0) AS pretax_amount,
+         coalesce(Currency, '') AS currency,
+         coalesce(SubscriptionType, '') AS subscription_type,
+         coalesce(BillAccountID, '') AS bill_account_id,
+         page_billing_cycle AS billing_cycle
+  FROM ivalid WHERE reject_reason IS NULL),
+dsnap AS (
+  SELECT snapshot_id, max(CASE WHEN error_code IS NULL THEN account_id END) AS account_id,
+         max(period) AS period,
+         max(CASE WHEN error_code IS NULL AND page_no = 1 THEN total END) AS declared_total,
+         count(DISTINCT CASE WHEN error_code IS NULL THEN page_no END) AS pages_ok,
+         min(CASE WHEN error_code IS NULL THEN page_no END) AS first_ok,
+         max(CASE WHEN error_code IS NULL THEN page_no END) AS last_ok
+  FROM dp GROUP BY snapshot_id),
+dcomplete AS (
+  SELECT s.* FROM dsnap s
+  WHERE s.pages_ok > 0 AND s.first_ok = 1 AND s.last_ok = s.pages_ok
+    AND EXISTS (SELECT 1 FROM dp p WHERE p.snapshot_id = s.snapshot_id AND p.error_code IS NULL
+                AND p.page_no = s.last_ok
+                AND (p.item_count < p.page_limit
+                     OR p.page_offset + p.item_count >= s.declared_total))),
+dpub AS (
+  SELECT snapshot_id FROM (
+    SELECT snapshot_id, row_number() OVER (PARTITION BY account_id, period
+                                           ORDER BY snapshot_id DESC) AS r
+    FROM dcomplete) WHERE r = 1),
+dpages AS (
+  SELECT DISTINCT page_id FROM dp
+  WHERE error_code IS NULL AND snapshot_id IN (SELECT snapshot_id FROM dpub)),
+dbills AS (
+  SELECT DISTINCT l.* FROM detail_lines l JOIN dpages USING (page_id)),
+cost_lines AS (
+  SELECT 'alicloud' AS provider, product_name AS product, billing_date AS expense_date,
+         pretax_amount::DECIMAL(20,8) AS amount, currency,
+         subscription_type = 'PayAsYouGo' AS is_payg
+  FROM ibills
+  UNION ALL
+  SELECT 'volcengine', coalesce(ProductZh, ''), {_strict_day('ExpenseDate')},
+         {_money('PayableAmount')}, coalesce(Currency, ''),
+         coalesce(BillingMode, '') = '按量计费'
+  FROM dbills),
+daily_cost AS (
+  SELECT provider, product, expense_date, currency,
+         sum(amount)::DECIMAL(30,8) AS total_amount, count(*)::BIGINT AS record_count
+  FROM cost_lines
+  WHERE is_payg AND amount > 0 AND expense_date IS NOT NULL AND product <> ''
+  GROUP BY provider, product, expense_date, currency)
+"""
+
+COST_LINES_SQL = f"WITH {PUBLISHED_BILLS_CTES} SELECT * FROM cost_lines"
+
+DAILY_COST_SQL = f"WITH {PUBLISHED_BILLS_CTES} SELECT * FROM daily_cost"
+
+DAILY_COST_REPORT_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES},
+day AS (SELECT (as_of - 1) AS d FROM as_of_day),
+prod AS (
+  SELECT currency, provider, product,
+         sum(CASE WHEN expense_date = (SELECT d FROM day) - 1 THEN total_amount ELSE 0 END) AS y,
+         sum(CASE WHEN expense_date = (SELECT d FROM day) THEN total_amount ELSE 0 END) AS t,
+         sum(CASE WHEN expense_date = (SELECT d FROM day) THEN record_count ELSE 0 END) AS n
+  FROM daily_cost
+  WHERE expense_date IN ((SELECT d FROM day) - 1, (SELECT d FROM day))
+  GROUP BY currency, provider, product),
+rolled AS (
+  SELECT currency, provider, product, sum(y) AS y, sum(t) AS t, sum(n) AS n,
+         grouping(provider, product) AS g
+  FROM prod GROUP BY GROUPING SETS ((currency, provider, product), (currency, provider),
+                                    (currency)))
+SELECT (SELECT d FROM day) AS report_date,
+       CASE g WHEN 0 THEN 'product' WHEN 1 THEN 'provider' ELSE 'total' END AS level,
+       currency, provider, product,
+       y::DECIMAL(30,8) AS yesterday_cost, t::DECIMAL(30,8) AS today_cost,
+       (t - y)::DECIMAL(31,8) AS change_amount,
+       CASE WHEN y = 0 THEN CASE WHEN t > 0 THEN 100.0 ELSE 0.0 END
+            ELSE (t - y)::DOUBLE / y::DOUBLE * 100 END AS change_percent,
+       (y > 0 AND abs(t - y) * 100 >= 20 * y) OR (y = 0 AND t > 0) AS is_significant,
+       n::BIGINT AS record_count
+FROM rolled
+"""
+
+ACCOUNT_COST_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES},
+monthly AS (
+  SELECT 'alicloud' AS provider, bill_account_id AS account_id, billing_cycle AS month,
+         currency, pretax_amount::DECIMAL(20,8) AS amount
+  FROM ibills WHERE billing_date IS NULL
+  UNION ALL
+  SELECT 'volcengine', coalesce(PayerID, ''), coalesce(BillPeriod, ''), coalesce(Currency, ''),
+         {_money('PayableAmount')}
+  FROM dbills)
+SELECT provider, account_id, month, currency, sum(amount)::DECIMAL(30,8) AS amount,
+       count(*)::BIGINT AS lines
+FROM monthly GROUP BY provider, account_id, month, currency
+"""
+
+STORED_COUNTS_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES},
+periods AS (
+  SELECT 'alicloud' AS provider,
+         CASE WHEN billing_date IS NULL THEN 'MONTHLY' ELSE 'DAILY' END AS granularity,
+         CASE WHEN billing_date IS NULL THEN billing_cycle
+              ELSE strftime(billing_date, '%Y-%m-%d') END AS period
+  FROM ibills
+  UNION ALL
+  SELECT 'volcengine', 'MONTHLY', coalesce(BillPeriod, '') FROM dbills)
+SELECT provider, granularity, period, count(*)::BIGINT AS rows, true AS has_rows
+FROM periods GROUP BY provider, granularity, period
+"""
+
+VALIDATE_BILLS_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES}
+SELECT page_id, pos, InstanceID, ProductCode, BillingDate, reject_reason FROM ivalid
+"""
+
+QUERIES.update({
+    "cost_lines": COST_LINES_SQL,
+    "daily_cost": DAILY_COST_SQL,
+    "daily_cost_report": DAILY_COST_REPORT_SQL,
+    "account_cost": ACCOUNT_COST_SQL,
+    "stored_counts": STORED_COUNTS_SQL,
+    "validate_bills": VALIDATE_BILLS_SQL,
+})

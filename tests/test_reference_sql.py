@@ -11,6 +11,10 @@ TABLES = ["instance_pages", "instance_lines", "detail_pages", "detail_lines", "a
           "sync_runs"]
 
 
+def _key(row):
+    return tuple((v is None, str(v)) for v in row)
+
+
 def _norm(value):
     if isinstance(value, float):
         return round(value, 9) if not math.isnan(value) else "nan"
@@ -28,8 +32,9 @@ def test_job_matches_reference_sql(spark, data_dir, name):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     expected_df = con.execute(QUERIES[name]).df()
     cols = list(expected_df.columns)
-    expected = sorted(tuple(_norm(v) for v in row) for row in
-                      con.execute(f"SELECT {', '.join(cols)} FROM ({QUERIES[name]})").fetchall())
+    expected = sorted((tuple(_norm(v) for v in row) for row in
+                       con.execute(f"SELECT {', '.join(cols)} FROM ({QUERIES[name]})").fetchall()),
+                      key=_key)
     got_df = getattr(jobs, name)(spark, root).select(*cols)
-    got = sorted(tuple(_norm(v) for v in row) for row in got_df.collect())
+    got = sorted((tuple(_norm(v) for v in row) for row in got_df.collect()), key=_key)
     assert got == expected
