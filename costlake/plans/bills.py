@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,16 +41,26 @@ def resolve_providers(providers) -> list[str]:
     return [p for p in PROVIDERS if p in providers]
 
 
-@dataclass(frozen=True)
 class PublishedBills:
-    """Bills published from one landing folder as of a date."""
+    """Bills published from one landing folder as of a date.
+
+    Without an explicit as_of, it is derived from the landing log the first
+    time it is needed (jobs that never validate instance bills skip that).
+    """
 
-    landing: Landing
-    as_of: dt.date
+    def __init__(self, landing: Landing, as_of=None):
+        self.landing = landing
+        self._as_of = None if as_of is None else to_date(as_of)
 
     @classmethod
     def at(cls, landing: Landing, as_of=None) -> "PublishedBills":
-        return cls(landing, default_as_of(landing) if as_of is None else to_date(as_of))
+        return cls(landing, as_of)
+
+    @property
+    def as_of(self) -> dt.date:
+        if self._as_of is None:
+            self._as_of = default_as_of(self.landing)
+        return self._as_of
 
     def instance(self, line_filter: Column | None = None) -> DataFrame:
         return instance.instance_bills(self.landing, self.as_of, line_filter=line_filter)
