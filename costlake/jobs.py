@@ -66,33 +66,23 @@ def cost_alerts(spark: SparkSession, root: str, report_date=None, threshold=0,
         daily_cost_report(spark, root, report_date, threshold, providers, as_of))
 
 
-def _history(bills: PublishedBills, start, end):
-    if start is None or end is None:
-        span = bills.daily_cost().agg(F.min("expense_date").alias("a"),
-                                      F.max("expense_date").alias("b")).first()
-        start = span["a"] if start is None else start
-        end = (span["b"] + dt.timedelta(days=1)) if end is None and span["b"] else end
-    return (to_date(start), to_date(end)) if start is not None and end is not None else (None, None)
+def _bounds(start, end):
+    """Range bounds as dates; a missing bound stays open (the whole history on that side)."""
+    return (None if start is None else to_date(start)), (None if end is None else to_date(end))
 
 
 def report_tree(spark: SparkSession, root: str, start=None, end=None, threshold=0,
                 as_of=None) -> DataFrame:
     """Report tree nodes for every date of a range (default: the whole history)."""
-    bills = _bills(spark, root, as_of)
-    start, end = _history(bills, start, end)
-    if start is None:
-        start = end = bills.as_of
-    return costs.report_tree(bills.report_range(start, end, threshold))
+    start, end = _bounds(start, end)
+    return costs.report_tree(_bills(spark, root, as_of).report_range(start, end, threshold))
 
 
 def cost_change_series(spark: SparkSession, root: str, start=None, end=None,
                        as_of=None) -> DataFrame:
     """Day-over-day product changes for every date of a range (default: the whole history)."""
-    bills = _bills(spark, root, as_of)
-    start, end = _history(bills, start, end)
-    if start is None:
-        start = end = bills.as_of
-    return costs.cost_change_series(bills.daily_cost(), start, end)
+    start, end = _bounds(start, end)
+    return costs.cost_change_series(_bills(spark, root, as_of).daily_cost(), start, end)
 
 
 def first_products(spark: SparkSession, root: str, report_date=None, threshold=0, n: int = 3,
@@ -113,11 +103,8 @@ def label_providers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def report_documents(spark: SparkSession, root: str, start=None, end=None, threshold=0,
                      as_of=None) -> DataFrame:
     """Rendered report documents for every date of a range (default: the whole history)."""
-    bills = _bills(spark, root, as_of)
-    start, end = _history(bills, start, end)
-    if start is None:
-        start = end = bills.as_of
-    report = bills.report_range(start, end, threshold)
+    start, end = _bounds(start, end)
+    report = _bills(spark, root, as_of).report_range(start, end, threshold)
     return costs.report_documents(report, costs.cost_alerts(report))
 
 

@@ -122,18 +122,32 @@ def _significant(change: Column, previous: Column, current: Column, threshold: f
         (previous == 0) & (current > 0))
 
 
-def product_changes(daily: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def _within(day: Column, start: dt.date | None, end: dt.date | None) -> Column:
+    """day within [start, end]; a missing bound is open."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (day >= F.lit(start))
+    if end is not None:
+        cond = cond & (day <= F.lit(end))
+    return cond
+
+
+def product_changes(daily: DataFrame, start: dt.date | None = None,
+                    end: dt.date | None = None) -> DataFrame:
     """Per report date in [start, end] and product: spend on the day and the day before.
 
+    A missing bound leaves that side open: the series then runs from the first
+    billed day to the day after the last one, with no pass over the data to
+    find those days.
+
     Each daily total is emitted twice, as today's figure on its own date and
     as yesterday's figure on the next calendar date, then re-summed. Products
     gone on a day therefore show up with today 0. No window or self-join is
     needed, so the work is one partial-aggregated shuffle.
     """
     zero = F.lit(0).cast(TOTAL)
-    shifted = daily.where(
-        F.col("expense_date").between(F.lit(start - dt.timedelta(days=1)), F.lit(end))
-    ).select(
+    shifted = daily.where(_within(F.col("expense_date"), start and start - dt.timedelta(days=1),
+                                  end)).select(
         "currency", "provider", "product",
         F.explode(F.array(
             F.struct(F.col("expense_date").alias("report_date"),
@@ -142,7 +156,7 @@ def product_changes(daily: DataFrame, start: dt.date, end: dt.date) -> DataFrame
             F.struct(F.date_add("expense_date", 1).alias("report_date"), zero.alias("today"),
                      F.col("total_amount").alias("yesterday"), F.lit(0).cast("bigint").alias("n")),
         )).alias("e"),
-    ).where(F.col("e.report_date").between(F.lit(start), F.lit(end)))
+    ).where(_within(F.col("e.report_date"), start, end))
     return (
         shifted.groupBy(F.col("e.report_date").alias("report_date"), "currency", "provider",
                         "product")
@@ -152,7 +166,8 @@ def product_changes(daily: DataFrame, start: dt.date, end: dt.date) -> DataFrame
     )
 
 
-def cost_change_series(daily: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def cost_change_series(daily: DataFrame, start: dt.date | None = None,
+                       end: dt.date | None = None) -> DataFrame:
     """Day-over-day change per provider and product for every date in a range."""
     ch = product_changes(daily, start, end)
     change = (F.col("today_cost") - F.col("yesterday_cost")).cast(CHANGE)
@@ -169,7 +184,8 @@ REPORT_COLUMNS = ["report_date", "level", "currency", "provider", "product", "ye
                   "record_count"]
 
 
-def cost_report(daily: DataFrame, start: dt.date, end: dt.date, threshold=0) -> DataFrame:
+def cost_report(daily: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
+                threshold=0) -> DataFrame:
     """Report rows for every date in [start, end]: products, providers and total per currency.
 
     Currency is part of every grouping set, so currencies never mix and a date

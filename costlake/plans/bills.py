@@ -89,6 +89,8 @@ class PublishedBills:
         daily = self.daily_cost(providers, days=[day - dt.timedelta(days=1), day])
         return costs.cost_report(daily, day, day, threshold)
 
-    def report_range(self, start, end, threshold=0, providers=None) -> DataFrame:
-        start, end = to_date(start), to_date(end)
+    def report_range(self, start=None, end=None, threshold=0, providers=None) -> DataFrame:
+        """Report rows for every date in [start, end]; a missing bound is open."""
+        start = None if start is None else to_date(start)
+        end = None if end is None else to_date(end)
         return costs.cost_report(self.daily_cost(providers), start, end, threshold)
