@@ -286,9 +286,13 @@ def type_detail_bills(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def dedup_latest(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Published detail bills collapsed to the last-arrived row per storage key."""
+    """Published detail bills collapsed to the last-arrived row per storage key.
+
+    Landed copies of an item are identical, so the key aggregate collapses
+    them too; they are not removed separately first.
+    """
     landing = Landing(spark, root)
-    items = detail_ops.published_detail_items(landing)
+    items = detail_ops.published_detail_items(landing, once=False)
     bills = detail_ops.normalize_detail(items, keep=("page_no", "pos"))
     return bills_ops.dedup_latest(bills, list(DETAIL_KEY), ["page_no", "pos"]).drop(
         "page_no", "pos")

@@ -41,12 +41,17 @@ def normalize_detail(items: DataFrame, loaded_at: Column | None = None,
     return items.select(*cols, *keep)
 
 
-def published_detail_items(landing: Landing, line_filter: Column | None = None) -> DataFrame:
-    """API items of the published detail snapshots, once per (page_id, pos)."""
+def published_detail_items(landing: Landing, line_filter: Column | None = None,
+                           once: bool = True) -> DataFrame:
+    """API items of the published detail snapshots, once per (page_id, pos).
+
+    once=False keeps landed copies of an item (identical rows).
+    """
     lines = landing.detail_lines
     if line_filter is not None:
         lines = lines.where(line_filter)
-    return published_lines(lines, published_detail_pages(landing.detail_pages), landing.detail_pages)
+    return published_lines(lines, published_detail_pages(landing.detail_pages), landing.detail_pages,
+                           once=once)
 
 
 def detail_bills(landing: Landing, loaded_at: Column | None = None,

@@ -128,14 +128,16 @@ def published_pages(pages: DataFrame, snapshots: DataFrame, ok: Column,
 
 
 def published_lines(lines: DataFrame, pages: DataFrame,
-                    page_table: DataFrame | None = None) -> DataFrame:
+                    page_table: DataFrame | None = None, once: bool = True) -> DataFrame:
     """Bill items of the given pages, once per (page_id, pos), with page metadata.
 
     page_table, the landed page table the pages were chosen from, bounds the
-    size of the broadcast side.
+    size of the broadcast side. Copies of an item are identical rows; with
+    once=False they are kept, for callers whose own aggregate collapses them
+    (that saves a shuffle of the whole line table).
     """
-    return lines.join(broadcast_if_bounded(pages, bound=page_table), "page_id").dropDuplicates(
-        ["page_id", "pos"])
+    joined = lines.join(broadcast_if_bounded(pages, bound=page_table), "page_id")
+    return joined.dropDuplicates(["page_id", "pos"]) if once else joined
 
 
 def published_instance_pages(instance_pages: DataFrame) -> DataFrame:

@@ -162,6 +162,7 @@ ibills AS (
          coalesce(Currency, '') AS currency,
          coalesce(SubscriptionType, '') AS subscription_type,
          coalesce(BillAccountID, '') AS bill_account_id,
+         coalesce(Region, '') AS region,
          page_billing_cycle AS billing_cycle
   FROM ivalid WHERE reject_reason IS NULL),
 dsnap AS (
@@ -189,6 +190,16 @@ dpages AS (
   WHERE error_code IS NULL AND snapshot_id IN (SELECT snapshot_id FROM dpub)),
 dbills AS (
   SELECT DISTINCT l.* FROM detail_lines l JOIN dpages USING (page_id)),
+monthly_lines AS (
+  SELECT 'alicloud' AS provider, bill_account_id AS account_id, billing_cycle AS month,
+         currency, product_name AS product, region,
+         pretax_amount::DECIMAL(20,8) AS amount, subscription_type AS mode
+  FROM ibills WHERE billing_date IS NULL
+  UNION ALL
+  SELECT 'volcengine', coalesce(PayerID, ''), coalesce(BillPeriod, ''), coalesce(Currency, ''),
+         coalesce(ProductZh, ''), coalesce(RegionCode, ''), {_money('PayableAmount')},
+         coalesce(BillingMode, '')
+  FROM dbills),
 cost_lines AS (
   SELECT 'alicloud' AS provider, product_name AS product, billing_date AS expense_date,
          pretax_amount::DECIMAL(20,8) AS amount, currency,
@@ -273,7 +284,146 @@ WITH {PUBLISHED_BILLS_CTES}
 SELECT page_id, pos, InstanceID, ProductCode, BillingDate, reject_reason FROM ivalid
 """
 
+# Day-over-day product changes for every date from the first billed day to
+# the day after the last: each daily total counts as today on its date and as
+# yesterday on the next calendar date.
+COST_CHANGE_SERIES_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES},
+shifted AS (
+  SELECT currency, provider, product, expense_date AS d, total_amount AS t,
+         0::DECIMAL(30,8) AS y, record_count AS n FROM daily_cost
+  UNION ALL
+  SELECT currency, provider, product, expense_date + 1, 0::DECIMAL(30,8), total_amount, 0
+  FROM daily_cost),
+summed AS (
+  SELECT d, currency, provider, product, sum(y) AS y, sum(t) AS t, sum(n) AS n
+  FROM shifted GROUP BY d, currency, provider, product)
+SELECT d AS report_date, currency, provider, product, y::DECIMAL(30,8) AS yesterday_cost,
+       t::DECIMAL(30,8) AS today_cost, (t - y)::DECIMAL(31,8) AS change_amount,
+       CASE WHEN y = 0 THEN CASE WHEN t > 0 THEN 100.0 ELSE 0.0 END
+            ELSE (t - y)::DOUBLE / y::DOUBLE * 100 END AS change_percent,
+       n::BIGINT AS record_count
+FROM summed
+"""
+
+# Monthly net spend per product against the previous calendar month, for
+# the valid yyyy-MM months present in the monthly lines.
+MONTH_OVER_MONTH_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES},
+valid AS (
+  SELECT provider, product, currency, try_strptime(month || '-01', '%Y-%m-%d')::DATE AS m, amount
+  FROM monthly_lines WHERE regexp_full_match(month, '{_MONTH}')),
+per_month AS (
+  SELECT provider, product, currency, m, sum(amount) AS amount
+  FROM valid WHERE m IS NOT NULL GROUP BY provider, product, currency, m),
+months AS (SELECT DISTINCT m FROM per_month),
+pairs AS (
+  SELECT provider, product, currency, m, amount AS cur, 0 AS prev FROM per_month
+  UNION ALL
+  SELECT provider, product, currency, (m + INTERVAL 1 MONTH)::DATE, 0, amount FROM per_month
+  WHERE (m + INTERVAL 1 MONTH)::DATE IN (SELECT m FROM months)),
+summed AS (
+  SELECT m, provider, product, currency, sum(prev) AS prev, sum(cur) AS cur
+  FROM pairs GROUP BY m, provider, product, currency)
+SELECT strftime(m, '%Y-%m') AS month, provider, product, currency,
+       prev::DECIMAL(30,8) AS previous, cur::DECIMAL(30,8) AS current,
+       (cur - prev)::DECIMAL(31,8) AS change,
+       CASE WHEN prev = 0 THEN CASE WHEN cur > 0 THEN 100.0 ELSE 0.0 END
+            ELSE (cur - prev)::DOUBLE / prev::DOUBLE * 100 END AS change_percent
+FROM summed
+"""
+
+REGION_COST_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES}
+SELECT provider, region, month, currency, sum(amount)::DECIMAL(30,8) AS amount,
+       count(*)::BIGINT AS lines
+FROM monthly_lines GROUP BY provider, region, month, currency
+"""
+
+REFUND_SUMMARY_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES}
+SELECT provider, month, product, currency, count(*)::BIGINT AS refund_lines,
+       sum(amount)::DECIMAL(30,8) AS refund_amount
+FROM monthly_lines WHERE amount < 0 GROUP BY provider, month, product, currency
+"""
+
+# Pay-as-you-go, subscription and other spend per provider, month and currency.
+SUBSCRIPTION_MIX_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES},
+typed AS (
+  SELECT provider, month, currency, amount,
+         CASE WHEN mode IN ('PayAsYouGo', '按量计费') THEN 'payg'
+              WHEN mode IN ('Subscription', '包年包月') THEN 'subscription'
+              ELSE 'other' END AS kind
+  FROM monthly_lines),
+summed AS (
+  SELECT provider, month, currency,
+         coalesce(sum(CASE WHEN kind = 'payg' THEN amount END), 0) AS payg,
+         coalesce(sum(CASE WHEN kind = 'subscription' THEN amount END), 0) AS sub,
+         coalesce(sum(CASE WHEN kind = 'other' THEN amount END), 0) AS other
+  FROM typed GROUP BY provider, month, currency)
+SELECT provider, month, currency, payg::DECIMAL(30,8) AS payg_amount,
+       sub::DECIMAL(30,8) AS subscription_amount, other::DECIMAL(30,8) AS other_amount,
+       CASE WHEN payg + sub + other <> 0
+            THEN payg::DOUBLE / (payg + sub + other)::DOUBLE END AS payg_share
+FROM summed
+"""
+
+# Detail bills collapsed to the last-arrived line (page_no, then pos) per
+# storage key; key fields compare as text with null read as ''.
+DETAIL_KEY_FIELDS = ["BillPeriod", "ExpenseDate", "InstanceNo", "ExpenseBeginTime", "Product",
+                     "ElementCode", "PayableAmount"]
+_DETAIL_KEY = ", ".join(f"coalesce({c}, '') AS {c}" for c in DETAIL_KEY_FIELDS)
+DEDUP_LATEST_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES},
+arrived AS (
+  SELECT DISTINCT l.*, p.page_no FROM detail_lines l
+  JOIN (SELECT DISTINCT page_id, page_no FROM dp
+        WHERE error_code IS NULL AND snapshot_id IN (SELECT snapshot_id FROM dpub)) p
+  USING (page_id)),
+keyed AS (
+  SELECT coalesce(BillDetailId, '') AS BillDetailId, {_DETAIL_KEY}, page_no, pos FROM arrived),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {", ".join(DETAIL_KEY_FIELDS)}
+                               ORDER BY page_no DESC, pos DESC) AS r
+  FROM keyed)
+SELECT BillDetailId, {", ".join(DETAIL_KEY_FIELDS)} FROM ranked WHERE r = 1
+"""
+
+# Money text of every detail line as decimals (0 when unparsable), with the
+# number of columns that did not parse.
+DETAIL_MONEY_COLUMNS = [
+    "OriginalBillAmount", "PreferentialBillAmount", "DiscountBillAmount", "RealValue",
+    "PretaxRealValue", "SettleRealValue", "SettlePretaxRealValue", "PayableAmount",
+    "PreTaxPayableAmount", "SettlePayableAmount", "SettlePreTaxPayableAmount", "PretaxAmount",
+    "PosttaxAmount", "SettlePretaxAmount", "SettlePosttaxAmount", "Tax", "SettleTax",
+    "PaidAmount", "UnpaidAmount", "CreditCarriedAmount", "CouponAmount",
+    "SavingPlanDeductionDiscountAmount", "SavingPlanOriginalAmount",
+]
+
+
+def _money_bad(col: str) -> str:
+    return (f"(CASE WHEN try_cast(regexp_replace(coalesce({col}, ''), '^{_WS}+|{_WS}+$', '', 'g') "
+            f"AS DECIMAL(20,8)) IS NULL THEN 1 ELSE 0 END)")
+
+
+TYPE_DETAIL_BILLS_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES}
+SELECT coalesce(BillDetailId, '') AS BillDetailId, coalesce(BillPeriod, '') AS BillPeriod,
+       {_strict_day("coalesce(ExpenseDate, '')")} AS expense_date,
+       {", ".join(f"{_money(c)} AS {c}" for c in DETAIL_MONEY_COLUMNS)},
+       ({" + ".join(_money_bad(c) for c in DETAIL_MONEY_COLUMNS)})::INTEGER AS bad_amounts
+FROM dbills
+"""
+
 QUERIES.update({
+    "cost_change_series": COST_CHANGE_SERIES_SQL,
+    "month_over_month": MONTH_OVER_MONTH_SQL,
+    "region_cost": REGION_COST_SQL,
+    "refund_summary": REFUND_SUMMARY_SQL,
+    "subscription_mix": SUBSCRIPTION_MIX_SQL,
+    "dedup_latest": DEDUP_LATEST_SQL,
+    "type_detail_bills": TYPE_DETAIL_BILLS_SQL,
     "cost_lines": COST_LINES_SQL,
     "daily_cost": DAILY_COST_SQL,
     "daily_cost_report": DAILY_COST_REPORT_SQL,

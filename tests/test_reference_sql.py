@@ -23,9 +23,11 @@ def _norm(value):
     return value
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_job_matches_reference_sql(spark, data_dir, name):
-    root = os.path.join(data_dir, "sf0.01")
+def test_job_matches_reference_sql(spark, data_dir, name, folder):
+    """The job and its reference SQL agree, on regular tables and on ones with nulls and repeats."""
+    root = os.path.join(data_dir, folder)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
