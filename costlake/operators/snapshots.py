@@ -8,7 +8,7 @@ period, only the newest (largest snapshot_id) is published.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlake.operators.joins import broadcast_if_bounded
@@ -105,14 +105,15 @@ def detail_snapshots(pages: DataFrame) -> DataFrame:
 
 
 def latest_complete(snapshots: DataFrame) -> DataFrame:
-    """The newest complete snapshot of each provider, account, granularity and period."""
-    w = Window.partitionBy(*SNAPSHOT_KEY).orderBy(F.col("snapshot_id").desc())
-    return (
-        snapshots.where(F.col("complete"))
-        .withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-    )
+    """The newest complete snapshot of each provider, account, granularity and period.
+
+    An aggregate (max_by over snapshot_id, which is unique), so many snapshots
+    of one period are combined map-side rather than sorted in one task.
+    """
+    others = [c for c in snapshots.columns if c not in SNAPSHOT_KEY]
+    newest = snapshots.where(F.col("complete")).groupBy(*SNAPSHOT_KEY).agg(
+        F.max_by(F.struct(*others), F.col("snapshot_id")).alias("_s"))
+    return newest.select(*SNAPSHOT_KEY, "_s.*").select(*snapshots.columns)
 
 
 def published_pages(pages: DataFrame, snapshots: DataFrame, ok: Column,

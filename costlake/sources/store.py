@@ -181,15 +181,25 @@ class BillStore:
 
         Partitions present in rows are overwritten; listed partitions with no
         rows are removed. rows are staged completely before anything changes,
-        one file per partition, in sort_by order (the arrival order for loads,
-        the storage key for compaction).
+        each file in sort_by order (the arrival order for loads, the storage
+        key for compaction).
+
+        Rows are range-partitioned on the partition column and then the sort
+        columns (or a row hash), so a partition holding most of the rows is
+        split over many tasks instead of landing in one; each task writes few
+        files because it holds one contiguous range.
         """
         spec = TABLES[name]
         part = spec.partition
         staging = self.new_staging(name)
-        staged = rows.repartition(F.col(part))
         if sort_by:
-            staged = staged.sortWithinPartitions(*sort_by)
+            spread = [F.col(c) for c in sort_by]
+        else:
+            hashable = [c for c, t in rows.dtypes if not t.startswith("map")]
+            spread = [F.xxhash64(*[F.col(c) for c in hashable])]
+        staged = rows.repartitionByRange(F.col(part), *spread)
+        if sort_by:
+            staged = staged.sortWithinPartitions(part, *sort_by)
         staged = self._ordered(name, staged)
         staged.write.parquet(staging)
         fresh = self.spark.read.schema(staged.schema).parquet(staging)
