@@ -163,6 +163,8 @@ ibills AS (
          coalesce(SubscriptionType, '') AS subscription_type,
          coalesce(BillAccountID, '') AS bill_account_id,
          coalesce(Region, '') AS region,
+         coalesce(InstanceID, '') AS instance_id, coalesce(ProductCode, '') AS product_code,
+         coalesce(PretaxGrossAmount, 0) AS pretax_gross_amount,
          page_billing_cycle AS billing_cycle
   FROM ivalid WHERE reject_reason IS NULL),
 dsnap AS (
@@ -193,12 +195,15 @@ dbills AS (
 monthly_lines AS (
   SELECT 'alicloud' AS provider, bill_account_id AS account_id, billing_cycle AS month,
          currency, product_name AS product, region,
-         pretax_amount::DECIMAL(20,8) AS amount, subscription_type AS mode
+         CASE WHEN instance_id IN ('', '-') THEN product_code || '-' || bill_account_id
+              ELSE instance_id END AS resource,
+         pretax_amount::DECIMAL(20,8) AS amount,
+         pretax_gross_amount::DECIMAL(20,8) AS gross, subscription_type AS mode
   FROM ibills WHERE billing_date IS NULL
   UNION ALL
   SELECT 'volcengine', coalesce(PayerID, ''), coalesce(BillPeriod, ''), coalesce(Currency, ''),
-         coalesce(ProductZh, ''), coalesce(RegionCode, ''), {_money('PayableAmount')},
-         coalesce(BillingMode, '')
+         coalesce(ProductZh, ''), coalesce(RegionCode, ''), coalesce(InstanceNo, ''),
+         {_money('PayableAmount')}, {_money('OriginalBillAmount')}, coalesce(BillingMode, '')
   FROM dbills),
 cost_lines AS (
   SELECT 'alicloud' AS provider, product_name AS product, billing_date AS expense_date,
@@ -416,7 +421,55 @@ SELECT coalesce(BillDetailId, '') AS BillDetailId, coalesce(BillPeriod, '') AS B
 FROM dbills
 """
 
+DISCOUNT_SAVINGS_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES},
+summed AS (
+  SELECT provider, month, product, currency, sum(gross) AS gross, sum(amount) AS payable
+  FROM monthly_lines GROUP BY provider, month, product, currency)
+SELECT provider, month, product, currency, gross::DECIMAL(30,8) AS gross,
+       payable::DECIMAL(30,8) AS payable, (gross - payable)::DECIMAL(31,8) AS saving,
+       CASE WHEN gross <> 0 THEN (gross - payable)::DOUBLE / gross::DOUBLE END AS saving_rate
+FROM summed
+"""
+
+# The ten most expensive resources per provider, month and currency, with
+# their share of the month's net total.
+TOP_RESOURCES_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES},
+per_resource AS (
+  SELECT provider, month, currency, resource, sum(amount)::DECIMAL(30,8) AS amount
+  FROM monthly_lines GROUP BY provider, month, currency, resource),
+totals AS (
+  SELECT provider, month, currency, sum(amount) AS total
+  FROM monthly_lines GROUP BY provider, month, currency),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY provider, month, currency
+                               ORDER BY amount DESC, resource ASC) AS rank
+  FROM per_resource)
+SELECT r.provider, r.month, r.currency, r.rank::INTEGER AS rank, r.resource, r.amount,
+       CASE WHEN t.total <> 0 THEN r.amount::DOUBLE / t.total::DOUBLE END AS share
+FROM ranked r JOIN totals t USING (provider, month, currency)
+WHERE r.rank <= 10
+"""
+
+# Significant total and product changes of the daily report, numbered per
+# date: by currency, the total first, then provider and product.
+COST_ALERTS_SQL = f"""
+SELECT report_date,
+       row_number() OVER (PARTITION BY report_date
+                          ORDER BY currency NULLS FIRST, CASE WHEN level = 'total' THEN 0 ELSE 1 END,
+                                   provider NULLS FIRST, product NULLS FIRST)::INTEGER AS seq,
+       currency, level, provider, product,
+       CASE WHEN change_amount > 0 THEN 'up' ELSE 'down' END AS direction,
+       change_percent, change_amount
+FROM ({DAILY_COST_REPORT_SQL}) report
+WHERE is_significant AND level IN ('total', 'product')
+"""
+
 QUERIES.update({
+    "discount_savings": DISCOUNT_SAVINGS_SQL,
+    "top_resources": TOP_RESOURCES_SQL,
+    "cost_alerts": COST_ALERTS_SQL,
     "cost_change_series": COST_CHANGE_SERIES_SQL,
     "month_over_month": MONTH_OVER_MONTH_SQL,
     "region_cost": REGION_COST_SQL,
