@@ -212,9 +212,15 @@ class BillStore:
                 fresh.write.insertInto(self.table_name(name), overwrite=True)
             finally:
                 self.spark.conf.set(key, previous)
-        for value in partitions or []:
-            if value not in present:
-                self.drop_partition(name, value)
+        stale = [v for v in partitions or [] if v not in present]
+        if stale:
+            # Only the listed partitions are scanned, so this stays cheap on a
+            # large table; most stale values were never written at all.
+            existing = {r[0] for r in self.read(name).where(F.col(part).isin(stale))
+                        .select(part).distinct().collect()}
+            for value in stale:
+                if value in existing:
+                    self.drop_partition(name, value)
         self.refresh(name)
 
     def drop_partition(self, name: str, value) -> None:
