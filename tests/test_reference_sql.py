@@ -5,7 +5,10 @@ import duckdb
 import pytest
 
 from costlake import jobs
-from costlake.reference_sql import QUERIES
+
+# Jobs with a <JOB>_SQL constant beside them in the jobs module.
+QUERIES = {name[:-4].lower(): getattr(jobs, name) for name in dir(jobs)
+           if name.endswith("_SQL") and callable(getattr(jobs, name[:-4].lower(), None))}
 
 TABLES = ["instance_pages", "instance_lines", "detail_pages", "detail_lines", "api_requests",
           "sync_runs"]
