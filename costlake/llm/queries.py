@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlake.llm import phrase_index, piece_codec, substring_dedup
+from costlake.llm import phrase_index, piece_codec, quality_rules, substring_dedup
 
 _SPACES = " \t\n\x0b\f\r"
 
@@ -56,3 +56,16 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     back = ids.withColumn("back", piece_codec.decode_ids(spark, F.col("ids"), piece_model()))
     return back.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _sha256(F.array_join("ids", " ")).alias("ids_sha256"),
                        _sha256(F.col("back")).alias("decoded_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of each document's text, whether it fails the base limits, and whether all rules keep it."""
+    docs, rules = _table(spark, folder, "documents"), quality_rules.STYLE_RULES
+    order = quality_rules.cascade_order(docs, rules)
+    text = F.coalesce(F.col("text"), F.lit(""))
+    measures = {m.__name__: m(text) for m in (quality_rules.n_words, quality_rules.word_chars, quality_rules.n_symbols,
+                                              quality_rules.n_dup_lines, quality_rules.n_repeat_words)}
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    measured = docs.select("doc_id", "text", *[m.alias(name) for name, m in measures.items()]).withColumn("base_failed", failed)
+    kept = F.when(F.col("base_failed"), False).otherwise(quality_rules.passes(F.col("text"), rules, order))
+    return measured.select("doc_id", *measures, "base_failed", kept.alias("kept"))
