@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlake.llm.word_hashes import ASCII_PUNCTUATION, hash_words, split_words
@@ -206,3 +206,14 @@ def _joined(segment: int, row, items, item, starts, ends, exact) -> pa.Table:
     return pa.table({"segment": pa.array(np.full(len(first), segment)), "row": pa.array(row[first].astype(np.int32)),
                      "item": pa.array(numbers, pa.int64(), mask=numbers == -1), "start": pa.array(starts[first].astype(np.int32)),
                      "end": pa.array(ends[last].astype(np.int32)), "exact": pa.array(exact[first])})
+
+
+def contaminated() -> Column:
+    """Whether the passages found in a document make up a twentieth of its words or more."""
+    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 13, id_column: str = "doc_id") -> DataFrame:
+    """The documents that aren't contaminated by the items, with all their columns; rows with a null id stay."""
+    found = find_passages(docs, items, window, id_column=id_column).where(contaminated())
+    return docs.join(found.select(id_column).distinct(), id_column, "left_anti").select(docs.columns)

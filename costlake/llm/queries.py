@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlake.llm import phrase_index, piece_codec, quality_rules, substring_dedup
+from costlake.llm import ngram_join, phrase_index, piece_codec, quality_rules, substring_dedup
 
 _SPACES = " \t\n\x0b\f\r"
 
@@ -36,12 +36,7 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = phrase_index.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=13)
     listed = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                        _sha256(listed).alias("items_sha256"), contaminated().alias("contaminated"))
-
-
-def contaminated() -> Column:
-    """Whether the benchmark passages found in a document make up a twentieth of it or more."""
-    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+                        _sha256(listed).alias("items_sha256"), phrase_index.contaminated().alias("contaminated"))
 
 
 def piece_model() -> str:
@@ -69,3 +64,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     measured = docs.select("doc_id", "text", *[m.alias(name) for name, m in measures.items()]).withColumn("base_failed", failed)
     kept = F.when(F.col("base_failed"), False).otherwise(quality_rules.passes(F.col("text"), rules, order))
     return measured.select("doc_id", *measures, "base_failed", kept.alias("kept"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, at three quarters of shared five-word shingles."""
+    return ngram_join.group_near_copies(_table(spark, folder, "documents"), percent=75, n=5)

@@ -151,3 +151,9 @@ def window_starts(offsets: np.ndarray, length: int) -> np.ndarray:
     np.add.at(inside, np.minimum(low, n), 1)
     np.add.at(inside, np.minimum(offsets[1:], n), -1)
     return np.cumsum(inside[:-1]) == 0
+
+
+def spans(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions begin, begin + 1, ... of each span, one span after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + sizes, sizes)
