@@ -9,17 +9,19 @@ a bounded table, so a word that returns costs one lookup.
 from __future__ import annotations
 
 import codecs
-import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from costlake.llm.word_hashes import Words, hash_words, spans, text_buffer
+
 SPACE = "▁"
 _NONE = np.iinfo(np.int32).max
 _SHIFT = np.int64(1 << 22)
-_WORDS_KEPT = 400_000
+_WORDS_KEPT = 600_000
 _TEXT_CHARS = 2_000_000
 
 codecs.register_error("one_by_one", lambda e: ("�", e.start + 1))
@@ -69,35 +71,57 @@ class PieceCodec:
                 left, right = symbol(p[:cut]), symbol(p[cut:])
                 if left >= 0 and right >= 0:
                     pairs[left * int(_SHIFT) + right] = (rank[proto.pieces[i].score], i)
-        self.pairs = np.array(sorted(pairs), np.int64)
-        self.ranks = np.array([pairs[k][0] for k in self.pairs.tolist()], np.int32)
-        self.merged = np.array([pairs[k][1] for k in self.pairs.tolist()], np.int32)
+        self._store_pairs(pairs)
         shared = np.bincount([rank[proto.pieces[i].score] for p, i in normal.items() if len(p) > 1], minlength=len(scores)) > 1
         self.shared_rank = np.append(shared, False)
         # Only pieces made of spaces alone hold a space after another character, so words stand alone.
         if any(SPACE in p.lstrip(SPACE) for p in normal):
             raise ValueError("pieces that span words aren't supported")
-        widest = max((len(p) for p in normal if not p.strip(SPACE)), default=1)
-        lone = "" if any("\n" in p for p in normal) else "\n"
-        self.words = re.compile(f"{SPACE}{{{widest}}}(?={SPACE}{{{widest}}})|{SPACE}*[^{SPACE}{lone}]+|{SPACE}+" + (f"|{lone}" if lone else ""))
+        self.widest = max((len(p) for p in normal if not p.strip(SPACE)), default=1)
+        self.lone_newline = not any("\n" in p for p in normal)
         self._forget()
 
+    def _store_pairs(self, pairs: dict[int, tuple[int, int]]) -> None:
+        """Keeps the pairs in a hash table, in the first free slot from the one that a key's hash names."""
+        keys = np.fromiter(pairs, np.int64, len(pairs))
+        values = np.array(list(pairs.values()), np.int32)
+        self.pair_bits = np.uint64(64 - int(4 * len(pairs)).bit_length())
+        size = 1 << (64 - int(self.pair_bits))
+        self.pairs = np.full(size, -1, np.int64)
+        self.ranks, self.merged = np.full(size, _NONE, np.int32), np.zeros(size, np.int32)
+        slot = self._slot(keys)
+        while len(keys):
+            free = self.pairs[slot] == -1
+            taken, first = np.unique(slot[free], return_index=True)
+            chosen = np.flatnonzero(free)[first]
+            self.pairs[taken], self.ranks[taken], self.merged[taken] = keys[chosen], values[chosen, 0], values[chosen, 1]
+            rest = np.ones(len(keys), bool)
+            rest[chosen] = False
+            keys, values, slot = keys[rest], values[rest], (slot[rest] + 1) % size
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.pair_bits).astype(np.int64)
+
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(1 << 16, np.int32)
-        self.ends = np.zeros(1 << 16, np.int64)
+        """Empties the table of words: their hashes in order, the number of each, and the ids by number."""
+        self.known, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _pair(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ranks and merged pieces of symbol pairs; the rank of a pair that is no piece is _NONE."""
         key = left.astype(np.int64) * _SHIFT + right
-        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == key, self.ranks[at], _NONE), self.merged[at]
-
-    def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Final symbols of all words, and the word of each, in any order of words."""
-        symbols = self.symbols[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        owner = np.repeat(np.arange(len(words)), sizes)
+        at = self._slot(key)
+        found = self.pairs[at]
+        open_ = np.flatnonzero((found != key) & (found != -1))
+        while len(open_):
+            at[open_] = (at[open_] + 1) % len(self.pairs)
+            found = self.pairs[at[open_]]
+            open_ = open_[(found != key[open_]) & (found != -1)]
+        # A key that isn't there ends at a free slot, whose rank is _NONE.
+        return self.ranks[at], self.merged[at]
+
+    def _merge(self, symbols: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Final symbols of words given as characters, and the word of each, in any order of words."""
         rank = np.full(len(symbols), _NONE, np.int32)
         same = np.flatnonzero(owner[1:] == owner[:-1])
         rank[same] = self._pair(symbols[same], symbols[same + 1])[0]
@@ -136,46 +160,79 @@ class PieceCodec:
                 rank[place] = self._pair(symbols[place], symbols[place + 1])[0]
         return np.concatenate([s for s, _ in done]), np.concatenate([o for _, o in done])
 
-    def _learn(self, words: list[str]) -> None:
-        symbols, owner = self._merge(words)
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> None:
+        """Encodes new words, given as spans of UTF-8 bytes, and adds them to the table."""
+        data = data[spans(begins, sizes)]
+        points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        owner = np.repeat(np.arange(len(sizes)), sizes)[data & 0xC0 != 0x80]
+        symbols, owner = self._merge(self.symbols[np.where(points == 0x20, ord(SPACE), points)], owner)
         order = np.argsort(owner, kind="stable")
         symbols, owner = symbols[order], owner[order]
-        plain = symbols < self.n_pieces
-        if not plain.all():
+        rare = np.flatnonzero(symbols >= self.n_pieces)
+        if len(rare):
             # Characters without a piece become the pieces of their UTF-8 bytes.
-            parts = [[s] if s < self.n_pieces else self.byte_ids[list(chr(s - self.n_pieces).encode())] for s in symbols.tolist()]
-            owner = np.repeat(owner, [len(p) for p in parts])
-            symbols = np.concatenate(parts).astype(np.int32)
-        n, begin = len(self.known), self.ends[len(self.known)]
-        while len(self.ids) < begin + len(symbols):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while len(self.ends) < n + len(words) + 1:
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.ids[begin : begin + len(symbols)] = symbols
-        self.ends[n + 1 : n + 1 + len(words)] = begin + np.cumsum(np.bincount(owner, minlength=len(words)))
-        self.known.update(zip(words, range(n, n + len(words))))
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            spelt = [self.byte_ids[list(chr(s - self.n_pieces).encode())] for s in symbols[rare].tolist()]
+            times = np.ones(len(symbols), np.int64)
+            times[rare] = [len(s) for s in spelt]
+            inner = np.repeat(symbols >= self.n_pieces, times)
+            symbols, owner = np.repeat(symbols, times), np.repeat(owner, times)
+            symbols[inner] = np.concatenate(spelt)
+        self.numbers = np.concatenate([self.numbers, len(self.numbers) + np.arange(len(hashes))])
+        self.known = np.concatenate([self.known, hashes])
+        order = np.argsort(self.known)
+        self.known, self.numbers = self.known[order], self.numbers[order]
+        self.ends = np.concatenate([self.ends, len(self.ids) + np.cumsum(np.bincount(owner, minlength=len(hashes)))])
+        self.ids = np.concatenate([self.ids, symbols])
+
+    def _words(self, texts: pa.Array) -> Words:
+        """Texts with the space put first, cut into words with the spaces before them."""
+        data, offsets = text_buffer(pc.replace_substring(texts, SPACE, " "))
+        sizes = np.diff(offsets)
+        offsets = np.concatenate([[0], np.cumsum(sizes + (sizes > 0))])
+        first = offsets[:-1][sizes > 0]
+        spaced = np.full(offsets[-1], 0x20, np.uint8)
+        inner = np.ones(len(spaced), bool)
+        inner[first] = False
+        spaced[inner] = data
+        space = spaced == 0x20
+        start = space.copy()
+        start[1:] &= ~space[:-1]
+        start[first] = True
+        runs = np.flatnonzero(start)
+        if self.lone_newline:
+            newline = spaced == 0x0A
+            start |= newline
+            start[1:] |= newline[:-1]
+        # Long runs of spaces are cut into the widest piece, as merging from the left would do.
+        stops = np.flatnonzero(np.diff(np.append(space, False).astype(np.int8)) == -1) + 1
+        stops = stops[np.searchsorted(stops, runs, "right")] if len(runs) else stops
+        stops = np.minimum(stops, np.append(first, len(space))[np.searchsorted(first, runs, "right")])
+        for a, b in zip(runs[stops - runs >= 2 * self.widest], stops[stops - runs >= 2 * self.widest]):
+            start[np.arange(a, b - self.widest, self.widest)] = True
+        starts = np.flatnonzero(start)
+        return Words(spaced, starts, np.append(starts[1:], len(spaced)), np.searchsorted(starts, offsets), offsets)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids of all texts, each followed by the end id, and the offsets of the texts."""
-        words, counts = [], []
-        for text in texts:
-            found = self.words.findall(SPACE + text.replace(" ", SPACE)) if text else []
-            words += found
-            counts.append(len(found))
+        words = self._words(texts)
+        hashes, first, which = np.unique(hash_words(words), return_index=True, return_inverse=True)
         if len(self.known) > _WORDS_KEPT:
             self._forget()
-        new = list(set(words).difference(self.known))
-        if new:
-            self._learn(new)
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        at = np.searchsorted(self.known, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = at < len(self.known)
+        new[inside] = self.known[at[inside]] != hashes[inside]
+        if new.any():
+            self._learn(hashes[new], words.data, words.starts[first[new]], (words.ends - words.starts)[first[new]])
+        at = self.numbers[np.searchsorted(self.known, hashes)][which] if len(hashes) else np.zeros(0, np.int64)
         begins, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
         # The end id takes the place after the last word of each text.
-        text_sizes = np.diff(np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)])
+        text_sizes = np.diff(np.concatenate([[0], np.cumsum(sizes)])[words.offsets])
         offsets = np.concatenate([[0], np.cumsum(text_sizes + 1)])
         out = np.empty(offsets[-1], np.int32)
         inner = np.ones(len(out), bool)
         inner[offsets[1:] - 1] = False
-        out[inner] = self.ids[_spans(begins, sizes)]
+        out[inner] = self.ids[spans(begins, sizes)]
         out[~inner] = self.end_id
         return out, offsets
 
@@ -185,7 +242,7 @@ class PieceCodec:
         Control ids, such as the end id, show nothing, and bytes before and after one join.
         """
         begins, sizes = self.shown_at[ids], self.shown_at[ids + 1] - self.shown_at[ids]
-        data = self.shown[_spans(begins, sizes)]
+        data = self.shown[spans(begins, sizes)]
         at = np.concatenate([[0], np.cumsum(sizes)])[offsets]
         # The space that encoding put before the text goes again.
         shown = np.flatnonzero(sizes > 0)
@@ -204,12 +261,6 @@ class PieceCodec:
         return data, at.astype(np.int64)
 
 
-def _spans(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The positions begin, begin + 1, ... of each span, one span after the other."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + sizes, sizes)
-
-
 _codecs: dict[int, PieceCodec] = {}
 
 
@@ -236,10 +287,10 @@ def encode_text(spark: SparkSession, text: Column, model_path: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(model)
-        sizes = pa.compute.fill_null(pa.compute.utf8_length(texts), 0).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)
         out = [pa.array([], pa.list_(pa.int32()))]
         for a, b in _parts(sizes, _TEXT_CHARS):
-            ids, offsets = codec.encode([t or "" for t in texts[a:b].to_pylist()])
+            ids, offsets = codec.encode(texts[a:b])
             out.append(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids)))
         return pa.concat_arrays(out)
 
@@ -254,7 +305,7 @@ def decode_ids(spark: SparkSession, ids: Column, model_path: str) -> Column:
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         codec = _codec(model)
-        sizes = pa.compute.fill_null(pa.compute.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
         out = [pa.array([], pa.string())]
         for a, b in _parts(sizes, _TEXT_CHARS):
             data, at = codec.decode(ids[a:b].flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes[a:b])]))

@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ def odd_texts():
 def test_equals_the_library_on_odd_texts(library):
     codec = PieceCodec(open(PATH, "rb").read())
     texts = odd_texts()
-    ids, offsets = codec.encode(texts)
+    ids, offsets = codec.encode(pa.array(texts))
     data, at = codec.decode(ids, offsets)
     for i, text in enumerate(texts):
         own = ids[offsets[i]:offsets[i + 1]].tolist()
