@@ -2,9 +2,10 @@
 
 Every document's n-grams are put in one order, from those rare in the corpus to common ones. Two
 sets that reach the similarity must share an n-gram within the first part of that order, so only
-those prefixes are joined. Documents that meet there are compared in cells: filters on lengths, on
-the place of the first shared n-gram and on how the rest of both sets spreads drop most pairs, and
-the rest is verified on the whole sets. A pair whose documents are already in one group needs no
+those prefixes are joined. Documents that meet there are compared in cells, first by short profiles that
+tell how each set spreads over hash bins; only documents with a partner of like length and profile
+bring their whole sets. There the place of the first shared n-gram drops more pairs, and the rest
+is verified. A pair whose documents are already in one group needs no
 further look, so large groups of near copies give few links, not all pairs.
 """
 
@@ -25,7 +26,7 @@ from costlake.session import new_run_dir
 
 _CELLS = 1 << 20
 _SLICES = 64
-_BINS = 64
+_BINS = 512
 _SLICE_ROWS = 1500
 #: Most documents of one hot n-gram that meet in a task come from two chunks of about this size.
 _CHUNK = 1000
@@ -49,13 +50,20 @@ def group_near_copies(docs: DataFrame, percent: int = 75, n: int = 5, id_column:
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
             sets = _Sets(part["text"], n, classes)
-            yield _batch(id=part["id"], node=pa.array(sets.nodes().view(np.int64), mask=sets.sizes == 0), n_shingles=sets.sizes)
+            node = pa.array(sets.nodes().view(np.int64), mask=sets.sizes == 0)
+            yield _batch(id=part["id"], node=node, n_shingles=sets.sizes, profile=sets.profiles())
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.uint64)
         for part in _parts(batches):
             sets = _Sets(part.filter(pc.is_valid(part["id"]))["text"], n, classes)
-            first = sets.places() < np.repeat(_prefix(sets.sizes, percent), sets.sizes)
-            yield _batch(gram=sets.grams[first].view(np.int64), node=np.repeat(sets.nodes(), sets.sizes)[first].view(np.int64))
+            nodes = sets.nodes()
+            new = np.zeros(len(nodes), bool)
+            new[np.unique(nodes, return_index=True)[1]] = True
+            new &= ~np.isin(nodes, seen)
+            seen = np.concatenate([seen, nodes[new]])
+            first = sets.places() < np.repeat(np.where(new, _prefix(sets.sizes, percent), 0), sets.sizes)
+            yield _batch(gram=sets.grams[first].view(np.int64), node=np.repeat(nodes, sets.sizes)[first].view(np.int64))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
@@ -63,21 +71,22 @@ def group_near_copies(docs: DataFrame, percent: int = 75, n: int = 5, id_column:
             grams = pa.ListArray.from_arrays(pa.array(sets.offsets.astype(np.int32)), pa.array(sets.grams.view(np.int64)))
             yield _batch(node=sets.nodes().view(np.int64), grams=grams)
 
-    path = new_run_dir(spark, "shingle-sets")
-    docs.mapInArrow(members, "id long, node long, n_shingles long").write.parquet(path)
-    rows = spark.read.schema("id long, node long, n_shingles long").parquet(path)
-
-    grams = docs.mapInArrow(prefixes, "gram long, node long")
-    shared = grams.groupBy("gram").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    met = grams.join(shared, "gram").select("hub", "node").distinct().checkpoint()
-
-    needed = rows.join(met.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
-    sets = docs.join(needed.select("id"), "id", "left_semi").mapInArrow(whole, "node long, grams array<long>").dropDuplicates(["node"])
-    cells = _cells(met)
-    links = (cells.join(sets, "node").groupBy("cell", "i", "j")
+    path, schema = new_run_dir(spark, "shingle-sets"), "id long, node long, n_shingles long, profile binary"
+    docs.mapInArrow(members, schema).write.parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
+    one = rows.where("id IS NOT NULL AND node IS NOT NULL").groupBy("node").agg(F.min_by(F.struct("id", "n_shingles", "profile"), "id").alias("of"))
+
+    same = Window.partitionBy("gram")
+    met = (docs.mapInArrow(prefixes, "gram long, node long")
+           .select("node", F.min("node").over(same).alias("hub"), F.max("node").over(same).alias("last"))
+           .where("hub < last").select("hub", "node").distinct().checkpoint())
+    near = (_cells(met).join(one, "node").select("cell", "i", "j", "side", "node", "of.*").groupBy("cell", "i", "j")
+            .applyInArrow(lambda table: _near(table, percent), "cell long, i int, j int, side int, node long, id long").checkpoint())
+    sets = docs.join(near.select("id").distinct(), "id", "left_semi").mapInArrow(whole, "node long, grams array<long>")
+    links = (near.drop("id").join(sets, "node").groupBy("cell", "i", "j")
              .applyInArrow(lambda table: _link(table, percent), "a long, b long"))
     roots = connected_components(links)
-    rooted = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = rows.drop("profile").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("component"))
     found = rooted.join(least, "root", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
@@ -138,6 +147,13 @@ class _Sets:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.grams))])
         return mix(sums[self.offsets[1:]] - sums[self.offsets[:-1]] + self.sizes.astype(np.uint64))
 
+    def profiles(self) -> pa.Array:
+        """How many n-grams of each set fall in each of the bins, up to 255, as bytes."""
+        owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        counts = np.bincount(owner * _BINS + (self.grams % np.uint64(_BINS)).astype(np.int64), minlength=len(self.sizes) * _BINS)
+        data = np.minimum(counts, 255).astype(np.uint8)
+        return pa.Array.from_buffers(pa.binary(_BINS), len(self.sizes), [None, pa.py_buffer(data)]).cast(pa.binary())
+
     def places(self) -> np.ndarray:
         return np.arange(len(self.grams)) - np.repeat(self.offsets[:-1], self.sizes)
 
@@ -187,6 +203,34 @@ def _cells(met: DataFrame) -> DataFrame:
     return dealt.select(cell.alias("cell"), F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "node", "side").distinct()
 
 
+def _least(total, percent: int):
+    """The overlap that two sets need for the similarity, from the sum of their sizes."""
+    return -(-percent * total // (100 + percent))
+
+
+def _near(table: pa.Table, percent: int) -> pa.Table:
+    """The documents of one cell that have a partner there of fitting length and profile."""
+    table = table.take(pc.sort_indices(table["n_shingles"]))
+    sizes, side = table["n_shingles"].to_numpy(), table["side"].to_numpy()
+    across = table["i"][0].as_py() != table["j"][0].as_py()
+    profiles = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint8).reshape(-1, _BINS).astype(np.int16)
+    paired = np.zeros(len(sizes), bool)
+    ends = np.searchsorted(sizes, sizes * 100 // percent, "right")
+    for x, end in enumerate(ends):
+        y = np.arange(x + 1, end)
+        if paired[x]:
+            y = y[~paired[y]]
+        if across:
+            y = y[side[y] != side[x]]
+        # Sets that spread differently over the bins differ in at least as many n-grams.
+        apart = np.abs(profiles[y] - profiles[x]).sum(1, dtype=np.int32)
+        both = sizes[y] + sizes[x]
+        y = y[apart <= both - 2 * _least(both, percent)]
+        if len(y):
+            paired[y] = paired[x] = True
+    return table.filter(pa.array(paired)).select(["cell", "i", "j", "side", "node", "id"])
+
+
 def _link(table: pa.Table, percent: int) -> pa.Table:
     """Links that join the similar documents of one cell into groups."""
     node, side = table["node"].to_numpy(), table["side"].to_numpy()
@@ -198,8 +242,6 @@ def _link(table: pa.Table, percent: int) -> pa.Table:
     begins = np.cumsum(sizes) - sizes
     owner = np.repeat(np.arange(len(node)), sizes)
     place = np.arange(len(grams)) - begins[owner]
-    spread = np.bincount(owner * _BINS + (grams & np.uint64(_BINS - 1)).astype(np.int64), minlength=len(node) * _BINS).reshape(-1, _BINS).astype(np.int32)
-
     postings = np.flatnonzero(place < _prefix(sizes, percent)[owner])
     postings = postings[np.argsort(grams[postings], kind="stable")]
     edge = np.flatnonzero(np.concatenate([[True], np.diff(grams[postings]) != 0, [True]])[: len(postings) + 1])
@@ -224,12 +266,11 @@ def _link(table: pa.Table, percent: int) -> pa.Table:
         y, at, x_place = y[fit], at[fit], x_place[fit]
         y, earliest = np.unique(y, return_index=True)
         both = sizes[x] + sizes[y]
-        least = -(-percent * both // (100 + percent))
+        least = _least(both, percent)
         # Length and position: what lies beyond the first shared n-gram must still suffice.
         rest = np.minimum(sizes[x] - x_place[earliest], sizes[y] - place[at[earliest]])
-        y, both, least = (v[(rest >= least) & (np.minimum(sizes[x], sizes[y]) >= least)] for v in (y, both, least))
-        # Suffix: sets that spread differently over the bins differ at least that much.
-        y, both, least = (v[np.abs(spread[y] - spread[x]).sum(1) <= both - 2 * least] for v in (y, both, least))
+        fit = (rest >= least) & (np.minimum(sizes[x], sizes[y]) >= least)
+        y, both = y[fit], both[fit]
         if not len(y):
             continue
         own = grams[begins[x] : begins[x] + sizes[x]]
@@ -245,7 +286,6 @@ def _link(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a), "b": pa.array(b)})
 
 
-
 def keep_one_of_each(docs: DataFrame, percent: int = 75, n: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The document with the smallest id of each group of near copies, with all its columns.
 
