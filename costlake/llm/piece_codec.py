@@ -27,6 +27,39 @@ _TEXT_CHARS = 2_000_000
 codecs.register_error("one_by_one", lambda e: ("�", e.start + 1))
 
 
+def spaced_words(texts: pa.Array, lone_newline: bool, widest: int = 0) -> Words:
+    """Texts with a space put first, cut into words with the spaces before them.
+
+    lone_newline makes each newline a word of its own. With `widest`, long runs of spaces are cut
+    into pieces of that width, as merging from the left would do.
+    """
+    data, offsets = text_buffer(pc.replace_substring(texts, SPACE, " "))
+    sizes = np.diff(offsets)
+    offsets = np.concatenate([[0], np.cumsum(sizes + (sizes > 0))])
+    first = offsets[:-1][sizes > 0]
+    spaced = np.full(offsets[-1], 0x20, np.uint8)
+    inner = np.ones(len(spaced), bool)
+    inner[first] = False
+    spaced[inner] = data
+    space = spaced == 0x20
+    start = space.copy()
+    start[1:] &= ~space[:-1]
+    start[first] = True
+    runs = np.flatnonzero(start)
+    if lone_newline:
+        newline = spaced == 0x0A
+        start |= newline
+        start[1:] |= newline[:-1]
+    if widest:
+        stops = np.flatnonzero(np.diff(np.append(space, False).astype(np.int8)) == -1) + 1
+        stops = stops[np.searchsorted(stops, runs, "right")] if len(runs) else stops
+        stops = np.minimum(stops, np.append(first, len(space))[np.searchsorted(first, runs, "right")])
+        for a, b in zip(runs[stops - runs >= 2 * widest], stops[stops - runs >= 2 * widest]):
+            start[np.arange(a, b - widest, widest)] = True
+    starts = np.flatnonzero(start)
+    return Words(spaced, starts, np.append(starts[1:], len(spaced)), np.searchsorted(starts, offsets), offsets)
+
+
 class PieceCodec:
     """Encoder and decoder over the pieces, scores and types of one model file."""
 
@@ -184,37 +217,9 @@ class PieceCodec:
         self.ends = np.concatenate([self.ends, len(self.ids) + np.cumsum(np.bincount(owner, minlength=len(hashes)))])
         self.ids = np.concatenate([self.ids, symbols])
 
-    def _words(self, texts: pa.Array) -> Words:
-        """Texts with the space put first, cut into words with the spaces before them."""
-        data, offsets = text_buffer(pc.replace_substring(texts, SPACE, " "))
-        sizes = np.diff(offsets)
-        offsets = np.concatenate([[0], np.cumsum(sizes + (sizes > 0))])
-        first = offsets[:-1][sizes > 0]
-        spaced = np.full(offsets[-1], 0x20, np.uint8)
-        inner = np.ones(len(spaced), bool)
-        inner[first] = False
-        spaced[inner] = data
-        space = spaced == 0x20
-        start = space.copy()
-        start[1:] &= ~space[:-1]
-        start[first] = True
-        runs = np.flatnonzero(start)
-        if self.lone_newline:
-            newline = spaced == 0x0A
-            start |= newline
-            start[1:] |= newline[:-1]
-        # Long runs of spaces are cut into the widest piece, as merging from the left would do.
-        stops = np.flatnonzero(np.diff(np.append(space, False).astype(np.int8)) == -1) + 1
-        stops = stops[np.searchsorted(stops, runs, "right")] if len(runs) else stops
-        stops = np.minimum(stops, np.append(first, len(space))[np.searchsorted(first, runs, "right")])
-        for a, b in zip(runs[stops - runs >= 2 * self.widest], stops[stops - runs >= 2 * self.widest]):
-            start[np.arange(a, b - self.widest, self.widest)] = True
-        starts = np.flatnonzero(start)
-        return Words(spaced, starts, np.append(starts[1:], len(spaced)), np.searchsorted(starts, offsets), offsets)
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids of all texts, each followed by the end id, and the offsets of the texts."""
-        words = self._words(texts)
+        words = spaced_words(texts, self.lone_newline, self.widest)
         hashes, first, which = np.unique(hash_words(words), return_index=True, return_inverse=True)
         if len(self.known) > _WORDS_KEPT:
             self._forget()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlake.llm import ngram_join, phrase_index, piece_codec, quality_rules, substring_dedup
+from costlake.llm import language_id, ngram_join, phrase_index, piece_codec, quality_neighbours, quality_rules, substring_dedup, token_counts
 
 _SPACES = " \t\n\x0b\f\r"
 
@@ -69,3 +69,32 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, at three quarters of shared five-word shingles."""
     return ngram_join.group_near_copies(_table(spark, folder, "documents"), percent=75, n=5)
+
+
+def _held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is kept from training: a fifth of all, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from the texts that aren't held out."""
+    docs = _table(spark, folder, "documents")
+    counts = language_id.count_languages(docs.where(~_held_out()))
+    found = docs.select("doc_id", _held_out().alias("held_out"), language_id.predict_language(F.col("text"), counts).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for each document, learned from the labels of documents that aren't held out."""
+    docs = _table(spark, folder, "documents")
+    model = quality_neighbours.fit_quality(docs, _table(spark, folder, "labels").where(~_held_out()))
+    scored = docs.select("doc_id", _held_out().alias("held_out"), quality_neighbours.score_quality(F.col("text"), model, docs).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document under a unigram vocabulary, and its characters for each token."""
+    docs = _table(spark, folder, "documents")
+    counted = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
+                          token_counts.count_tokens(spark, F.col("text"), piece_model()).alias("n_tokens"))
+    return counted.withColumn("chars_per_token", F.col("n_chars") / F.nullif("n_tokens", F.lit(0)))
