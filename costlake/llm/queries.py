@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlake.llm import language_id, ngram_join, phrase_index, piece_codec, quality_neighbours, quality_rules, substring_dedup, token_counts
+from costlake.llm import html_text, language_id, ngram_join, phrase_index, piece_codec, quality_neighbours, quality_rules, substring_dedup, token_counts
 
 _SPACES = " \t\n\x0b\f\r"
 
@@ -98,3 +98,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     counted = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
                           token_counts.count_tokens(spark, F.col("text"), piece_model()).alias("n_tokens"))
     return counted.withColumn("chars_per_token", F.col("n_chars") / F.nullif("n_tokens", F.lit(0)))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page and its length in characters."""
+    return html_text.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
