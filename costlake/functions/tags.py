@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from costlake.functions.text import _EDGE_WS, sql_literal
 
 _JSON_WS = "[ \\t\\n\\r]*"
-_JSON_STRING = '"(?:[^"\\\\\\x00-\\x1F]|\\\\(?:["\\\\/bfnrt]|u[0-9a-fA-F]{4}))*"'
+# Possessive groups are matched in a loop, so long tags don't use up the stack.
+_JSON_STRING = '"(?:[^"\\\\\\x00-\\x1F]|\\\\(?:["\\\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
 _JSON_VALUE = f"(?:{_JSON_STRING}|null)"
 _JSON_MEMBER = f"{_JSON_WS}{_JSON_STRING}{_JSON_WS}:{_JSON_WS}{_JSON_VALUE}{_JSON_WS}"
 # A whole JSON object of string or null values, nothing before or after.
 FLAT_STRING_OBJECT = (
-    f"\\A{_JSON_WS}\\{{(?:{_JSON_MEMBER}(?:,{_JSON_MEMBER})*|{_JSON_WS})\\}}{_JSON_WS}\\z"
+    f"\\A{_JSON_WS}\\{{(?:{_JSON_MEMBER}(?:,{_JSON_MEMBER})*+|{_JSON_WS})\\}}{_JSON_WS}\\z"
 )
 
 
@@ -34,19 +35,20 @@ def _tags_sql(col_sql: str) -> str:
         f"'value', regexp_replace(substr(p, instr(p, ':') + 1), {ws}, ''), "
         f"'cut', instr(p, ':'))), e -> e.cut > 0 AND e.key != '')"
     )
-    # Keep the last entry of each key: reverse, then keep first occurrences.
-    last_wins = (
-        f"aggregate(reverse({pairs}), "
-        f"cast(array() as array<struct<key:string,value:string>>), "
-        f"(acc, e) -> IF(exists(acc, a -> a.key = e.key), acc, "
-        f"concat(acc, array(named_struct('key', e.key, 'value', e.value)))))"
-    )
+    members = f"map_entries(from_json({col_sql}, 'map<string,string>'))"
+
+    def last_wins(entries: str) -> str:
+        # Sorted by key with the last entry first, each key's first entry is the one to keep.
+        ordered = (f"sort_array(transform({entries}, (e, i) -> "
+                   f"named_struct('key', e.key, 'i', -i, 'value', coalesce(e.value, ''))))")
+        return (f"map_from_entries(transform(array({ordered}), s -> transform("
+                f"filter(s, (e, i) -> i = 0 OR e.key != s[i - 1].key), "
+                f"e -> named_struct('key', e.key, 'value', e.value)))[0])")
+
     return (
         f"CASE WHEN {col_sql} IS NULL OR {col_sql} = '' "
         f"THEN cast(map() as map<string,string>) "
-        f"WHEN {col_sql} RLIKE {obj} "
-        f"THEN transform_values(from_json({col_sql}, 'map<string,string>'), (k, v) -> coalesce(v, '')) "
-        f"ELSE map_from_entries({last_wins}) END"
+        f"WHEN {col_sql} RLIKE {obj} THEN {last_wins(members)} ELSE {last_wins(pairs)} END"
     )
 
 

@@ -363,10 +363,9 @@ def report_documents(report: DataFrame, alerts: DataFrame) -> DataFrame:
                     F.array_join(alert_lines, "\n")).alias("text_document"),
         F.concat_ws("\n", F.concat(F.lit("## "), title),
                     F.array_join(F.transform(lines, lambda s: F.concat(F.lit("- "), s)), "\n"),
-                    F.array_join(F.transform(F.slice(alert_lines, 1, 5),
-                                             lambda s: F.concat(F.lit("> "), s)), "\n"))
+                    F.array_join(F.transform(alert_lines, lambda s: F.concat(F.lit("> "), s)), "\n"))
         .alias("markdown_document"),
         F.concat_ws("\n", title,
                     F.array_join(F.transform(F.col("items"), lambda i: i["card"]), "\n"),
-                    F.array_join(F.slice(alert_lines, 1, 3), "\n")).alias("card_document"),
+                    F.array_join(alert_lines, "\n")).alias("card_document"),
     )

@@ -42,16 +42,17 @@ def normalize_detail(items: DataFrame, loaded_at: Column | None = None,
 
 
 def published_detail_items(landing: Landing, line_filter: Column | None = None,
-                           once: bool = True) -> DataFrame:
+                           once: bool = True, page_filter: Column | None = None) -> DataFrame:
     """API items of the published detail snapshots, once per (page_id, pos).
 
-    once=False keeps landed copies of an item (identical rows).
+    once=False keeps landed copies of an item (identical rows). page_filter,
+    over the granularity and period fetched, limits the pages before lines are joined.
     """
     lines = landing.detail_lines
     if line_filter is not None:
         lines = lines.where(line_filter)
-    return published_lines(lines, published_detail_pages(landing.detail_pages), landing.detail_pages,
-                           once=once)
+    pages = published_detail_pages(landing.detail_pages)
+    return published_lines(lines, pages if page_filter is None else pages.where(page_filter), once)
 
 
 def detail_bills(landing: Landing, loaded_at: Column | None = None,

@@ -83,16 +83,19 @@ def normalize_instance(items: DataFrame, loaded_at: Column | None = None,
     return items.select(*[cols[c].alias(c) for c in INSTANCE_BILL_COLUMNS], *keep)
 
 
-def published_instance_items(landing: Landing, line_filter: Column | None = None) -> DataFrame:
+def published_instance_items(landing: Landing, line_filter: Column | None = None,
+                             page_filter: Column | None = None) -> DataFrame:
     """API items of the published instance snapshots, once per (page_id, pos).
 
     line_filter, if given, is a predicate over the API fields applied at the
-    scan so that Parquet statistics can skip data.
+    scan so that Parquet statistics can skip data. page_filter, over the
+    granularity and period fetched, limits the pages before lines are joined.
     """
     lines = landing.instance_lines
     if line_filter is not None:
         lines = lines.where(line_filter)
-    return published_lines(lines, published_instance_pages(landing.instance_pages), landing.instance_pages)
+    pages = published_instance_pages(landing.instance_pages)
+    return published_lines(lines, pages if page_filter is None else pages.where(page_filter))
 
 
 def validated_instance_items(landing: Landing, as_of, line_filter: Column | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from costlake.functions.dates import day_text, strict_day, strict_month, to_date
 from costlake.functions.money import money_or_zero
-from costlake.operators.joins import broadcast_if_bounded
 from costlake.operators.snapshots import (
     SNAPSHOT_KEY,
     detail_snapshots,
@@ -158,7 +157,7 @@ def _snapshot_lines(lines: DataFrame, pages: DataFrame, snaps: DataFrame, ok: Co
     """Items of the given snapshots' successful pages, once per (page_id, pos)."""
     chosen_pages = (pages.where(ok).select("page_id", "snapshot_id", *extra_page_cols)
                     .dropDuplicates(["page_id"]).join(snaps, "snapshot_id"))
-    return lines.join(broadcast_if_bounded(chosen_pages, bound=pages), "page_id").dropDuplicates(
+    return lines.join(chosen_pages, "page_id").dropDuplicates(
         ["page_id", "pos"])
 
 

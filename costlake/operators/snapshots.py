@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlake.operators.joins import broadcast_if_bounded
 
 INSTANCE_PROVIDER = "alicloud"
 DETAIL_PROVIDER = "volcengine"
@@ -128,16 +127,14 @@ def published_pages(pages: DataFrame, snapshots: DataFrame, ok: Column,
     )
 
 
-def published_lines(lines: DataFrame, pages: DataFrame,
-                    page_table: DataFrame | None = None, once: bool = True) -> DataFrame:
+def published_lines(lines: DataFrame, pages: DataFrame, once: bool = True) -> DataFrame:
     """Bill items of the given pages, once per (page_id, pos), with page metadata.
 
-    page_table, the landed page table the pages were chosen from, bounds the
-    size of the broadcast side. Copies of an item are identical rows; with
+    Copies of an item are identical rows; with
     once=False they are kept, for callers whose own aggregate collapses them
     (that saves a shuffle of the whole line table).
     """
-    joined = lines.join(broadcast_if_bounded(pages, bound=page_table), "page_id")
+    joined = lines.join(pages, "page_id")
     return joined.dropDuplicates(["page_id", "pos"]) if once else joined
 
 

@@ -20,7 +20,7 @@ from costlake.operators import detail as detail_ops
 from costlake.operators import reconcile as reconcile_ops
 from costlake.operators import snapshots as snapshot_ops
 from costlake.plans.bills import PublishedBills
-from costlake.sources.store import BillStore
+from costlake.sources.store import ORIGIN, BillStore
 
 ARRIVAL_ORDER = ["snapshot_id", "page_no", "pos"]
 
@@ -48,18 +48,31 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def load_instance(store: BillStore, bills: PublishedBills, snapshot_filter: Column | None = None,
+def _fetched(granularity: str, periods: list[str] | None) -> Column | None:
+    """The published pages of the given periods, or None for all pages."""
+    return None if periods is None else (F.col("granularity") == granularity) & F.col("period").isin(periods)
+
+
+def _store_rows(store: BillStore, table: str, rows: DataFrame, granularity: str, periods: list[str] | None) -> None:
+    """Replaces the stored rows of the given periods, or for None the partitions that rows fall in."""
+    if periods is None:
+        store.replace_partitions(table, rows, sort_by=ARRIVAL_ORDER)
+    else:
+        store.replace_fetched(table, rows, [f"{granularity} {p}" for p in periods], sort_by=ARRIVAL_ORDER)
+
+
+def load_instance(store: BillStore, bills: PublishedBills, granularity: str = "MONTHLY", periods: list[str] | None = None,
                   item_filter: Column | None = None, run_type: str = "sync") -> dict:
     """Validate, normalize and store the published instance items.
 
-    snapshot_filter restricts the snapshots (by granularity and period);
+    Without periods all snapshots are loaded, else those fetched for the
+    periods at the granularity, whose old rows are replaced wherever they lie;
     item_filter removes items before validation (they are neither stored nor
     quarantined). Returns per-table touched partitions and counts.
     """
     started = _now()
-    items = instance_ops.published_instance_items(bills.landing)
-    if snapshot_filter is not None:
-        items = items.where(snapshot_filter)
+    items = instance_ops.published_instance_items(bills.landing, page_filter=_fetched(granularity, periods))
+    items = items.withColumn(ORIGIN, F.concat_ws(" ", "granularity", "period"))
     fetched = items.groupBy("snapshot_id", "granularity", "period").agg(
         F.count(F.lit(1)).alias("fetched"))
     if item_filter is not None:
@@ -68,11 +81,11 @@ def load_instance(store: BillStore, bills: PublishedBills, snapshot_filter: Colu
         StorageLevel.MEMORY_AND_DISK)
     accepted = instance_ops.normalize_instance(
         checked.where(F.col("reject_reason").isNull()),
-        keep=tuple(ARRIVAL_ORDER))
+        keep=(*ARRIVAL_ORDER, ORIGIN))
     for table, gran, part in (("instance_monthly", "MONTHLY", "billing_cycle"),
                               ("instance_daily", "DAILY", "billing_date")):
         rows = accepted.where(F.col("granularity") == gran)
-        store.replace_partitions(table, rows, sort_by=ARRIVAL_ORDER)
+        _store_rows(store, table, rows, granularity, periods)
     rejected = checked.where(F.col("reject_reason").isNotNull()).select(
         "page_id", "pos", "snapshot_id", "period", "InstanceID", "ProductCode", "BillingDate",
         "reject_reason", F.current_timestamp().alias("quarantined_at"))
@@ -92,16 +105,14 @@ def load_instance(store: BillStore, bills: PublishedBills, snapshot_filter: Colu
             "rejected": summary["rejected"] or 0}
 
 
-def load_detail(store: BillStore, bills: PublishedBills, snapshot_filter: Column | None = None,
+def load_detail(store: BillStore, bills: PublishedBills, periods: list[str] | None = None,
                 run_type: str = "sync") -> dict:
     """Store the published detail items, partitioned by BillPeriod."""
     started = _now()
-    items = detail_ops.published_detail_items(bills.landing)
-    if snapshot_filter is not None:
-        items = items.where(snapshot_filter)
-    items = items.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = detail_ops.normalize_detail(items, keep=tuple(ARRIVAL_ORDER))
-    store.replace_partitions("detail", rows, sort_by=ARRIVAL_ORDER)
+    items = detail_ops.published_detail_items(bills.landing, page_filter=_fetched("MONTHLY", periods))
+    items = items.withColumn(ORIGIN, F.concat_ws(" ", "granularity", "period")).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = detail_ops.normalize_detail(items, keep=(*ARRIVAL_ORDER, ORIGIN))
+    _store_rows(store, "detail", rows, "MONTHLY", periods)
     counts = items.groupBy("snapshot_id", "granularity", "period").agg(
         F.count(F.lit(1)).alias("fetched")).withColumn("written", F.col("fetched"))
     store.append("run_log", _run_rows(counts, run_type, "volcengine", started))
@@ -137,7 +148,7 @@ def replace_periods(store: BillStore, table: str, periods: list[str]) -> DataFra
     """
     part = {"instance_monthly": "billing_cycle", "instance_daily": "billing_date",
             "detail": "BillPeriod"}[table]
-    df = store.read(table)
+    df = store.read(table, origin=True)
     key = day_text(F.col(part)) if part == "billing_date" else F.col(part)
     listed = key.isin(list(periods))
     if table == "instance_monthly":
@@ -174,24 +185,13 @@ def complete_periods(bills: PublishedBills, provider: str, granularity: str) ->
 
 def load_periods(store: BillStore, bills: PublishedBills, provider: str, granularity: str,
                  periods: list[str], run_type: str = "sync") -> dict:
-    """Replace the stored rows of the listed periods with their published rows."""
-    flt = (F.col("granularity") == granularity) & F.col("period").isin(list(periods))
-    table = _table_for(provider, granularity)
-    part = {"instance_monthly": "billing_cycle", "instance_daily": "billing_date",
-            "detail": "BillPeriod"}[table]
-    values = [to_date(p) for p in periods] if part == "billing_date" else list(periods)
-    # Rows of the periods that stay, from other granularities sharing a partition, are kept.
+    """Replace the stored rows fetched for the listed periods with their published rows.
+
+    Rows fetched for other periods stay, also where both share a partition.
+    """
     if provider == "alicloud":
-        result = load_instance(store, bills, flt, run_type=run_type)
-    else:
-        result = load_detail(store, bills, flt, run_type=run_type)
-    loaded = {r[0] for r in stored_period_rows(store, provider, granularity).where(
-        F.col("period").isin(list(periods))).select("period").collect()}
-    for value, period in zip(values, periods):
-        if period not in loaded:
-            store.drop_partition(table, value)
-    store.refresh(table)
-    return result
+        return load_instance(store, bills, granularity, list(periods), run_type=run_type)
+    return load_detail(store, bills, list(periods), run_type=run_type)
 
 
 def sync_plan(store: BillStore, bills: PublishedBills, provider: str, granularity: str,
@@ -259,9 +259,8 @@ def sync_standard(store: BillStore, bills: PublishedBills, provider: str, granul
     db_count = db_row["rows"] if db_row else 0
     action, written, rejected = "skipped", 0, 0
     if loadable and not (mode == "if_changed" and api_count is not None and api_count == db_count):
-        flt = (F.col("granularity") == granularity) & (F.col("period") == period)
         if mode == "append":
-            result = _append_period(store, bills, provider, flt)
+            result = _append_period(store, bills, provider, granularity, period)
         else:
             result = load_periods(store, bills, provider, granularity, [period])
         action, written, rejected = "loaded", result["written"], result["rejected"]
@@ -271,18 +270,19 @@ def sync_standard(store: BillStore, bills: PublishedBills, provider: str, granul
         "rows_written bigint, rows_rejected bigint")
 
 
-def _append_period(store: BillStore, bills: PublishedBills, provider: str, flt: Column) -> dict:
+def _append_period(store: BillStore, bills: PublishedBills, provider: str, granularity: str, period: str) -> dict:
+    pages, origin = _fetched(granularity, [period]), F.lit(f"{granularity} {period}")
     if provider == "alicloud":
-        items = instance_ops.published_instance_items(bills.landing).where(flt).withColumn(
+        items = instance_ops.published_instance_items(bills.landing, page_filter=pages).withColumn(ORIGIN, origin).withColumn(
             "reject_reason", instance_ops.reject_reason(bills.as_of))
-        rows = instance_ops.normalize_instance(items.where(F.col("reject_reason").isNull()))
+        rows = instance_ops.normalize_instance(items.where(F.col("reject_reason").isNull()), keep=(ORIGIN,))
         store.append("instance_monthly", rows.where(F.col("granularity") == "MONTHLY"))
         store.append("instance_daily", rows.where(F.col("granularity") == "DAILY"))
         counts = items.agg(F.count_if(F.col("reject_reason").isNull()).alias("w"),
                            F.count_if(F.col("reject_reason").isNotNull()).alias("r")).first()
         return {"written": counts["w"], "rejected": counts["r"]}
-    items = detail_ops.published_detail_items(bills.landing).where(flt)
-    store.append("detail", detail_ops.normalize_detail(items))
+    items = detail_ops.published_detail_items(bills.landing, page_filter=pages).withColumn(ORIGIN, origin)
+    store.append("detail", detail_ops.normalize_detail(items, keep=(ORIGIN,)))
     return {"written": items.count(), "rejected": 0}
 
 

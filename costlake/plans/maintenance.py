@@ -52,7 +52,7 @@ def preview_delete(store: BillStore, predicate) -> DataFrame:
 def _rewrite(store: BillStore, name: str, change: Column, new_rows) -> int:
     """Rewrite the partitions of `name` where `change` holds for some row."""
     part = TABLES[name].partition
-    df = store.read(name)
+    df = store.read(name, origin=True)
     touched = [r[0] for r in df.where(change).select(part).distinct().collect()]
     if not touched:
         return 0

@@ -74,12 +74,23 @@ COST_ALERTS = T.StructType([
 ])
 
 
+#: The fetch that a stored bill came from, such as "MONTHLY 2024-11". Bills may lie in the partition
+#: of another period, so a reload finds its old rows by this column. Reads leave it out by default.
+ORIGIN = "fetched_period"
+
+
 @dataclass(frozen=True)
 class TableSpec:
     schema: T.StructType
     partition: str | None
     key: list[str] | None
 
+    @property
+    def stored(self) -> dict[str, T.DataType]:
+        """Types of all stored columns by name; bill tables also keep each row's origin."""
+        types = {f.name: f.dataType for f in self.schema.fields}
+        return types | ({ORIGIN: T.StringType()} if self.key else {})
+
 
 TABLES = {
     "instance_monthly": TableSpec(INSTANCE_BILLS, "billing_cycle", MONTHLY_KEY),
@@ -132,13 +143,12 @@ class BillStore:
     def _columns(self, name: str) -> list[str]:
         """Columns in table order: data columns, then the partition column."""
         spec = TABLES[name]
-        cols = [f.name for f in spec.schema.fields if f.name != spec.partition]
+        cols = [name for name in spec.stored if name != spec.partition]
         return cols + ([spec.partition] if spec.partition else [])
 
     def _register(self, name: str) -> None:
         spec = TABLES[name]
-        fields = {f.name: f for f in spec.schema.fields}
-        cols = ", ".join(f"`{c}` {_ddl_type(fields[c].dataType)}" for c in self._columns(name))
+        cols = ", ".join(f"`{c}` {_ddl_type(spec.stored[c])}" for c in self._columns(name))
         part = f" PARTITIONED BY (`{spec.partition}`)" if spec.partition else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table_name(name)} ({cols}) USING parquet{part} "
@@ -150,14 +160,14 @@ class BillStore:
         self.spark.catalog.refreshTable(self.table_name(name))
 
     # -- reads -----------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        """The table's rows in its schema's column order."""
+    def read(self, name: str, origin: bool = False) -> DataFrame:
+        """The table's rows in its schema's column order, with their origin last if asked for."""
         spec = TABLES[name]
         df = self.spark.table(self.table_name(name))
-        if spec.partition == "BillPeriod":
+        if spec.partition and spec.stored[spec.partition] == T.StringType():
             # '' is written as the default partition and reads back as null.
-            df = df.withColumn("BillPeriod", F.coalesce(F.col("BillPeriod"), F.lit("")))
-        return df.select(*[f.name for f in spec.schema.fields])
+            df = df.withColumn(spec.partition, F.coalesce(F.col(spec.partition), F.lit("")))
+        return df.select(*[c for c in spec.stored if origin or c != ORIGIN])
 
     def instance(self) -> DataFrame:
         return self.read("instance_monthly").unionByName(self.read("instance_daily"))
@@ -165,8 +175,8 @@ class BillStore:
     # -- writes ----------------------------------------------------------
     def _ordered(self, name: str, df: DataFrame) -> DataFrame:
         spec = TABLES[name]
-        return df.select(*[F.col(c).cast(spec.schema[c].dataType).alias(c)
-                           for c in self._columns(name)])
+        return df.select(*[(F.lit(None) if c == ORIGIN and c not in df.columns else F.col(c))
+                           .cast(spec.stored[c]).alias(c) for c in self._columns(name)])
 
     def append(self, name: str, df: DataFrame) -> None:
         self._ordered(name, df).write.insertInto(self.table_name(name))
@@ -223,14 +233,30 @@ class BillStore:
                     self.drop_partition(name, value)
         self.refresh(name)
 
+        hpath, fs = _hadoop_path(self.spark, staging)
+        fs.delete(hpath, True)
+
+    def replace_fetched(self, name: str, rows: DataFrame, origins: list[str],
+                        sort_by: list[str] | None = None) -> None:
+        """Make `rows` the only rows of the given fetches; rows of all other fetches stay.
+
+        Partitions that hold old or new rows of these fetches are rewritten
+        together with the rows that other fetches have there.
+        """
+        part = TABLES[name].partition
+        stored = self.read(name, origin=True)
+        old = F.coalesce(F.col(ORIGIN).isin(origins), F.lit(False))
+        touched = [r[0] for r in rows.select(part).union(stored.where(old).select(part)).distinct().collect()]
+        others = stored.where(F.col(part).isin(touched) & ~old)
+        self.replace_partitions(name, rows.unionByName(others, allowMissingColumns=True), touched, sort_by)
+
     def drop_partition(self, name: str, value) -> None:
         """Remove one partition by overwriting it statically with no rows."""
         spec = TABLES[name]
-        fields = {f.name: f for f in spec.schema.fields}
         nulls = ", ".join(
-            f"CAST(NULL AS {_ddl_type(fields[c].dataType)}) AS `{c}`"
+            f"CAST(NULL AS {_ddl_type(spec.stored[c])}) AS `{c}`"
             for c in self._columns(name) if c != spec.partition)
-        literal = "NULL" if value is None else sql_literal(str(value))
+        literal = "NULL" if value in (None, "") else sql_literal(str(value))
         self.spark.sql(
             f"INSERT OVERWRITE TABLE {self.table_name(name)} PARTITION (`{spec.partition}` = "
             f"{literal}) SELECT {nulls} WHERE false")

@@ -54,7 +54,7 @@ def ingest_detail_bills(spark: SparkSession, root: str, as_of=None,
 
 
 def custom_filter(spark: SparkSession, root: str, predicate="Currency = 'CNY'",
-                  drop_zero: bool = True, as_of=None, store_root: str | None = None) -> DataFrame:
+                  drop_zero: bool = False, as_of=None, store_root: str | None = None) -> DataFrame:
     """Instance ingest with a caller's row predicate over the API fields.
 
     Lines are first removed when drop_zero is set and PaymentAmount < 0.001,
@@ -64,7 +64,7 @@ def custom_filter(spark: SparkSession, root: str, predicate="Currency = 'CNY'",
     store, bills = _setup(spark, root, as_of, store_root, "custom-filter")
     pred = F.expr(predicate) if isinstance(predicate, str) else predicate
     if drop_zero:
-        pred = F.coalesce(F.col("PaymentAmount") >= 0.001, F.lit(False)) & pred
+        pred = F.coalesce(F.col("PaymentAmount") >= 0.001, F.lit(True)) & pred
     load.load_instance(store, bills, item_filter=pred)
     return store.instance()
 
@@ -158,7 +158,7 @@ def update_where(spark: SparkSession, root: str, updates=None, conditions=None,
     return maintenance.update_where(store, updates, conditions)
 
 
-def compact_table(spark: SparkSession, root: str, dedup: bool = True, as_of=None,
+def compact_table(spark: SparkSession, root: str, dedup: bool = False, as_of=None,
                   store_root: str | None = None) -> DataFrame:
     store, _ = _loaded(spark, root, as_of, store_root, "compact", instance=False)
     return maintenance.compact_table(store, "detail", dedup)
@@ -213,4 +213,4 @@ DEFAULT_RULES = [
 def quality_rules(spark: SparkSession, root: str, rules=None, as_of=None,
                   store_root: str | None = None) -> DataFrame:
     store, _ = _loaded(spark, root, as_of, store_root, "quality")
-    return maintenance.quality_rules(store, list(rules or DEFAULT_RULES))
+    return maintenance.quality_rules(store, list(DEFAULT_RULES if rules is None else rules))
