@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from costlake.llm.word_hashes import hash_words, split_words
 
+#: At most so many hosts are dealt in groups, which bounds the table of them that every task gets.
+_LARGE_HOSTS = 1_000_000
 MAIN, LOOSE, CHROME = "main", "loose", "chrome"
 _DROPPED = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)")
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""")
@@ -144,8 +146,10 @@ def extract_text(pages: DataFrame, run: int = 5, id_column: str = "page_id", url
     url = F.col(url_column)
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(id_column).alias("id"), url.alias("url"), F.col(html_column).alias("html"), host.alias("host"))
-    large = (rows.groupBy("host").agg(F.ceil(F.sum(F.length("html")) / group_chars).cast("int").alias("groups")).where("groups > 1"))
-    dealt = rows.join(large, "host", "left").withColumn("part", F.pmod(F.xxhash64("id", "url"), F.coalesce("groups", F.lit(1))))
+    total = rows.agg(F.sum(F.length("html"))).first()[0] or 0
+    most = max(group_chars, total // _LARGE_HOSTS)
+    large = rows.groupBy("host").agg(F.ceil(F.sum(F.length("html")) / most).cast("int").alias("groups")).where("groups > 1")
+    dealt = rows.join(F.broadcast(large), "host", "left").withColumn("part", F.pmod(F.xxhash64("id", "url"), F.coalesce("groups", F.lit(1))))
 
     def extract(table: pa.Table) -> pa.Table:
         texts = _host_texts(table["html"].to_pylist(), run)
