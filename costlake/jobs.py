@@ -63,7 +63,7 @@ as_of_day AS (
           + INTERVAL 1 DAY)::DATE AS as_of
   FROM (SELECT period FROM instance_pages UNION ALL SELECT period FROM detail_pages)),
 isnap AS (
-  SELECT snapshot_id, max(CASE WHEN success THEN account_id END) AS account_id,
+  SELECT snapshot_id, max(account_id) AS account_id,
          max(granularity) AS granularity, max(period) AS period,
          count(DISTINCT CASE WHEN success THEN page_no END) AS pages_ok,
          min(CASE WHEN success THEN page_no END) AS first_ok,
@@ -110,7 +110,7 @@ ibills AS (
          page_billing_cycle AS billing_cycle
   FROM ivalid WHERE reject_reason IS NULL),
 dsnap AS (
-  SELECT snapshot_id, max(CASE WHEN error_code IS NULL THEN account_id END) AS account_id,
+  SELECT snapshot_id, max(account_id) AS account_id,
          max(period) AS period,
          max(CASE WHEN error_code IS NULL AND page_no = 1 THEN total END) AS declared_total,
          count(DISTINCT CASE WHEN error_code IS NULL THEN page_no END) AS pages_ok,
@@ -677,9 +677,9 @@ def dedup_latest(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """
     landing = Landing(spark, root)
     items = detail_ops.published_detail_items(landing, once=False)
-    bills = detail_ops.normalize_detail(items, keep=("page_no", "pos"))
-    return bills_ops.dedup_latest(bills, list(DETAIL_KEY), ["page_no", "pos"]).drop(
-        "page_no", "pos")
+    bills = detail_ops.normalize_detail(items, keep=("page_no", "pos", "snapshot_id"))
+    return bills_ops.dedup_latest(bills, list(DETAIL_KEY), ["page_no", "pos", "snapshot_id"]).drop(
+        "page_no", "pos", "snapshot_id")
 
 
 def _instance_tables(spark: SparkSession, root: str, as_of=None) -> dict[str, DataFrame]:
@@ -741,7 +741,7 @@ WITH ip AS (SELECT DISTINCT * FROM instance_pages),
 dp AS (SELECT DISTINCT * FROM detail_pages),
 isnap AS (
   SELECT snapshot_id,
-         max(CASE WHEN success THEN account_id END) AS account_id,
+         max(account_id) AS account_id,
          max(granularity) AS granularity, max(period) AS period,
          max(CASE WHEN success AND page_no = 1 THEN total_count END)::BIGINT AS declared_total,
          count(DISTINCT CASE WHEN success THEN page_no END) AS pages_ok,
@@ -755,7 +755,7 @@ ilast AS (
   GROUP BY s.snapshot_id),
 dsnap AS (
   SELECT snapshot_id,
-         max(CASE WHEN error_code IS NULL THEN account_id END) AS account_id,
+         max(account_id) AS account_id,
          'MONTHLY' AS granularity, max(period) AS period,
          max(CASE WHEN error_code IS NULL AND page_no = 1 THEN total END)::BIGINT AS declared_total,
          count(DISTINCT CASE WHEN error_code IS NULL THEN page_no END) AS pages_ok,

@@ -38,7 +38,7 @@ def instance_snapshots(pages: DataFrame) -> DataFrame:
         pages.dropDuplicates(["page_id"])
         .groupBy("snapshot_id")
         .agg(
-            F.max(F.when(ok, F.col("account_id"))).alias("account_id"),
+            F.max("account_id").alias("account_id"),
             F.max("granularity").alias("granularity"),
             F.max("period").alias("period"),
             F.max(F.when(ok & (F.col("page_no") == 1), F.col("total_count"))).cast("bigint")
@@ -75,7 +75,7 @@ def detail_snapshots(pages: DataFrame) -> DataFrame:
         pages.dropDuplicates(["page_id"])
         .groupBy("snapshot_id")
         .agg(
-            F.max(F.when(ok, F.col("account_id"))).alias("account_id"),
+            F.max("account_id").alias("account_id"),
             F.max("period").alias("period"),
             F.max(F.when(ok & (F.col("page_no") == 1), F.col("total"))).cast("bigint")
             .alias("declared_total"),

@@ -8,10 +8,11 @@ is replaced, so repeating a load changes nothing. Each load writes run-log rows.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from costlake.functions.dates import add_months, day_text, days_in_month, month_label, to_date
@@ -20,30 +21,33 @@ from costlake.operators import detail as detail_ops
 from costlake.operators import reconcile as reconcile_ops
 from costlake.operators import snapshots as snapshot_ops
 from costlake.plans.bills import PublishedBills
-from costlake.sources.store import ORIGIN, BillStore
+from costlake.sources.store import ARRIVAL, ARRIVAL_TYPE, ORIGIN, BillStore
 
-ARRIVAL_ORDER = ["snapshot_id", "page_no", "pos"]
-
-
-def _run_rows(counts: DataFrame, run_type: str, provider: str, started: dt.datetime,
-              message: str = "") -> DataFrame:
-    """Run-log rows from per-snapshot (snapshot_id, granularity, period, fetched, written)."""
+def _run_rows(counts: DataFrame, run_type: str, provider: str, started: dt.datetime) -> DataFrame:
+    """Run-log rows from (snapshot_id, granularity, period, fetched, written, message)."""
+    status = F.when(F.col("fetched").isNull(), "skipped").when(
+        F.col("written") == F.col("fetched"), "completed").otherwise("partial")
     return counts.select(
-        F.concat(F.lit(f"{run_type}-"), F.lit(uuid.uuid4().hex[:8]), F.lit("-"),
-                 F.col("snapshot_id").cast("string")).alias("run_id"),
+        F.concat(F.lit(f"{run_type}-{uuid.uuid4().hex[:8]}-"),
+                 F.coalesce(F.col("snapshot_id").cast("string"), F.col("period"))).alias("run_id"),
         F.lit(run_type).alias("run_type"), F.lit(provider).alias("provider"),
-        F.col("granularity"), F.col("period"), F.col("snapshot_id"),
-        F.when(F.col("written") == F.col("fetched"), "completed").otherwise("partial")
-        .alias("status"),
-        F.lit(True).alias("success"),
-        F.col("fetched").cast("bigint").alias("records_fetched"),
-        F.col("written").cast("bigint").alias("records_processed"),
-        F.lit(message).alias("message"), F.lit("").alias("error"),
-        F.lit(started).cast("timestamp").alias("started_at"),
+        "granularity", "period", "snapshot_id", status.alias("status"), F.lit(True).alias("success"),
+        F.coalesce("fetched", F.lit(0)).cast("bigint").alias("records_fetched"),
+        F.coalesce("written", F.lit(0)).cast("bigint").alias("records_processed"),
+        "message", F.lit("").alias("error"), F.lit(started).cast("timestamp").alias("started_at"),
         F.current_timestamp().alias("completed_at"),
     )
 
 
+def log_untouched(store: BillStore, provider: str, granularity: str, reasons: dict[str, str], run_type: str = "sync") -> None:
+    """One run-log row for each period that a sync looked at and left as it was."""
+    if reasons:
+        rows = store.spark.createDataFrame(
+            [(None, granularity, period, None, None, reason) for period, reason in reasons.items()],
+            "snapshot_id bigint, granularity string, period string, fetched bigint, written bigint, message string")
+        store.append("run_log", _run_rows(rows, run_type, provider, _now()))
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -53,72 +57,92 @@ def _fetched(granularity: str, periods: list[str] | None) -> Column | None:
     return None if periods is None else (F.col("granularity") == granularity) & F.col("period").isin(periods)
 
 
-def _store_rows(store: BillStore, table: str, rows: DataFrame, granularity: str, periods: list[str] | None) -> None:
-    """Replaces the stored rows of the given periods, or for None the partitions that rows fall in."""
-    if periods is None:
-        store.replace_partitions(table, rows, sort_by=ARRIVAL_ORDER)
+def origins(granularity: str, periods: list[str]) -> list[str]:
+    """How stored rows name the fetches of the given periods."""
+    return [f"{granularity} {period}" for period in periods]
+
+
+def _provenance() -> list[Column]:
+    """The fetch that an item came from and its place there."""
+    return [F.concat_ws(" ", "granularity", "period").alias(ORIGIN), F.struct(*ARRIVAL_TYPE.names).alias(ARRIVAL)]
+
+
+def _store_rows(store: BillStore, table: str, rows: DataFrame, granularity: str, periods: list[str] | None,
+                append: bool) -> None:
+    """Adds rows, or lets them replace the given periods' rows, or for None the partitions they fall in."""
+    if append:
+        store.append(table, rows)
+    elif periods is None:
+        store.replace_partitions(table, rows, sort_by=[ARRIVAL])
     else:
-        store.replace_fetched(table, rows, [f"{granularity} {p}" for p in periods], sort_by=ARRIVAL_ORDER)
+        store.replace_fetched(table, rows, origins(granularity, periods), sort_by=[ARRIVAL])
+
+
+def _counts(items: DataFrame, snapshots: DataFrame, pages: Column | None, rejected: Column, removed: Column) -> DataFrame:
+    """Items fetched, written and rejected of each published snapshot, those without items included."""
+    published = snapshot_ops.latest_complete(snapshots)
+    published = (published if pages is None else published.where(pages)).select("snapshot_id", "granularity", "period")
+    found = items.groupBy("snapshot_id").agg(
+        F.count("*").alias("fetched"), F.count_if(~rejected & ~removed).alias("written"),
+        F.count_if(rejected).alias("rejected"), F.count_if(removed).alias("removed"))
+    counts = published.join(found, "snapshot_id", "left").fillna(0, ["fetched", "written", "rejected", "removed"])
+    return counts.withColumn("message", F.when(F.col("removed") > 0, F.concat("removed", F.lit(" lines removed by a filter")))
+                             .otherwise(""))
+
+
+def _by_period(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("granularity", "period").agg(
+        F.max("snapshot_id").alias("snapshot_id"), F.max("message").alias("message"),
+        *[F.sum(c).alias(c) for c in ("fetched", "written", "rejected")])
 
 
 def load_instance(store: BillStore, bills: PublishedBills, granularity: str = "MONTHLY", periods: list[str] | None = None,
-                  item_filter: Column | None = None, run_type: str = "sync") -> dict:
+                  item_filter: Column | None = None, run_type: str = "sync", append: bool = False) -> dict[str, Row]:
     """Validate, normalize and store the published instance items.
 
     Without periods all snapshots are loaded, else those fetched for the
-    periods at the granularity, whose old rows are replaced wherever they lie;
-    item_filter removes items before validation (they are neither stored nor
-    quarantined). Returns per-table touched partitions and counts.
+    periods at the granularity, whose old rows are replaced wherever they lie
+    (or kept, with append). item_filter removes items before validation (they
+    are neither stored nor quarantined). Quarantined items replace those that
+    an earlier load of the period left. The run log gets one row for each
+    snapshot, or for each of the given periods. Returns the counts of fetched,
+    written and rejected items by period.
     """
-    started = _now()
-    items = instance_ops.published_instance_items(bills.landing, page_filter=_fetched(granularity, periods))
-    items = items.withColumn(ORIGIN, F.concat_ws(" ", "granularity", "period"))
-    fetched = items.groupBy("snapshot_id", "granularity", "period").agg(
-        F.count(F.lit(1)).alias("fetched"))
-    if item_filter is not None:
-        items = items.where(F.coalesce(item_filter, F.lit(False)))
-    checked = items.withColumn("reject_reason", instance_ops.reject_reason(bills.as_of)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    accepted = instance_ops.normalize_instance(
-        checked.where(F.col("reject_reason").isNull()),
-        keep=(*ARRIVAL_ORDER, ORIGIN))
-    for table, gran, part in (("instance_monthly", "MONTHLY", "billing_cycle"),
-                              ("instance_daily", "DAILY", "billing_date")):
-        rows = accepted.where(F.col("granularity") == gran)
-        _store_rows(store, table, rows, granularity, periods)
-    rejected = checked.where(F.col("reject_reason").isNotNull()).select(
+    started, pages = _now(), _fetched(granularity, periods)
+    removed = F.lit(False) if item_filter is None else ~F.coalesce(item_filter, F.lit(False))
+    items = instance_ops.published_instance_items(bills.landing, page_filter=pages).select(
+        "*", *_provenance(), removed.alias("filtered_out"),
+        F.when(~removed, instance_ops.reject_reason(bills.as_of)).alias("reject_reason"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    is_rejected = F.col("reject_reason").isNotNull()
+    counts = _counts(items, snapshot_ops.instance_snapshots(bills.landing.instance_pages), pages, is_rejected,
+                     F.col("filtered_out"))
+    loaded = {row.period: row for row in _by_period(counts).collect()}
+    accepted = instance_ops.normalize_instance(items.where(~is_rejected & ~F.col("filtered_out")), keep=(ORIGIN, ARRIVAL))
+    for table, kind in (("instance_monthly", "MONTHLY"), ("instance_daily", "DAILY")):
+        _store_rows(store, table, accepted.where(F.col("granularity") == kind), granularity, periods, append)
+    rejected = items.where(is_rejected).select(
         "page_id", "pos", "snapshot_id", "period", "InstanceID", "ProductCode", "BillingDate",
-        "reject_reason", F.current_timestamp().alias("quarantined_at"))
-    store.append("instance_quarantine", rejected)
-    written = checked.groupBy("snapshot_id").agg(
-        F.count_if(F.col("reject_reason").isNull()).alias("written"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"))
-    counts = fetched.join(written, "snapshot_id", "left").fillna(0, ["written", "rejected"])
-    removed = ""
-    if item_filter is not None:
-        removed = "lines removed by filters counted apart from rejected lines"
-    store.append("run_log", _run_rows(counts, run_type, "alicloud", started, removed))
-    summary = counts.agg(F.sum("fetched").alias("fetched"), F.sum("written").alias("written"),
-                         F.sum("rejected").alias("rejected")).first()
-    checked.unpersist()
-    return {"fetched": summary["fetched"] or 0, "written": summary["written"] or 0,
-            "rejected": summary["rejected"] or 0}
+        "reject_reason", F.current_timestamp().alias("quarantined_at"), ORIGIN)
+    checked = [f"{row.granularity} {row.period}" for row in loaded.values()]
+    store.replace_partitions("instance_quarantine", rejected, checked)
+    store.append("run_log", _run_rows(counts if periods is None else _by_period(counts), run_type, "alicloud", started))
+    items.unpersist()
+    return loaded
 
 
 def load_detail(store: BillStore, bills: PublishedBills, periods: list[str] | None = None,
-                run_type: str = "sync") -> dict:
-    """Store the published detail items, partitioned by BillPeriod."""
-    started = _now()
-    items = detail_ops.published_detail_items(bills.landing, page_filter=_fetched("MONTHLY", periods))
-    items = items.withColumn(ORIGIN, F.concat_ws(" ", "granularity", "period")).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = detail_ops.normalize_detail(items, keep=(*ARRIVAL_ORDER, ORIGIN))
-    _store_rows(store, "detail", rows, "MONTHLY", periods)
-    counts = items.groupBy("snapshot_id", "granularity", "period").agg(
-        F.count(F.lit(1)).alias("fetched")).withColumn("written", F.col("fetched"))
-    store.append("run_log", _run_rows(counts, run_type, "volcengine", started))
-    total = items.count()
+                run_type: str = "sync", append: bool = False) -> dict[str, Row]:
+    """Store the published detail items, partitioned by BillPeriod; otherwise as load_instance."""
+    started, pages = _now(), _fetched("MONTHLY", periods)
+    items = detail_ops.published_detail_items(bills.landing, page_filter=pages).select(
+        "*", *_provenance()).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = _counts(items, snapshot_ops.detail_snapshots(bills.landing.detail_pages), pages, F.lit(False), F.lit(False))
+    loaded = {row.period: row for row in _by_period(counts).collect()}
+    _store_rows(store, "detail", detail_ops.normalize_detail(items, keep=(ORIGIN, ARRIVAL)), "MONTHLY", periods, append)
+    store.append("run_log", _run_rows(counts if periods is None else _by_period(counts), run_type, "volcengine", started))
     items.unpersist()
-    return {"fetched": total, "written": total, "rejected": 0}
+    return loaded
 
 
 # Periods and the stored partitions that hold them.
@@ -134,12 +158,6 @@ def stored_period_rows(store: BillStore, provider: str, granularity: str) -> Dat
         F.count(F.lit(1)).alias("rows"))
 
 
-def _table_for(provider: str, granularity: str) -> str:
-    if provider == "volcengine":
-        return "detail"
-    return "instance_monthly" if granularity == "MONTHLY" else "instance_daily"
-
-
 def replace_periods(store: BillStore, table: str, periods: list[str]) -> DataFrame:
     """Remove the listed periods from a stored table; emptied partitions are removed.
 
@@ -184,14 +202,15 @@ def complete_periods(bills: PublishedBills, provider: str, granularity: str) ->
 
 
 def load_periods(store: BillStore, bills: PublishedBills, provider: str, granularity: str,
-                 periods: list[str], run_type: str = "sync") -> dict:
+                 periods: list[str], run_type: str = "sync", append: bool = False) -> dict[str, Row]:
     """Replace the stored rows fetched for the listed periods with their published rows.
 
     Rows fetched for other periods stay, also where both share a partition.
+    With append the old rows stay too. Returns the counts by period.
     """
     if provider == "alicloud":
-        return load_instance(store, bills, granularity, list(periods), run_type=run_type)
-    return load_detail(store, bills, list(periods), run_type=run_type)
+        return load_instance(store, bills, granularity, list(periods), run_type=run_type, append=append)
+    return load_detail(store, bills, list(periods), run_type=run_type, append=append)
 
 
 def sync_plan(store: BillStore, bills: PublishedBills, provider: str, granularity: str,
@@ -231,59 +250,41 @@ def scheduled_sync(store: BillStore, bills: PublishedBills, provider: str) -> Da
     for granularity, periods in checks:
         plan = sync_plan(store, bills, provider, granularity, periods)
         rows = plan.collect()
-        todo = [r["period"] for r in rows if r["need_sync"]]
         loadable = complete_periods(bills, provider, granularity)
-        todo = [p for p in todo if p in loadable or any(
-            r["period"] == p and r["need_cleanup"] for r in rows)]
-        if todo:
-            load_periods(store, bills, provider, granularity, todo, run_type="sync")
+        # A period without a complete snapshot keeps its rows, unless the source says that it is empty.
+        todo = [r.period for r in rows if r.need_sync and (r.period in loadable or r.api_count == 0)]
+        loaded = load_periods(store, bills, provider, granularity, todo) if todo else {}
+        log_untouched(store, provider, granularity, {
+            r.period: "no complete snapshot" if r.need_sync else r.reason for r in rows if r.period not in loaded})
         plans.append(store.spark.createDataFrame(rows, plan.schema))
-    out = plans[0]
-    for p in plans[1:]:
-        out = out.unionByName(p)
-    return out
+    return functools.reduce(DataFrame.unionByName, plans)
+
+
+OUTCOME = ("provider string, granularity string, period string, action string, api_count bigint, "
+           "rows_written bigint, rows_rejected bigint")
 
 
 def sync_standard(store: BillStore, bills: PublishedBills, provider: str, granularity: str,
                   period: str | None = None, mode: str = "replace") -> DataFrame:
-    """Load one period from landed pages: replace, if_changed or append."""
+    """Load one period (default: the month of as_of) from landed pages: replace, if_changed or append."""
     if mode not in ("replace", "if_changed", "append"):
         raise ValueError(f"unknown mode {mode!r}")
     period = period or month_label(bills.as_of)
-    spark = store.spark
-    api_row = api_count_for(bills, provider, granularity).where(F.col("period") == period).first()
-    api_count = api_row["api_count"] if api_row else None
-    loadable = period in complete_periods(bills, provider, granularity)
-    db_row = stored_period_rows(store, provider, granularity).where(
-        F.col("period") == period).first()
-    db_count = db_row["rows"] if db_row else 0
-    action, written, rejected = "skipped", 0, 0
-    if loadable and not (mode == "if_changed" and api_count is not None and api_count == db_count):
-        if mode == "append":
-            result = _append_period(store, bills, provider, granularity, period)
-        else:
-            result = load_periods(store, bills, provider, granularity, [period])
-        action, written, rejected = "loaded", result["written"], result["rejected"]
-    return spark.createDataFrame(
-        [(provider, granularity, period, action, api_count, int(written), int(rejected))],
-        "provider string, granularity string, period string, action string, api_count bigint, "
-        "rows_written bigint, rows_rejected bigint")
+    plan = sync_plan(store, bills, provider, granularity, [period]).first()
+    loaded = {}
+    if period not in complete_periods(bills, provider, granularity):
+        log_untouched(store, provider, granularity, {period: "no complete snapshot"})
+    elif mode == "if_changed" and not plan.need_sync:
+        log_untouched(store, provider, granularity, {period: plan.reason})
+    else:
+        loaded = load_periods(store, bills, provider, granularity, [period], append=mode == "append")
+    return store.spark.createDataFrame([_outcome(provider, granularity, period, plan.api_count, loaded)], OUTCOME)
 
 
-def _append_period(store: BillStore, bills: PublishedBills, provider: str, granularity: str, period: str) -> dict:
-    pages, origin = _fetched(granularity, [period]), F.lit(f"{granularity} {period}")
-    if provider == "alicloud":
-        items = instance_ops.published_instance_items(bills.landing, page_filter=pages).withColumn(ORIGIN, origin).withColumn(
-            "reject_reason", instance_ops.reject_reason(bills.as_of))
-        rows = instance_ops.normalize_instance(items.where(F.col("reject_reason").isNull()), keep=(ORIGIN,))
-        store.append("instance_monthly", rows.where(F.col("granularity") == "MONTHLY"))
-        store.append("instance_daily", rows.where(F.col("granularity") == "DAILY"))
-        counts = items.agg(F.count_if(F.col("reject_reason").isNull()).alias("w"),
-                           F.count_if(F.col("reject_reason").isNotNull()).alias("r")).first()
-        return {"written": counts["w"], "rejected": counts["r"]}
-    items = detail_ops.published_detail_items(bills.landing, page_filter=pages).withColumn(ORIGIN, origin)
-    store.append("detail", detail_ops.normalize_detail(items, keep=(ORIGIN,)))
-    return {"written": items.count(), "rejected": 0}
+def _outcome(provider: str, granularity: str, period: str, api_count: int | None, loaded: dict[str, Row]) -> tuple:
+    row = loaded.get(period)
+    return (provider, granularity, period, "loaded" if row else "skipped", api_count,
+            row.written if row else 0, row.rejected if row else 0)
 
 
 def backfill(store: BillStore, bills: PublishedBills, provider: str, granularity: str,
@@ -291,39 +292,23 @@ def backfill(store: BillStore, bills: PublishedBills, provider: str, granularity
     """Reload every period from start to end inclusive, skipping those with no complete snapshot.
 
     Daily periods are all calendar days of the months in range. All periods
-    are loaded in one job; each gets one outcome row.
+    of a granularity are loaded in one job; each gets one outcome row and one
+    run-log row.
     """
-    grans = ["MONTHLY", "DAILY"] if granularity == "both" else [granularity]
-    first, last = to_date(f"{start[:7]}-01"), to_date(f"{end[:7]}-01")
-    months = []
-    m = first
-    while m <= last:
-        months.append(m)
-        m = add_months(m, 1)
+    months = [to_date(f"{start[:7]}-01")]
+    while months[-1] < to_date(f"{end[:7]}-01"):
+        months.append(add_months(months[-1], 1))
     out = []
-    for gran in grans:
+    for gran in ["MONTHLY", "DAILY"] if granularity == "both" else [granularity]:
         if gran == "DAILY":
-            periods = [d.isoformat() for mm in months for d in days_in_month(mm)]
-            periods = [p for p in periods if (len(start) < 10 or p >= start)
-                       and (len(end) < 10 or p <= end)]
+            periods = [d.isoformat() for m in months for d in days_in_month(m)]
+            periods = [p for p in periods if (len(start) < 10 or p >= start) and (len(end) < 10 or p <= end)]
         else:
-            periods = [month_label(mm) for mm in months]
+            periods = [month_label(m) for m in months]
         loadable = sorted(set(periods) & complete_periods(bills, provider, gran))
-        api = {r["period"]: r["api_count"] for r in api_count_for(bills, provider, gran).where(
+        api = {r.period: r.api_count for r in api_count_for(bills, provider, gran).where(
             F.col("period").isin(periods)).collect()}
-        if loadable:
-            load_periods(store, bills, provider, gran, loadable, run_type="backfill")
-        written = {r["period"]: r["rows"] for r in stored_period_rows(store, provider, gran).where(
-            F.col("period").isin(loadable)).collect()}
-        rejected = {}
-        if provider == "alicloud" and loadable:
-            rejected = {r["period"]: r["n"] for r in store.read("instance_quarantine").where(
-                F.col("period").isin(loadable)).groupBy("period").agg(
-                F.count(F.lit(1)).alias("n")).collect()}
-        for p in periods:
-            ok = p in loadable
-            out.append((provider, gran, p, "loaded" if ok else "skipped", api.get(p),
-                        int(written.get(p, 0)) if ok else 0, int(rejected.get(p, 0)) if ok else 0))
-    return store.spark.createDataFrame(
-        out, "provider string, granularity string, period string, action string, "
-             "api_count bigint, rows_written bigint, rows_rejected bigint")
+        loaded = load_periods(store, bills, provider, gran, loadable, run_type="backfill") if loadable else {}
+        log_untouched(store, provider, gran, {p: "no complete snapshot" for p in periods if p not in loaded}, "backfill")
+        out += [_outcome(provider, gran, p, api.get(p), loaded) for p in periods]
+    return store.spark.createDataFrame(out, OUTCOME)

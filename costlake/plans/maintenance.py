@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from costlake.functions.dates import day_text, strict_day, to_date
 from costlake.operators.bills import dedup_latest
-from costlake.sources.store import TABLES, BillStore
+from costlake.sources.store import ARRIVAL, TABLES, BillStore
 
 INSTANCE_TABLES = ("instance_monthly", "instance_daily")
 PARTITION_COLUMNS = ("granularity", "billing_cycle", "billing_date")
@@ -119,19 +119,13 @@ def update_where(store: BillStore, updates: dict, conditions: dict) -> DataFrame
 def compact_table(store: BillStore, name: str = "detail", dedup: bool = False) -> DataFrame:
     """Rewrite every partition as one file sorted by the storage key, then refresh statistics.
 
-    With dedup the last-inserted row of each storage key is kept (files in
-    modification order, rows in file order).
+    With dedup only the row of each storage key that arrived last is kept.
     """
-    spec = TABLES[name]
-    df = store.spark.table(store.table_name(name)).select(
-        "*", F.col("_metadata.file_modification_time").alias("_mtime"),
-        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    if spec.partition == "BillPeriod":
-        df = df.withColumn("BillPeriod", F.coalesce(F.col("BillPeriod"), F.lit("")))
+    key = list(TABLES[name].key)
+    rows = store.read(name, origin=True)
     if dedup:
-        df = dedup_latest(df, list(spec.key), ["_mtime", "_file", "_row"])
-    rows = df.drop("_mtime", "_file", "_row")
-    store.replace_partitions(name, rows, sort_by=list(spec.key))
+        rows = dedup_latest(rows, key, [ARRIVAL])
+    store.replace_partitions(name, rows, sort_by=key)
     store.analyze(name)
     return store.read(name)
 
@@ -262,9 +256,10 @@ def table_health(store: BillStore, names=("instance_monthly", "instance_daily",
                                           "missing_table")) -> DataFrame:
     """Classify stored tables as NOT_EXISTS, ERROR, CORRUPTED, HEALTHY or EMPTY from their files.
 
-    Files are listed with the binaryFile source (contents are not read) and
-    joined to per-file row counts; a file with no rows, no bytes or an epoch
-    modification time marks the table corrupted.
+    Files are listed with the binaryFile source (contents are not read); a
+    file with no rows, no bytes or an epoch modification time marks the table
+    corrupted. Files without rows are those missing among the files that rows
+    come from.
     """
     spark = store.spark
     results = []
@@ -277,29 +272,24 @@ def table_health(store: BillStore, names=("instance_monthly", "instance_daily",
             listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
                        .option("recursiveFileLookup", "true").load(path)
                        .select("path", "length", "modificationTime"))
-            counts = (spark.read.schema(TABLES[name].schema).option("recursiveFileLookup", "true")
-                      .parquet(path).groupBy(F.col("_metadata.file_path").alias("path"))
-                      .agg(F.count(F.lit(1)).alias("rows")))
-            files = listing.join(counts, "path", "left")
-            s = files.agg(
-                F.count(F.lit(1)).alias("files"),
-                F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
-                F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"),
-                F.count_if(F.coalesce(F.col("rows"), F.lit(0)) == 0).alias("empty_files"),
-                F.count_if(F.col("length") == 0).alias("zero_bytes"),
-                F.count_if(F.unix_seconds("modificationTime") <= 0).alias("epoch")).first()
+            stored = (spark.read.schema(TABLES[name].schema).option("recursiveFileLookup", "true")
+                      .parquet(path).groupBy(F.col("_metadata.file_path")).agg(F.count("*").alias("rows"))
+                      .agg(F.count("*").alias("files"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"))).first()
+            s = listing.agg(
+                F.count("*").alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"),
+                F.count_if((F.col("length") == 0) | (F.unix_seconds("modificationTime") <= 0)).alias("damaged")).first()
         except Exception as exc:
             status = "NOT_EXISTS" if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) \
                 else "ERROR"
             results.append((name, status, 0, 0, 0))
             continue
-        if s["empty_files"] or s["zero_bytes"] or s["epoch"]:
+        if s.damaged or stored.files < s.files:
             status = "CORRUPTED"
-        elif s["rows"] > 0:
+        elif stored.rows > 0:
             status = "HEALTHY"
         else:
             status = "EMPTY"
-        results.append((name, status, int(s["files"]), int(s["rows"]), int(s["bytes"])))
+        results.append((name, status, s.files, stored.rows, s.bytes))
     return spark.createDataFrame(
         results, "table_name string, status string, files bigint, rows bigint, bytes bigint")
 

@@ -79,6 +79,13 @@ COST_ALERTS = T.StructType([
 ORIGIN = "fetched_period"
 
 
+#: Where a stored bill stood in the fetch it came from; the greater one arrived later. Also left out by default.
+ARRIVAL = "arrival"
+ARRIVAL_TYPE = T.StructType([T.StructField("page_no", T.IntegerType()), T.StructField("pos", T.IntegerType()),
+                             T.StructField("snapshot_id", T.LongType())])
+HIDDEN = {ORIGIN: T.StringType(), ARRIVAL: ARRIVAL_TYPE}
+
+
 @dataclass(frozen=True)
 class TableSpec:
     schema: T.StructType
@@ -87,16 +94,16 @@ class TableSpec:
 
     @property
     def stored(self) -> dict[str, T.DataType]:
-        """Types of all stored columns by name; bill tables also keep each row's origin."""
+        """Types of all stored columns by name; bill tables also keep each row's origin and arrival."""
         types = {f.name: f.dataType for f in self.schema.fields}
-        return types | ({ORIGIN: T.StringType()} if self.key else {})
+        return types | (HIDDEN if self.key else {ORIGIN: T.StringType()} if self.partition == ORIGIN else {})
 
 
 TABLES = {
     "instance_monthly": TableSpec(INSTANCE_BILLS, "billing_cycle", MONTHLY_KEY),
     "instance_daily": TableSpec(INSTANCE_BILLS, "billing_date", DAILY_KEY),
     "detail": TableSpec(DETAIL_BILLS, "BillPeriod", DETAIL_KEY),
-    "instance_quarantine": TableSpec(QUARANTINE, None, None),
+    "instance_quarantine": TableSpec(QUARANTINE, ORIGIN, None),
     "run_log": TableSpec(SYNC_RUNS, None, None),
     "cost_report": TableSpec(COST_REPORT, "report_date", None),
     "cost_alerts": TableSpec(COST_ALERTS, "report_date", None),
@@ -161,13 +168,13 @@ class BillStore:
 
     # -- reads -----------------------------------------------------------
     def read(self, name: str, origin: bool = False) -> DataFrame:
-        """The table's rows in its schema's column order, with their origin last if asked for."""
+        """The table's rows in its schema's column order, with their origin and arrival last if asked for."""
         spec = TABLES[name]
         df = self.spark.table(self.table_name(name))
         if spec.partition and spec.stored[spec.partition] == T.StringType():
             # '' is written as the default partition and reads back as null.
             df = df.withColumn(spec.partition, F.coalesce(F.col(spec.partition), F.lit("")))
-        return df.select(*[c for c in spec.stored if origin or c != ORIGIN])
+        return df.select(*[c for c in spec.stored if origin or c not in HIDDEN])
 
     def instance(self) -> DataFrame:
         return self.read("instance_monthly").unionByName(self.read("instance_daily"))
@@ -175,7 +182,7 @@ class BillStore:
     # -- writes ----------------------------------------------------------
     def _ordered(self, name: str, df: DataFrame) -> DataFrame:
         spec = TABLES[name]
-        return df.select(*[(F.lit(None) if c == ORIGIN and c not in df.columns else F.col(c))
+        return df.select(*[(F.lit(None) if c in HIDDEN and c not in df.columns else F.col(c))
                            .cast(spec.stored[c]).alias(c) for c in self._columns(name)])
 
     def append(self, name: str, df: DataFrame) -> None:
@@ -226,7 +233,7 @@ class BillStore:
         if stale:
             # Only the listed partitions are scanned, so this stays cheap on a
             # large table; most stale values were never written at all.
-            existing = {r[0] for r in self.read(name).where(F.col(part).isin(stale))
+            existing = {r[0] for r in self.read(name, origin=True).where(F.col(part).isin(stale))
                         .select(part).distinct().collect()}
             for value in stale:
                 if value in existing:

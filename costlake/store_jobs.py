@@ -74,14 +74,8 @@ def custom_filter(spark: SparkSession, root: str, predicate="Currency = 'CNY'",
 def sync_standard(spark: SparkSession, root: str, provider: str = "volcengine",
                   granularity: str = "MONTHLY", period: str | None = None, mode: str = "replace",
                   as_of=None, store_root: str | None = None) -> DataFrame:
-    """Load one provider's period from the landed pages.
-
-    Without a period, the latest period that has a complete snapshot is loaded.
-    """
+    """Load one provider's period (default: the month of as_of) from the landed pages."""
     store, bills = _setup(spark, root, as_of, store_root, "sync")
-    if period is None:
-        periods = sorted(load.complete_periods(bills, provider, granularity))
-        period = periods[-1] if periods else None
     return load.sync_standard(store, bills, provider, granularity, period, mode)
 
 
@@ -113,7 +107,8 @@ def scheduled_sync_detail_bills(spark: SparkSession, root: str, as_of=None,
 
 def replace_periods(spark: SparkSession, root: str, table: str = "detail", periods=None,
                     as_of=None, store_root: str | None = None) -> DataFrame:
-    """Remove periods from a stored table (default: its latest period and one never stored)."""
+    """Remove periods from the monthly, daily or detail table (default: its latest period and one never stored)."""
+    table = {"monthly": "instance_monthly", "daily": "instance_daily"}.get(table, table)
     store, _ = _loaded(spark, root, as_of, store_root, "replace",
                        detail=table == "detail", instance=table != "detail")
     if periods is None:
