@@ -1,14 +1,14 @@
-"""Structured Streaming jobs over landed pages and the request log.
+"""Structured Streaming jobs over landed pages, their bill items and the request log.
 
 Bill pages arrive as whole-period snapshots, possibly weeks after the period
 closed, so a watermark would drop them and a running sum would count a
 restated period twice. The bill streams therefore keep their state in
-tables: every micro-batch appends the pages it delivers to a table of pages
-seen so far, then republishes each touched period in full from that table
-(a snapshot split across batches is published only once its last page has
-arrived). Progress is checkpointed; replaying a batch appends page copies,
-which publication ignores (pages count once per page_id), and republishes
-the same rows.
+tables: every micro-batch appends the pages or items it delivers to a table
+of those seen so far, then republishes each touched period in full from these
+tables (a snapshot split across batches is published only once its last page
+has arrived, and again when more of its items do). Progress is checkpointed;
+replaying a batch appends copies, which publication ignores (pages count once
+per page_id, items once per page_id and pos), and republishes the same rows.
 """
 
 from __future__ import annotations
@@ -18,17 +18,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlake.functions.dates import add_months, days_in_month, to_date
+from costlake.functions.dates import to_date
 from costlake.operators import costs
 from costlake.operators import runs as runs_ops
 from costlake.plans import load
 from costlake.plans.bills import PublishedBills
-from costlake.schemas import API_REQUESTS, DETAIL_PAGES, INSTANCE_PAGES
+from costlake.schemas import API_REQUESTS, LANDING_SCHEMAS
 from costlake.sources.landing import Landing
-from costlake.sources.store import BillStore, is_directory
+from costlake.sources.store import ORIGIN, BillStore, is_directory, path_exists
 
-PAGE_STREAMS = {"instance_pages": ("alicloud", INSTANCE_PAGES),
-                "detail_pages": ("volcengine", DETAIL_PAGES)}
+#: Provider, item table and page table of each bill stream. Items come first, so that most periods
+#: are published once, when their pages arrive.
+BILL_STREAMS = [("alicloud", "instance_lines", "instance_pages"), ("volcengine", "detail_lines", "detail_pages")]
 
 
 def file_stream(spark: SparkSession, schema, path: str, max_files: int) -> DataFrame:
@@ -71,8 +72,12 @@ def request_stats_stream(spark: SparkSession, source: str, out: str, checkpoint:
     return spark.read.schema(result).parquet(f"{out}/batch={latest}")
 
 
-class PageStreamIngest:
-    """Publishes snapshots into a store as their pages stream in."""
+class BillStreamIngest:
+    """Publishes snapshots into a store as their pages and items stream in.
+
+    on_published, if given, is called with the dates of all bills that a
+    republished period had before or has now.
+    """
 
     def __init__(self, spark: SparkSession, landing_root: str, store: BillStore, state: str,
                  as_of, on_published=None):
@@ -84,108 +89,94 @@ class PageStreamIngest:
         self.on_published = on_published
 
     def seen(self, table: str) -> DataFrame:
-        path = f"{self.state}/{table}"
-        schema = PAGE_STREAMS[table][1]
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception:
+        path, schema = f"{self.state}/{table}", LANDING_SCHEMAS[table]
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-
-    def _bills(self) -> PublishedBills:
-        overrides = {t: self.seen(t) for t in PAGE_STREAMS}
-        return PublishedBills(Landing(self.spark, self.landing_root, overrides), self.as_of)
-
-    def handle(self, table: str, batch: DataFrame, batch_id: int) -> None:
-        provider = PAGE_STREAMS[table][0]
-        batch.write.mode("append").parquet(f"{self.state}/{table}")
-        if table == "instance_pages":
-            touched = batch.select("granularity", "period").distinct().collect()
-        else:
-            touched = batch.select(F.lit("MONTHLY").alias("granularity"), "period").distinct() \
-                .collect()
-        bills = self._bills()
-        by_gran: dict[str, list[str]] = {}
-        for row in touched:
-            by_gran.setdefault(row["granularity"], []).append(row["period"])
-        republished = []
-        for gran, periods in by_gran.items():
-            ready = sorted(set(periods) & load.complete_periods(bills, provider, gran))
+        return self.spark.read.schema(schema).parquet(path)
+
+    def take(self, table: str, batch: DataFrame) -> None:
+        """Keeps what a micro-batch delivers and republishes the periods that it belongs to."""
+        provider, items, pages = next(s for s in BILL_STREAMS if table in s)
+        # Sorted by page, a later read for some periods skips most row groups.
+        batch.sortWithinPartitions("page_id").write.mode("append").parquet(f"{self.state}/{table}")
+        known = self.seen(pages)
+        if "granularity" not in known.columns:
+            known = known.withColumn("granularity", F.lit("MONTHLY"))
+        touched = known.join(batch.select("page_id").distinct(), "page_id", "left_semi")
+        by_granularity: dict[str, list[str]] = {}
+        for row in touched.select("granularity", "period").distinct().collect():
+            by_granularity.setdefault(row.granularity, []).append(row.period)
+        for granularity, periods in by_granularity.items():
+            first, last = known.where((F.col("granularity") == granularity) & F.col("period").isin(periods)).agg(
+                F.min("page_id"), F.max("page_id")).first()
+            lines = self.seen(items).where(F.col("page_id").between(first, last))
+            bills = PublishedBills(Landing(self.spark, self.landing_root, {items: lines, pages: self.seen(pages)}), self.as_of)
+            ready = sorted(set(periods) & load.complete_periods(bills, provider, granularity))
             if ready:
-                load.load_periods(self.store, bills, provider, gran, ready, run_type="stream")
-                republished += [(gran, p) for p in ready]
-        if republished and self.on_published is not None:
-            self.on_published(provider, republished)
+                self.publish(bills, provider, granularity, ready)
+
+    def publish(self, bills: PublishedBills, provider: str, granularity: str, periods: list[str]) -> None:
+        if self.on_published is None:
+            load.load_periods(self.store, bills, provider, granularity, periods, run_type="stream")
+            return
+        before = self.billed_dates(provider, granularity, periods)
+        load.load_periods(self.store, bills, provider, granularity, periods, run_type="stream")
+        self.on_published(before | self.billed_dates(provider, granularity, periods))
+
+    def billed_dates(self, provider: str, granularity: str, periods: list[str]) -> set[dt.date]:
+        """The days that the stored bills fetched for some periods are dated."""
+        table, mapping = (("instance_daily", costs.INSTANCE_MAPPING) if provider == "alicloud"
+                          else ("detail", costs.DETAIL_MAPPING))
+        bills = self.store.read(table, origin=True).where(F.col(ORIGIN).isin(load.origins(granularity, periods)))
+        days = mapping.cost_lines(bills).select("expense_date").where("expense_date IS NOT NULL").distinct()
+        return {row.expense_date for row in days.collect()}
 
     def run(self, checkpoint: str, max_files: int = 1) -> None:
-        for table, (_, schema) in PAGE_STREAMS.items():
-            stream = file_stream(self.spark, schema, f"{self.landing_root}/{table}.parquet",
-                                 max_files)
-            _run(stream.writeStream.foreachBatch(
-                lambda df, i, t=table: self.handle(t, df, i))
-                .option("checkpointLocation", f"{checkpoint}/{table}")
-                .trigger(availableNow=True).start())
+        for _, *tables in BILL_STREAMS:
+            for table in tables:
+                stream = file_stream(self.spark, LANDING_SCHEMAS[table], f"{self.landing_root}/{table}.parquet", max_files)
+                _run(stream.writeStream.foreachBatch(lambda batch, _, table=table: self.take(table, batch))
+                     .option("checkpointLocation", f"{checkpoint}/{table}")
+                     .trigger(availableNow=True).start())
 
 
 def stored_period_counts(store: BillStore) -> DataFrame:
-    """Stored rows per table, granularity and period."""
-    monthly = store.read("instance_monthly").groupBy(F.col("billing_cycle").alias("period")).agg(
-        F.count(F.lit(1)).alias("rows")).select(F.lit("instance").alias("table"),
-                                                F.lit("MONTHLY").alias("granularity"), "period",
-                                                "rows")
-    daily = store.read("instance_daily").groupBy(
-        F.date_format("billing_date", "yyyy-MM-dd").alias("period")).agg(
-        F.count(F.lit(1)).alias("rows")).select(F.lit("instance").alias("table"),
-                                                F.lit("DAILY").alias("granularity"), "period",
-                                                "rows")
-    detail = store.read("detail").groupBy(F.col("BillPeriod").alias("period")).agg(
-        F.count(F.lit(1)).alias("rows")).select(F.lit("detail").alias("table"),
-                                                F.lit("MONTHLY").alias("granularity"), "period",
-                                                "rows")
-    return monthly.unionByName(daily).unionByName(detail)
-
-
-def _touched_dates(granularity: str, period: str, provider: str) -> list[dt.date]:
-    """Report dates a republished period can change: its days and the day after each."""
-    if granularity == "DAILY":
-        day = to_date(period)
-        return [day, day + dt.timedelta(days=1)]
-    try:
-        first = to_date(f"{period}-01")
-    except ValueError:
-        return []
-    months = [first] if provider == "alicloud" else [add_months(first, -1), first]
-    days = [d for m in months for d in days_in_month(m)]
-    return days + [days[-1] + dt.timedelta(days=1)]
+    """Stored rows per table, granularity and fetched period."""
+    instance = store.read("instance_monthly", origin=True).select(ORIGIN).union(
+        store.read("instance_daily", origin=True).select(ORIGIN)).withColumn("table", F.lit("instance"))
+    detail = store.read("detail", origin=True).select(ORIGIN, F.lit("detail").alias("table"))
+    return instance.unionByName(detail).groupBy("table", ORIGIN).agg(F.count("*").alias("rows")).select(
+        "table", F.substring_index(ORIGIN, " ", 1).alias("granularity"),
+        F.expr(f"substr({ORIGIN}, instr({ORIGIN}, ' ') + 1)").alias("period"), "rows")
 
 
 class CostAlertRefresher:
-    """Recomputes the daily report and alerts of dates touched by republished periods."""
+    """Recomputes the daily report and alerts of the days whose bills changed, and of the days after them."""
 
     def __init__(self, store: BillStore, threshold=0):
         self.store = store
         self.threshold = threshold
 
-    def __call__(self, provider: str, republished: list[tuple[str, str]]) -> None:
-        dates = sorted({d for g, p in republished for d in _touched_dates(g, p, provider)})
-        if not dates:
+    def __call__(self, changed: set[dt.date]) -> None:
+        if not changed:
             return
-        store = self.store
+        store, day = self.store, dt.timedelta(days=1)
+        dates = sorted(changed | {d + day for d in changed})
+        read = sorted(set(dates) | {d - day for d in dates})
         lines = costs.union_cost_lines([
-            (costs.INSTANCE_MAPPING, store.instance()),
-            (costs.DETAIL_MAPPING, store.read("detail")),
+            (costs.INSTANCE_MAPPING, store.read("instance_daily").where(F.col("billing_date").isin(read))),
+            (costs.DETAIL_MAPPING, store.read("detail").where(F.col("ExpenseDate").isin([d.isoformat() for d in read]))),
         ])
-        daily = costs.daily_cost(lines)
-        report = costs.cost_report(daily, dates[0], dates[-1], self.threshold).where(
-            F.col("report_date").isin(dates))
-        alerts = costs.cost_alerts(report)
-        store.replace_partitions("cost_report", report, dates)
-        store.replace_partitions("cost_alerts", alerts, dates)
+        report = costs.cost_report(costs.daily_cost(lines), dates[0], dates[-1], self.threshold)
+        store.replace_partitions("cost_report", report.where(F.col("report_date").isin(dates)), dates)
+        revised = store.read("cost_report").where(F.col("report_date").isin(dates))
+        store.replace_partitions("cost_alerts", costs.cost_alerts(revised), dates)
 
 
 def stream_ingest(spark: SparkSession, landing_root: str, store: BillStore, work: str, as_of,
                   max_files: int = 1) -> DataFrame:
     """Run the page streams to the end of the available input; return stored period counts."""
-    PageStreamIngest(spark, landing_root, store, f"{work}/state", as_of).run(
+    BillStreamIngest(spark, landing_root, store, f"{work}/state", as_of).run(
         f"{work}/checkpoints", max_files)
     return stored_period_counts(store)
 
@@ -194,6 +185,6 @@ def stream_cost_alerts(spark: SparkSession, landing_root: str, store: BillStore,
                        threshold=0, max_files: int = 1) -> DataFrame:
     """Keep report rows and alerts current as bills are republished by the page streams."""
     refresher = CostAlertRefresher(store, threshold)
-    PageStreamIngest(spark, landing_root, store, f"{work}/state", as_of, refresher).run(
+    BillStreamIngest(spark, landing_root, store, f"{work}/state", as_of, refresher).run(
         f"{work}/checkpoints", max_files)
     return store.read("cost_report")
