@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costlake.functions.dates import strict_month, to_date
@@ -402,21 +402,15 @@ def bill_summary(spark: SparkSession, root: str, k: int = 5, as_of=None) -> Data
         money_or_zero(F.col("PayableAmount")).alias("amount"),
         F.col("BillPeriod").alias("period"))
     lines = inst.unionByName(det)
-    totals = lines.groupBy("provider").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("amount").cast("decimal(30,8)").alias("total_amount"))
-    periods = lines.select("provider", "period").distinct().groupBy("provider").agg(
-        F.array_sort(F.collect_list("period")).alias("periods"))
-    per_product = lines.groupBy("provider", "product").agg(
-        F.sum("amount").cast("decimal(30,8)").alias("amount"))
-    top = monthly.top_per_group(per_product, ["provider"],
-                                [F.col("amount").desc(), F.col("product").asc()], k, "product")
-    top_lists = top.groupBy("provider").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", "product"))),
+    products = lines.groupBy("provider", "product").agg(
+        F.count("*").alias("rows"), F.sum("amount").cast("decimal(30,8)").alias("amount"), F.collect_set("period").alias("periods"))
+    # A provider has few products, so one task can rank them.
+    rank = F.row_number().over(Window.partitionBy("provider").orderBy(F.col("amount").desc(), "product"))
+    return products.withColumn("rank", rank).groupBy("provider").agg(
+        F.sum("rows").alias("rows"), F.sum("amount").cast("decimal(30,8)").alias("total_amount"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("periods")))).alias("periods"),
+        F.transform(F.array_sort(F.collect_list(F.when(F.col("rank") <= k, F.struct("rank", "product")))),
                     lambda s: s["product"]).alias("top_products"))
-    return (totals.join(periods, "provider").join(top_lists, "provider", "left")
-            .select("provider", "rows", "total_amount", "periods",
-                    F.coalesce("top_products", F.array().cast("array<string>"))
-                    .alias("top_products")))
 
 
 # ---------------------------------------------------------- monthly summaries

@@ -137,6 +137,15 @@ SYNC_RUNS = T.StructType([
     T.StructField("completed_at", T.TimestampType()),
 ])
 
+BUDGETS = T.StructType([
+    T.StructField("budget_id", T.LongType()),
+    T.StructField("provider", T.StringType()),
+    T.StructField("account_id", T.StringType()),
+    T.StructField("month", T.StringType()),
+    T.StructField("amount", T.LongType()),
+    T.StructField("currency", T.StringType()),
+])
+
 LANDING_SCHEMAS = {
     "instance_pages": INSTANCE_PAGES,
     "instance_lines": INSTANCE_LINES,
