@@ -313,59 +313,35 @@ def _money(col: Column, places: int = 2) -> Column:
 
 
 def report_documents(report: DataFrame, alerts: DataFrame) -> DataFrame:
-    """One JSON, plain-text, Markdown and card document per report date and currency."""
-    node = F.struct(
-        F.col("provider"), F.col("product"), F.col("level"),
-        F.col("yesterday_cost").cast("double").alias("yesterday_cost"),
-        F.col("today_cost").cast("double").alias("today_cost"),
-        F.col("change_amount").cast("double").alias("change_amount"),
-        F.round("change_percent", 1).alias("change_percent"),
-        F.col("is_significant"), F.col("record_count"),
-    )
+    """One JSON, plain-text, Markdown and card document per report date, its currencies one after the other."""
+    total, is_product = F.col("level") == "total", F.col("level") == "product"
+    name = F.when(total, F.concat_ws(" ", F.lit("Total"), "currency")).when(is_product, F.col("product")).otherwise(F.col("provider"))
     arrow = F.when(F.col("change_amount") > 0, "↑").when(F.col("change_amount") < 0, "↓").otherwise("→")
+    node = F.struct(
+        "currency", "provider", "product", "level",
+        *[F.col(c).cast("double").alias(c) for c in ("yesterday_cost", "today_cost", "change_amount")],
+        F.round("change_percent", 1).alias("change_percent"), "is_significant", "record_count")
     line = F.format_string(
-        "%s%s: %s -> %s (%s %s%%)",
-        F.when(F.col("level") == "product", F.lit("  ")).otherwise(F.lit("")),
-        F.coalesce(F.col("product"), F.col("provider"), F.lit("Total")),
-        _money(F.col("yesterday_cost")), _money(F.col("today_cost")), arrow,
-        F.format_number(F.abs(F.col("change_percent")), 1),
-    )
-    card_line = F.format_string(
-        "%s %s %s%%", F.coalesce(F.col("product"), F.col("provider"), F.lit("Total")),
-        _money(F.col("today_cost"), 0), F.format_number(F.col("change_percent"), 1))
-    ordered = report.select(
-        "report_date", "currency",
-        F.struct(
-            F.when(F.col("level") == "total", 0).otherwise(1).alias("k0"),
-            F.coalesce(F.col("provider"), F.lit("")).alias("k1"),
-            F.when(F.col("level") == "provider", 0).otherwise(1).alias("k2"),
-            F.coalesce(F.col("product"), F.lit("")).alias("k3"),
-            node.alias("node"), line.alias("line"), card_line.alias("card"),
-        ).alias("item"),
-    )
-    grouped = ordered.groupBy("report_date", "currency").agg(
-        F.array_sort(F.collect_list("item")).alias("items"))
-    alert_text = alerts.groupBy("report_date", "currency").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "message"))).alias("alerts"))
-    docs = grouped.join(alert_text, ["report_date", "currency"], "left")
-    alert_lines = F.coalesce(F.transform(F.col("alerts"), lambda a: a["message"]),
-                             F.array().cast("array<string>"))
-    title = F.format_string("Cost report %s (%s)", F.col("report_date").cast("string"),
-                            F.col("currency"))
-    lines = F.transform(F.col("items"), lambda i: i["line"])
-    return docs.select(
-        "report_date", "currency",
-        F.to_json(F.struct(
-            F.col("report_date").cast("string").alias("date"), F.col("currency"),
-            F.transform(F.col("items"), lambda i: i["node"]).alias("nodes"),
-            alert_lines.alias("alerts"))).alias("json_document"),
-        F.concat_ws("\n", title, F.array_join(lines, "\n"),
-                    F.array_join(alert_lines, "\n")).alias("text_document"),
-        F.concat_ws("\n", F.concat(F.lit("## "), title),
-                    F.array_join(F.transform(lines, lambda s: F.concat(F.lit("- "), s)), "\n"),
-                    F.array_join(F.transform(alert_lines, lambda s: F.concat(F.lit("> "), s)), "\n"))
-        .alias("markdown_document"),
-        F.concat_ws("\n", title,
-                    F.array_join(F.transform(F.col("items"), lambda i: i["card"]), "\n"),
-                    F.array_join(alert_lines, "\n")).alias("card_document"),
-    )
+        "%s%s: %s -> %s (%s %s%%)", F.when(is_product, "  ").otherwise(""), name, _money(F.col("yesterday_cost")),
+        _money(F.col("today_cost")), arrow, F.format_number(F.abs(F.col("change_percent")), 1))
+    card = F.format_string("%s %s %s%%", name, _money(F.col("today_cost"), 0), F.format_number(F.col("change_percent"), 1))
+    # Sorted by its leading fields: each currency's total, then each provider before its products.
+    item = F.struct("currency", (~total).alias("below_total"), "provider", is_product.alias("below_provider"), "product",
+                    node.alias("node"), line.alias("line"), card.alias("card"))
+    documents = report.groupBy("report_date").agg(F.array_sort(F.collect_list(item)).alias("items")).join(
+        alerts.groupBy("report_date").agg(F.array_sort(F.collect_list(F.struct("seq", "message"))).alias("alerts")), "report_date", "left")
+    documents = documents.select(
+        F.col("report_date"), F.col("report_date").cast("string").alias("date"), F.col("items.node").alias("nodes"),
+        F.col("items.line").alias("lines"), F.col("items.card").alias("cards"),
+        F.coalesce("alerts.message", F.array().cast("array<string>")).alias("alerts"))
+
+    def text(title: str, rows: str, row_mark: str = "", alert_mark: str = "") -> Column:
+        return F.array_join(F.concat(
+            F.array(F.concat(F.lit(title), "date")), F.transform(rows, lambda r: F.concat(F.lit(row_mark), r)),
+            F.transform("alerts", lambda r: F.concat(F.lit(alert_mark), r))), "\n")
+
+    return documents.select(
+        "report_date", F.to_json(F.struct("date", "nodes", "alerts")).alias("json_document"),
+        text("Cost report ", "lines").alias("text_document"),
+        text("## Cost report ", "lines", "- ", "> ").alias("markdown_document"),
+        text("Cost report ", "cards").alias("card_document"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,6 +101,19 @@ def lookback_months(as_of, window: str = "last_n", n: int = 3) -> list[str]:
     return [month_label(add_months(end, -i)) for i in range(count - 1, -1, -1)]
 
 
+def default_period(as_of) -> tuple[dt.date, dt.date, int, int, str]:
+    """The month to reload when none is named: last month, or this one once more of its days have passed.
+
+    Returns the first and last day looked at, the days of last month and of
+    this month among them, and the month chosen.
+    """
+    end = to_date(as_of) - dt.timedelta(days=1)
+    this_month = to_date(as_of).replace(day=1)
+    start = add_months(this_month, -1)
+    last_days, this_days = (this_month - start).days, (end - this_month).days + 1
+    return start, end, last_days, this_days, month_label(this_month if this_days > last_days else start)
+
+
 def lookback_coverage(spark: SparkSession, stored: DataFrame, months: list[str]) -> DataFrame:
     """Monthly stored rows of each provider for each month of the window (0 when none).
 

@@ -145,6 +145,38 @@ def load_detail(store: BillStore, bills: PublishedBills, periods: list[str] | No
     return loaded
 
 
+def load_strict(store: BillStore, bills: PublishedBills) -> DataFrame:
+    """Load each published instance snapshot whole, or not at all if any of its items is invalid.
+
+    A loaded snapshot replaces what its account had stored for the granularity
+    and period; a failed one leaves that as it was. One row for each snapshot.
+    """
+    started, fetch = _now(), ["account_id", "granularity", "period"]
+    snapshots = snapshot_ops.instance_snapshots(bills.landing.instance_pages).fillna("", fetch)
+    items = instance_ops.published_instance_items(bills.landing).select(
+        "*", *_provenance(), instance_ops.reject_reason(bills.as_of).alias("reject_reason")).persist(StorageLevel.MEMORY_AND_DISK)
+    error = F.when(F.col("reject_reason").isNotNull(), F.struct("page_no", "page_id", "pos", "reject_reason"))
+    found = items.groupBy("snapshot_id").agg(F.count("*").alias("lines"), F.min(error)["reject_reason"].alias("first_error"))
+    loads = snapshot_ops.latest_complete(snapshots).select("snapshot_id", *fetch).join(found, "snapshot_id", "left").fillna(0, ["lines"])
+    valid = loads.where("first_error IS NULL")
+    rows = instance_ops.normalize_instance(items.join(valid.select("snapshot_id"), "snapshot_id", "left_semi"), keep=(ORIGIN, ARRIVAL))
+    replaced = snapshots.join(valid.select(*fetch), fetch, "left_semi").select(
+        F.col("snapshot_id").alias("replaced_id"), F.lit(True).alias("old"))
+    for table, kind in (("instance_monthly", "MONTHLY"), ("instance_daily", "DAILY")):
+        stored = store.read(table, origin=True)
+        stored = stored.join(replaced, F.col(ARRIVAL)["snapshot_id"] == F.col("replaced_id"), "left").drop("replaced_id")
+        store.replace_marked(table, rows.where(F.col("granularity") == kind), stored.fillna(False, ["old"]), [ARRIVAL])
+    ok = F.col("first_error").isNull()
+    outcome = loads.select("snapshot_id", "granularity", "period", F.when(ok, "loaded").otherwise("failed").alias("status"),
+                           "lines", F.when(ok, F.col("lines")).otherwise(0).alias("rows_written"), "first_error")
+    log = _run_rows(outcome.select("*", F.col("lines").alias("fetched"), F.col("rows_written").alias("written"),
+                                   F.coalesce("first_error", F.lit("")).alias("message")), "strict", "alicloud", started)
+    store.append("run_log", log.withColumns({
+        "success": F.col("message") == "", "status": F.when(F.col("message") == "", "completed").otherwise("failed")}))
+    items.unpersist()
+    return outcome
+
+
 # Periods and the stored partitions that hold them.
 def stored_period_rows(store: BillStore, provider: str, granularity: str) -> DataFrame:
     """Stored rows per period of one provider and granularity (period, rows)."""

@@ -131,13 +131,14 @@ def _ddl_type(dtype: T.DataType) -> str:
 
 
 class BillStore:
-    """Stored bill tables, quarantine and run log under one root folder."""
+    """Stored bill tables, quarantine, run log and any further tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, further: dict[str, TableSpec] | None = None):
+        self.tables = TABLES | (further or {})
         self.spark = spark
         self.root = root.rstrip("/")
         self._prefix = "costlake_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
-        for name in TABLES:
+        for name in self.tables:
             self._register(name)
 
     # -- catalog ---------------------------------------------------------
@@ -149,12 +150,12 @@ class BillStore:
 
     def _columns(self, name: str) -> list[str]:
         """Columns in table order: data columns, then the partition column."""
-        spec = TABLES[name]
+        spec = self.tables[name]
         cols = [name for name in spec.stored if name != spec.partition]
         return cols + ([spec.partition] if spec.partition else [])
 
     def _register(self, name: str) -> None:
-        spec = TABLES[name]
+        spec = self.tables[name]
         cols = ", ".join(f"`{c}` {_ddl_type(spec.stored[c])}" for c in self._columns(name))
         part = f" PARTITIONED BY (`{spec.partition}`)" if spec.partition else ""
         self.spark.sql(
@@ -169,7 +170,7 @@ class BillStore:
     # -- reads -----------------------------------------------------------
     def read(self, name: str, origin: bool = False) -> DataFrame:
         """The table's rows in its schema's column order, with their origin and arrival last if asked for."""
-        spec = TABLES[name]
+        spec = self.tables[name]
         df = self.spark.table(self.table_name(name))
         if spec.partition and spec.stored[spec.partition] == T.StringType():
             # '' is written as the default partition and reads back as null.
@@ -181,7 +182,7 @@ class BillStore:
 
     # -- writes ----------------------------------------------------------
     def _ordered(self, name: str, df: DataFrame) -> DataFrame:
-        spec = TABLES[name]
+        spec = self.tables[name]
         return df.select(*[(F.lit(None) if c in HIDDEN and c not in df.columns else F.col(c))
                            .cast(spec.stored[c]).alias(c) for c in self._columns(name)])
 
@@ -206,7 +207,7 @@ class BillStore:
         split over many tasks instead of landing in one; each task writes few
         files because it holds one contiguous range.
         """
-        spec = TABLES[name]
+        spec = self.tables[name]
         part = spec.partition
         staging = self.new_staging(name)
         if sort_by:
@@ -245,21 +246,24 @@ class BillStore:
 
     def replace_fetched(self, name: str, rows: DataFrame, origins: list[str],
                         sort_by: list[str] | None = None) -> None:
-        """Make `rows` the only rows of the given fetches; rows of all other fetches stay.
+        """Make `rows` the only rows of the given fetches; rows of all other fetches stay."""
+        old = F.coalesce(F.col(ORIGIN).isin(origins), F.lit(False))
+        self.replace_marked(name, rows, self.read(name, origin=True).withColumn("old", old), sort_by)
+
+    def replace_marked(self, name: str, rows: DataFrame, stored: DataFrame, sort_by: list[str] | None = None) -> None:
+        """Let `rows` take the place of the stored rows that are marked old.
 
-        Partitions that hold old or new rows of these fetches are rewritten
-        together with the rows that other fetches have there.
+        Partitions that hold old or new rows are rewritten together with the
+        other rows there.
         """
-        part = TABLES[name].partition
-        stored = self.read(name, origin=True)
-        old = F.coalesce(F.col(ORIGIN).isin(origins), F.lit(False))
-        touched = [r[0] for r in rows.select(part).union(stored.where(old).select(part)).distinct().collect()]
-        others = stored.where(F.col(part).isin(touched) & ~old)
+        part = self.tables[name].partition
+        touched = [r[0] for r in rows.select(part).union(stored.where("old").select(part)).distinct().collect()]
+        others = stored.where(F.col(part).isin(touched) & ~F.col("old")).drop("old")
         self.replace_partitions(name, rows.unionByName(others, allowMissingColumns=True), touched, sort_by)
 
     def drop_partition(self, name: str, value) -> None:
         """Remove one partition by overwriting it statically with no rows."""
-        spec = TABLES[name]
+        spec = self.tables[name]
         nulls = ", ".join(
             f"CAST(NULL AS {_ddl_type(spec.stored[c])}) AS `{c}`"
             for c in self._columns(name) if c != spec.partition)
@@ -270,7 +274,7 @@ class BillStore:
 
     def partitions(self, name: str) -> DataFrame:
         """Partition values that hold rows, with their row counts."""
-        part = TABLES[name].partition
+        part = self.tables[name].partition
         return self.read(name).groupBy(part).agg(F.count(F.lit(1)).alias("rows"))
 
     def analyze(self, name: str) -> None:

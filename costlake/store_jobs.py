@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.functions.dates import add_months, month_label
+from costlake.operators.periods import default_period
 from costlake.plans import load, maintenance
 from costlake.plans.bills import PublishedBills
 from costlake.session import new_run_dir
@@ -79,6 +80,23 @@ def sync_standard(spark: SparkSession, root: str, provider: str = "volcengine",
     return load.sync_standard(store, bills, provider, granularity, period, mode)
 
 
+def sync_default_period(spark: SparkSession, root: str, as_of=None, store_root: str | None = None) -> DataFrame:
+    """Reload the detail bills of last month, or of this month once more of its days have passed."""
+    store, bills = _setup(spark, root, as_of, store_root, "sync-default")
+    start, end, last_days, this_days, period = default_period(bills.as_of)
+    done = load.sync_standard(store, bills, "volcengine", "MONTHLY", period).first()
+    return spark.createDataFrame(
+        [("volcengine", period, start, end, last_days, this_days, done.action, done.rows_written)],
+        "provider string, period string, window_start date, window_end date, last_month_days int, "
+        "current_month_days int, action string, rows_written bigint")
+
+
+def strict_ingest(spark: SparkSession, root: str, as_of=None, store_root: str | None = None) -> DataFrame:
+    """Load instance bills all or nothing: one invalid line fails its snapshot's whole load."""
+    store, bills = _setup(spark, root, as_of, store_root, "strict")
+    return load.load_strict(store, bills)
+
+
 def backfill(spark: SparkSession, root: str, provider: str = "alicloud", granularity: str = "both",
              start: str | None = None, end: str | None = None, as_of=None,
              store_root: str | None = None) -> DataFrame:
