@@ -39,13 +39,17 @@ def _run_rows(counts: DataFrame, run_type: str, provider: str, started: dt.datet
     )
 
 
-def log_untouched(store: BillStore, provider: str, granularity: str, reasons: dict[str, str], run_type: str = "sync") -> None:
-    """One run-log row for each period that a sync looked at and left as it was."""
+def log_untouched(store: BillStore, provider: str, granularity: str, reasons: dict[str, str], run_type: str = "sync",
+                  failed: bool = False) -> None:
+    """One run-log row for each period that a sync looked at and left as it was, or failed to load."""
     if reasons:
         rows = store.spark.createDataFrame(
             [(None, granularity, period, None, None, reason) for period, reason in reasons.items()],
             "snapshot_id bigint, granularity string, period string, fetched bigint, written bigint, message string")
-        store.append("run_log", _run_rows(rows, run_type, provider, _now()))
+        log = _run_rows(rows, run_type, provider, _now())
+        if failed:
+            log = log.withColumns({"status": F.lit("failed"), "success": F.lit(False), "error": F.col("message")})
+        store.append("run_log", log)
 
 
 def _now() -> dt.datetime:
@@ -319,13 +323,33 @@ def _outcome(provider: str, granularity: str, period: str, api_count: int | None
             row.written if row else 0, row.rejected if row else 0)
 
 
+def _load_what_can_be(store: BillStore, bills: PublishedBills, provider: str, granularity: str,
+                      periods: list[str]) -> tuple[dict[str, Row], dict[str, str]]:
+    """Loads the periods in one job, or one by one if that fails; returns counts and errors by period."""
+    if not periods:
+        return {}, {}
+    try:
+        return load_periods(store, bills, provider, granularity, periods, run_type="backfill"), {}
+    except Exception as error:
+        if len(periods) == 1:
+            log_untouched(store, provider, granularity, {periods[0]: str(error)}, "backfill", failed=True)
+            return {}, {periods[0]: str(error)}
+    loaded, failed = {}, {}
+    for period in periods:
+        counts, errors = _load_what_can_be(store, bills, provider, granularity, [period])
+        loaded |= counts
+        failed |= errors
+    return loaded, failed
+
+
 def backfill(store: BillStore, bills: PublishedBills, provider: str, granularity: str,
              start: str, end: str) -> DataFrame:
     """Reload every period from start to end inclusive, skipping those with no complete snapshot.
 
     Daily periods are all calendar days of the months in range. All periods
-    of a granularity are loaded in one job; each gets one outcome row and one
-    run-log row.
+    of a granularity are loaded in one job, or one by one if that fails, so
+    that a period that can't be loaded doesn't stop the others. Each gets one
+    outcome row (loaded, skipped or failed) and one run-log row.
     """
     months = [to_date(f"{start[:7]}-01")]
     while months[-1] < to_date(f"{end[:7]}-01"):
@@ -340,7 +364,9 @@ def backfill(store: BillStore, bills: PublishedBills, provider: str, granularity
         loadable = sorted(set(periods) & complete_periods(bills, provider, gran))
         api = {r.period: r.api_count for r in api_count_for(bills, provider, gran).where(
             F.col("period").isin(periods)).collect()}
-        loaded = load_periods(store, bills, provider, gran, loadable, run_type="backfill") if loadable else {}
-        log_untouched(store, provider, gran, {p: "no complete snapshot" for p in periods if p not in loaded}, "backfill")
-        out += [_outcome(provider, gran, p, api.get(p), loaded) for p in periods]
+        loaded, failed = _load_what_can_be(store, bills, provider, gran, loadable)
+        log_untouched(store, provider, gran, {p: "no complete snapshot" for p in periods if p not in loadable}, "backfill")
+        for p in periods:
+            row = _outcome(provider, gran, p, api.get(p), loaded)
+            out.append((*row[:3], "failed", *row[4:]) if p in failed else row)
     return store.spark.createDataFrame(out, OUTCOME)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from costlake import jobs, store_jobs
+from costlake.plans import load
 from costlake.plans.further import FurtherProvider, sync_further
 from costlake.session import new_run_dir
 from costlake.sources.store import BillStore
@@ -39,6 +40,23 @@ def test_append_and_reload_log_and_quarantine_once(spark, odd):
     assert BillStore(spark, root).read("run_log").count() == 4
 
 
+def test_backfill_goes_on_past_a_period_that_fails(spark, odd, monkeypatch):
+    whole = load.load_periods
+
+    def breaks(store, bills, provider, granularity, periods, **options):
+        if "2024-11" in periods:
+            raise OSError("unreadable page")
+        return whole(store, bills, provider, granularity, periods, **options)
+
+    monkeypatch.setattr(load, "load_periods", breaks)
+    root = new_run_dir(spark, "backfill")
+    rows = store_jobs.backfill(spark, odd, "volcengine", "MONTHLY", "2024-11", "2025-01", store_root=root).collect()
+    assert [(r.period, r.action, r.rows_written > 0) for r in rows] == [
+        ("2024-11", "failed", False), ("2024-12", "loaded", True), ("2025-01", "skipped", False)]
+    log = {r.period: (r.status, r.success, r.error) for r in BillStore(spark, root).read("run_log").collect()}
+    assert log == {"2024-11": ("failed", False, "unreadable page"), "2024-12": ("completed", True, ""), "2025-01": ("skipped", True, "")}
+
+
 def test_compaction_keeps_the_last_arrived_row(spark, odd):
     compact, latest = (df.drop("other_fields", "created_at", "updated_at") for df in (
         store_jobs.compact_table(spark, odd, dedup=True), jobs.dedup_latest(spark, odd)))
