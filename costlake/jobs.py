@@ -676,18 +676,16 @@ def dedup_latest(spark: SparkSession, root: str, as_of=None) -> DataFrame:
         "page_no", "pos", "snapshot_id")
 
 
-def _instance_tables(spark: SparkSession, root: str, as_of=None) -> dict[str, DataFrame]:
-    inst = _bills(spark, root, as_of).instance()
-    return {"alicloud_bill_monthly": inst.where(F.col("granularity") == "MONTHLY"),
-            "alicloud_bill_daily": inst.where(F.col("granularity") == "DAILY")}
+#: The stored instance tables by the granularity of their bills.
+INSTANCE_TABLES = {"MONTHLY": "alicloud_bill_monthly", "DAILY": "alicloud_bill_daily"}
 
 
 def table_stats(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return bills_ops.table_stats(_instance_tables(spark, root, as_of))
+    return bills_ops.table_stats(_bills(spark, root, as_of).instance(), INSTANCE_TABLES)
 
 
 def integrity_counts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return bills_ops.integrity_counts(_instance_tables(spark, root, as_of))
+    return bills_ops.integrity_counts(_bills(spark, root, as_of).instance(), INSTANCE_TABLES)
 
 
 # ------------------------------------------------------------------- periods

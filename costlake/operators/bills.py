@@ -122,37 +122,26 @@ def dedup_latest(bills: DataFrame, key: list[str], arrival: list[str]) -> DataFr
     return latest.select(*key, "_row.*").select(*bills.columns)
 
 
-def table_stats(tables: dict[str, DataFrame]) -> DataFrame:
+def _by_table(bills: DataFrame, names: dict[str, str], *measures: Column) -> DataFrame:
+    """Measures of each stored table that has rows, all from one read; names maps granularities to tables."""
+    table = F.coalesce(*[F.when(F.col("granularity") == kind, name) for kind, name in names.items()])
+    return bills.groupBy(table.alias("table_name")).agg(F.count(F.lit(1)).alias("rows"), *measures).where("table_name IS NOT NULL")
+
+
+def table_stats(bills: DataFrame, names: dict[str, str]) -> DataFrame:
     """Rows, load-time range, exact distinct instances and products, total payment per table."""
-    frames = [
-        df.agg(F.count(F.lit(1)).alias("rows"), F.min("created_at").alias("first_created"),
-               F.max("created_at").alias("last_created"),
-               F.count_distinct("instance_id").alias("instances"),
-               F.count_distinct("product_code").alias("products"),
-               F.sum("payment_amount").alias("total_payment"))
-        .select(F.lit(name).alias("table_name"), "*")
-        for name, df in tables.items()
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.where(F.col("rows") > 0)
-
-
-def integrity_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    return _by_table(
+        bills, names, F.min("created_at").alias("first_created"), F.max("created_at").alias("last_created"),
+        F.count_distinct("instance_id").alias("instances"), F.count_distinct("product_code").alias("products"),
+        F.sum("payment_amount").alias("total_payment"))
+
+
+def integrity_counts(bills: DataFrame, names: dict[str, str]) -> DataFrame:
     """Rows with an empty instance id, an empty product code or a negative payment, per table."""
-    frames = [
-        df.agg(F.count(F.lit(1)).alias("rows"),
-               F.count_if(F.col("instance_id") == "").alias("empty_instance"),
-               F.count_if(F.col("product_code") == "").alias("empty_product"),
-               F.count_if(F.col("payment_amount") < 0).alias("negative_payment"))
-        .select(F.lit(name).alias("table_name"), "*")
-        for name, df in tables.items()
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.where(F.col("rows") > 0)
+    return _by_table(
+        bills, names, F.count_if(F.col("instance_id") == "").alias("empty_instance"),
+        F.count_if(F.col("product_code") == "").alias("empty_product"),
+        F.count_if(F.col("payment_amount") < 0).alias("negative_payment"))
 
 
 def storage_key(granularity: str) -> list[str]:

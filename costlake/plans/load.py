@@ -1,7 +1,7 @@
 """Loading published bills into a store: ingest, period replacement and syncs.
 
 Every load replaces whole stored partitions with the published rows of the
-periods it touches, staging the new rows completely before any old partition
+periods it touches, writing the new rows completely before any old partition
 is replaced, so repeating a load changes nothing. Each load writes run-log rows.
 """
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from costlake.functions.dates import day_text, strict_day, to_date
 from costlake.operators.bills import dedup_latest
-from costlake.sources.store import ARRIVAL, TABLES, BillStore
+from costlake.sources.store import ARRIVAL, TABLES, BillStore, hadoop_path, path_exists
 
 INSTANCE_TABLES = ("instance_monthly", "instance_daily")
 PARTITION_COLUMNS = ("granularity", "billing_cycle", "billing_date")
@@ -176,20 +176,37 @@ def _comparable(df: DataFrame) -> DataFrame:
 
 
 def _remove_own_folder(spark, path: str) -> None:
-    """Remove the uniquely named folder that a failed backup copy just created."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Remove the uniquely named folder that a failed copy just created."""
+    hpath, fs = hadoop_path(spark, path)
     fs.delete(hpath, True)
 
 
+def _write_whole(spark, batch: DataFrame, sink: str, expected: int) -> None:
+    """Write the batch to a sink that doesn't exist yet, or raise and leave nothing there."""
+    if path_exists(spark, sink):
+        raise ValueError(f"{sink} exists already")
+    fresh = f"{sink.rstrip('/')}-{uuid.uuid4().hex}"
+    try:
+        batch.write.parquet(fresh)
+        written = spark.read.schema(batch.schema).parquet(fresh).count()
+        if written != expected:
+            raise RuntimeError(f"{written} rows written instead of {expected}")
+        source, fs = hadoop_path(spark, fresh)
+        if not fs.rename(source, hadoop_path(spark, sink)[0]):
+            raise RuntimeError(f"cannot create {sink}")
+    except Exception:
+        _remove_own_folder(spark, fresh)
+        raise
+
+
 def write_many(spark, batch: DataFrame, sinks: list[str], mode: str = "stop_first") -> DataFrame:
     """Write one batch to several Parquet sinks; report one outcome per sink.
 
     stop_first stops at the first failure (later sinks are not attempted);
-    total attempts every sink. A sink must not exist yet, so a failed write
-    never leaves a mix of old and new rows, and Spark's commit protocol
-    leaves no partial files behind.
+    total attempts every sink. A sink must not exist yet. Rows are written to
+    a new folder beside it, which takes the sink's name once they are counted
+    and is removed if anything fails, so a sink holds the whole batch or isn't
+    there.
     """
     if mode not in ("stop_first", "total"):
         raise ValueError(f"unknown mode {mode!r}")
@@ -201,11 +218,8 @@ def write_many(spark, batch: DataFrame, sinks: list[str], mode: str = "stop_firs
             outcomes.append((i, sink, "not_attempted", 0))
             continue
         try:
-            batch.write.mode("errorifexists").parquet(sink)
-            written = spark.read.schema(batch.schema).parquet(sink).count()
-            if written != expected:
-                raise RuntimeError("sink holds a different number of rows")
-            outcomes.append((i, sink, "written", written))
+            _write_whole(spark, batch, sink, expected)
+            outcomes.append((i, sink, "written", expected))
         except Exception:
             failed = True
             outcomes.append((i, sink, "failed", 0))

@@ -4,8 +4,8 @@ Each table lives at `<root>/<table>` and is registered in the session catalog
 as an external table over that folder, so partition replacement uses Spark's
 own INSERT OVERWRITE semantics:
 
-* rows for a set of partitions are first written completely to a staging
-  folder under the store, then copied in with a dynamic partition overwrite;
+* rows for a set of partitions are written with a dynamic partition overwrite,
+  which puts new files in place of old ones only once all are written;
 * a partition left with no rows is removed by a static partition overwrite
   with no rows.
 
@@ -16,7 +16,6 @@ fully written. The store assumes a single writer.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,19 +109,19 @@ TABLES = {
 }
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _hadoop_path(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _hadoop_path(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
@@ -190,60 +189,46 @@ class BillStore:
         self._ordered(name, df).write.insertInto(self.table_name(name))
         self.refresh(name)
 
-    def new_staging(self, name: str) -> str:
-        return f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
-
     def replace_partitions(self, name: str, rows: DataFrame, partitions: list | None = None,
                            sort_by: list[str] | None = None) -> None:
         """Make the given partitions hold exactly `rows`.
 
         Partitions present in rows are overwritten; listed partitions with no
-        rows are removed. rows are staged completely before anything changes,
-        each file in sort_by order (the arrival order for loads, the storage
-        key for compaction).
+        rows are removed. `rows` may be read from the table itself, as no old
+        file goes before all new ones are written. Each file is in sort_by
+        order (the arrival order for loads, the storage key for compaction).
 
         Rows are range-partitioned on the partition column and then the sort
         columns (or a row hash), so a partition holding most of the rows is
         split over many tasks instead of landing in one; each task writes few
         files because it holds one contiguous range.
         """
-        spec = self.tables[name]
-        part = spec.partition
-        staging = self.new_staging(name)
+        part = self.tables[name].partition
+        rows = self._ordered(name, rows)
+        stale = []
+        if partitions:
+            present = {r[0] for r in rows.select(part).distinct().collect()}
+            missing = [v for v in partitions if v not in present]
+            # Only the listed partitions are scanned, and most stale values were never written at all.
+            stale = [r[0] for r in self.read(name, origin=True).where(F.col(part).isin(missing)).select(part).distinct().collect()]
         if sort_by:
             spread = [F.col(c) for c in sort_by]
         else:
-            hashable = [c for c, t in rows.dtypes if not t.startswith("map")]
-            spread = [F.xxhash64(*[F.col(c) for c in hashable])]
-        staged = rows.repartitionByRange(F.col(part), *spread)
+            spread = [F.xxhash64(*[F.col(c) for c, t in rows.dtypes if not t.startswith("map")])]
+        rows = rows.repartitionByRange(F.col(part), *spread)
         if sort_by:
-            staged = staged.sortWithinPartitions(part, *sort_by)
-        staged = self._ordered(name, staged)
-        staged.write.parquet(staging)
-        fresh = self.spark.read.schema(staged.schema).parquet(staging)
-        present = {r[0] for r in fresh.select(part).distinct().collect()}
-        if present:
-            key = "spark.sql.sources.partitionOverwriteMode"
-            previous = self.spark.conf.get(key)
-            self.spark.conf.set(key, "dynamic")
-            try:
-                fresh.write.insertInto(self.table_name(name), overwrite=True)
-            finally:
-                self.spark.conf.set(key, previous)
-        stale = [v for v in partitions or [] if v not in present]
-        if stale:
-            # Only the listed partitions are scanned, so this stays cheap on a
-            # large table; most stale values were never written at all.
-            existing = {r[0] for r in self.read(name, origin=True).where(F.col(part).isin(stale))
-                        .select(part).distinct().collect()}
-            for value in stale:
-                if value in existing:
-                    self.drop_partition(name, value)
+            rows = rows.sortWithinPartitions(part, *sort_by)
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            rows.write.insertInto(self.table_name(name), overwrite=True)
+        finally:
+            self.spark.conf.set(key, previous)
+        for value in stale:
+            self.drop_partition(name, value)
         self.refresh(name)
 
-        hpath, fs = _hadoop_path(self.spark, staging)
-        fs.delete(hpath, True)
-
     def replace_fetched(self, name: str, rows: DataFrame, origins: list[str],
                         sort_by: list[str] | None = None) -> None:
         """Make `rows` the only rows of the given fetches; rows of all other fetches stay."""

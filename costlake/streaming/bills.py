@@ -168,7 +168,9 @@ class CostAlertRefresher:
             (costs.DETAIL_MAPPING, store.read("detail").where(F.col("ExpenseDate").isin([d.isoformat() for d in read]))),
         ])
         report = costs.cost_report(costs.daily_cost(lines), dates[0], dates[-1], self.threshold)
-        store.replace_partitions("cost_report", report.where(F.col("report_date").isin(dates)), dates)
+        report = report.where(F.col("report_date").isin(dates)).persist()
+        store.replace_partitions("cost_report", report, dates)
+        report.unpersist()
         revised = store.read("cost_report").where(F.col("report_date").isin(dates))
         store.replace_partitions("cost_alerts", costs.cost_alerts(revised), dates)
 
