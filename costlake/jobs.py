@@ -283,13 +283,6 @@ def _bounds(start, end):
     return (None if start is None else to_date(start)), (None if end is None else to_date(end))
 
 
-def report_tree(spark: SparkSession, root: str, start=None, end=None, threshold=0,
-                as_of=None) -> DataFrame:
-    """Report tree nodes for every date of a range (default: the whole history)."""
-    start, end = _bounds(start, end)
-    return costs.report_tree(_bills(spark, root, as_of).report_range(start, end, threshold))
-
-
 # Day-over-day product changes for every date from the first billed day to
 # the day after the last: each daily total counts as today on its date and as
 # yesterday on the next calendar date.
@@ -320,12 +313,59 @@ def cost_change_series(spark: SparkSession, root: str, start=None, end=None,
     return costs.cost_change_series(_bills(spark, root, as_of).daily_cost(), start, end)
 
 
+# The report of every date of the history, as a tree: each node's place follows from sorting
+# the total before the providers, and each provider before its products.
+REPORT_TREE_SQL = f"""
+WITH rolled AS (
+  SELECT report_date, currency, provider, product, sum(yesterday_cost) AS y,
+         sum(today_cost) AS t, sum(record_count) AS n, grouping(provider, product) AS g
+  FROM ({COST_CHANGE_SERIES_SQL}) series
+  GROUP BY GROUPING SETS ((report_date, currency, provider, product),
+                          (report_date, currency, provider), (report_date, currency)))
+SELECT report_date, currency,
+       row_number() OVER (PARTITION BY report_date, currency
+                          ORDER BY provider NULLS FIRST, product NULLS FIRST)::INTEGER AS position,
+       CASE g WHEN 0 THEN 'product' WHEN 1 THEN 'provider' ELSE 'total' END AS level,
+       provider, product, y::DECIMAL(30,8) AS yesterday_cost, t::DECIMAL(30,8) AS today_cost,
+       CASE WHEN y = 0 THEN CASE WHEN t > 0 THEN 100.0 ELSE 0.0 END
+            ELSE (t - y)::DOUBLE / y::DOUBLE * 100 END AS change_percent,
+       (y > 0 AND abs(t - y) * 100 >= 20 * y) OR (y = 0 AND t > 0) AS is_significant,
+       n::BIGINT AS record_count
+FROM rolled
+"""
+
+
+def report_tree(spark: SparkSession, root: str, start=None, end=None, threshold=0,
+                as_of=None) -> DataFrame:
+    """Report tree nodes for every date of a range (default: the whole history)."""
+    start, end = _bounds(start, end)
+    return costs.report_tree(_bills(spark, root, as_of).report_range(start, end, threshold))
+
+
+FIRST_PRODUCTS_SQL = f"""
+SELECT report_date, currency, provider, rank::INTEGER AS rank, product, today_cost, change_percent,
+       greatest(products - 3, 0)::BIGINT AS remaining
+FROM (SELECT *, row_number() OVER (PARTITION BY currency, provider ORDER BY product) AS rank,
+             count(*) OVER (PARTITION BY currency, provider) AS products
+      FROM ({DAILY_COST_REPORT_SQL}) report WHERE level = 'product') ranked
+WHERE rank <= 3
+"""
+
+
 def first_products(spark: SparkSession, root: str, report_date=None, threshold=0, n: int = 3,
                    as_of=None) -> DataFrame:
     return costs.first_products(daily_cost_report(spark, root, report_date, threshold, None,
                                                   as_of), n)
 
 
+FIRST_ALERTS_SQL = f"""
+SELECT report_date, seq, level, provider, product, change_percent,
+       greatest(alerts - 5, 0)::BIGINT AS remaining
+FROM (SELECT *, count(*) OVER () AS alerts FROM ({COST_ALERTS_SQL}) listed) counted
+WHERE seq <= 5
+"""
+
+
 def first_alerts(spark: SparkSession, root: str, report_date=None, threshold=0, n: int = 5,
                  as_of=None) -> DataFrame:
     return costs.first_alerts(cost_alerts(spark, root, report_date, threshold, None, as_of), n)
@@ -568,6 +608,22 @@ def approx_distinct_resources(spark: SparkSession, root: str, as_of=None) -> Dat
     return monthly.approx_distinct_resources(_monthly(spark, root, as_of))
 
 
+SPLIT_COST_ALLOCATION_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES},
+split AS (
+  SELECT SplitItemID AS split_item_id, page_billing_cycle AS billing_cycle,
+         coalesce(Currency, '') AS currency, coalesce(SplitAccountID, '') AS split_account_id,
+         sum(coalesce(PretaxAmount, 0)::DECIMAL(20,8))::DECIMAL(30,8) AS amount,
+         count(*)::BIGINT AS lines
+  FROM ivalid
+  WHERE reject_reason IS NULL AND coalesce(BillingDate, '') = '' AND SplitItemID <> ''
+  GROUP BY ALL)
+SELECT *, amount::DOUBLE / nullif(sum(amount) OVER (
+         PARTITION BY split_item_id, billing_cycle, currency), 0)::DOUBLE AS share
+FROM split
+"""
+
+
 def split_cost_allocation(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return monthly.split_cost_allocation(_bills(spark, root, as_of).instance())
 
@@ -684,17 +740,68 @@ def table_stats(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return bills_ops.table_stats(_bills(spark, root, as_of).instance(), INSTANCE_TABLES)
 
 
+INTEGRITY_COUNTS_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES}
+SELECT CASE WHEN coalesce(BillingDate, '') = '' THEN 'alicloud_bill_monthly'
+            ELSE 'alicloud_bill_daily' END AS table_name,
+       count(*)::BIGINT AS rows, count(*) FILTER (WHERE InstanceID = '') AS empty_instance,
+       count(*) FILTER (WHERE ProductCode = '') AS empty_product,
+       count(*) FILTER (WHERE PaymentAmount < 0) AS negative_payment
+FROM ivalid WHERE reject_reason IS NULL GROUP BY table_name
+"""
+
+
 def integrity_counts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return bills_ops.integrity_counts(_bills(spark, root, as_of).instance(), INSTANCE_TABLES)
 
 
 # ------------------------------------------------------------------- periods
 
+AUDIT_PERIODS_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES},
+trimmed AS (
+  SELECT regexp_replace(coalesce(BillPeriod, ''), '^{_WS}+|{_WS}+$', '', 'g') AS period,
+         {_strict_day('ExpenseDate')} AS expense FROM dbills),
+parsed AS (
+  SELECT *, {_strict_day('period')} AS day,
+         coalesce({_strict_day('period')}, {_strict_day("(period || '-01')")}) AS start
+  FROM trimmed)
+SELECT CASE WHEN period = '' THEN 'empty' WHEN start IS NULL THEN 'malformed'
+            WHEN start < DATE '2018-01-01' THEN 'before_2018'
+            WHEN start > (SELECT as_of FROM as_of_day) THEN 'future'
+            WHEN day IS NOT NULL THEN 'daily' ELSE 'monthly' END AS verdict,
+       count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE date_trunc('month', expense) <> date_trunc('month', start))::BIGINT
+         AS outside_cycle
+FROM parsed GROUP BY verdict
+"""
+
+
 def audit_periods(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     bills = _bills(spark, root, as_of)
     return periods_ops.audit_periods(bills.detail(), bills.as_of)
 
 
+ASSIGN_PERIODS_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES},
+texts AS (
+  SELECT DISTINCT regexp_replace(text, '^{_WS}+|{_WS}+$', '', 'g') AS value
+  FROM (SELECT unnest([BillPeriod, ExpenseDate, ExpenseBeginTime]) AS text FROM dbills) t),
+parsed AS (
+  SELECT value, coalesce(
+           CASE WHEN regexp_full_match(value, '{_DAY} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                THEN try_strptime(value, '%Y-%m-%d %H:%M:%S')::DATE END,
+           {_strict_day('value')}, {_strict_day("(value || '-01')")}) AS parsed_date
+  FROM texts WHERE value <> ''),
+months AS (SELECT *, date_trunc('month', parsed_date)::DATE AS m FROM parsed)
+SELECT value, parsed_date, strftime(m, '%Y-%m') AS period, m AS period_start,
+       (m + INTERVAL 1 MONTH)::DATE AS period_end,
+       strftime(m - INTERVAL 1 MONTH, '%Y-%m') AS previous_period,
+       strftime(m + INTERVAL 1 MONTH, '%Y-%m') AS next_period, last_day(parsed_date) AS report_date
+FROM months
+"""
+
+
 def assign_periods(spark: SparkSession, root: str, granularity: str = "monthly",
                    as_of=None) -> DataFrame:
     """Period attributes of each distinct date-like text of the published detail bills."""
@@ -717,6 +824,21 @@ def daily_coverage(spark: SparkSession, root: str, cycles=None, as_of=None) -> D
     return periods_ops.daily_coverage(spark, inst.where(F.col("granularity") == "DAILY"), cycle_df)
 
 
+LOOKBACK_COVERAGE_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES},
+months AS (
+  SELECT strftime(date_trunc('month', as_of) - to_months(i::INTEGER), '%Y-%m') AS month
+  FROM as_of_day, range(6) t(i)),
+stored AS (
+  SELECT 'alicloud' AS provider, billing_cycle AS month FROM ibills WHERE billing_date IS NULL
+  UNION ALL SELECT 'volcengine', BillPeriod FROM dbills)
+SELECT p.provider, m.month, count(s.month)::BIGINT AS rows
+FROM months m CROSS JOIN (VALUES ('alicloud'), ('volcengine')) p(provider)
+LEFT JOIN stored s ON s.provider = p.provider AND s.month = m.month
+GROUP BY p.provider, m.month
+"""
+
+
 def lookback_coverage(spark: SparkSession, root: str, window: str = "last_n", n: int = 6,
                       as_of=None) -> DataFrame:
     bills = _bills(spark, root, as_of)
@@ -817,6 +939,24 @@ def _snapshots(landing: Landing) -> DataFrame:
         snapshot_ops.detail_snapshots(landing.detail_pages))
 
 
+# What the source declares for each account's newest snapshot with a first page, against stored rows.
+RECONCILE_COUNTS_SQL = f"""
+WITH declared AS (
+  SELECT *, row_number() OVER (PARTITION BY provider, account_id, granularity, period
+                               ORDER BY snapshot_id DESC) AS r
+  FROM ({SOURCE_COUNTS_SQL}) source WHERE declared_total IS NOT NULL),
+api AS (
+  SELECT provider, granularity, period, sum(declared_total)::BIGINT AS api_count
+  FROM declared WHERE r = 1 GROUP BY provider, granularity, period),
+both_sides AS (
+  SELECT provider, granularity, period, api_count, coalesce(rows, 0)::BIGINT AS db_count
+  FROM api FULL JOIN ({STORED_COUNTS_SQL}) stored USING (provider, granularity, period))
+SELECT *, api_count IS DISTINCT FROM db_count AS need_sync,
+       coalesce(api_count <> db_count AND db_count > 0, false) AS need_cleanup
+FROM both_sides
+"""
+
+
 def reconcile_counts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     bills = _bills(spark, root, as_of)
     return reconcile_ops.reconcile_counts(
@@ -828,17 +968,95 @@ def sync_decisions(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return reconcile_ops.sync_decisions(reconcile_counts(spark, root, as_of))
 
 
+DISTINCT_COUNTS_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES},
+keyed AS (
+  SELECT 'alicloud' AS provider,
+         CASE WHEN coalesce(BillingDate, '') = '' THEN 'MONTHLY' ELSE 'DAILY' END AS granularity,
+         CASE WHEN coalesce(BillingDate, '') = '' THEN page_billing_cycle ELSE BillingDate END AS period,
+         [ProductCode, InstanceID, coalesce(BillAccountID, ''), coalesce(SubscriptionType, ''),
+          coalesce(PaymentAmount, 0)::VARCHAR] AS key
+  FROM ivalid WHERE reject_reason IS NULL
+  UNION ALL
+  SELECT 'volcengine', 'MONTHLY', coalesce(BillPeriod, ''),
+         [{", ".join(f"coalesce({c}, '')" for c in DETAIL_KEY_FIELDS)}] FROM dbills)
+SELECT provider, granularity, period, count(*)::BIGINT AS rows,
+       count(DISTINCT key)::BIGINT AS distinct_rows
+FROM keyed GROUP BY provider, granularity, period
+"""
+
+
 def distinct_counts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     bills = _bills(spark, root, as_of)
     return reconcile_ops.distinct_counts(bills.instance(), bills.detail())
 
 
+PRECHECK_SUMMARY_SQL = f"""
+WITH decided AS (
+  SELECT *, api_count IS NULL OR (api_count > 0 AND api_count <> db_count) AS load
+  FROM ({RECONCILE_COUNTS_SQL}) counts WHERE provider = 'volcengine' AND granularity = 'MONTHLY')
+SELECT 'volcengine' AS provider, 'MONTHLY' AS granularity, count(*)::BIGINT AS periods_checked,
+       coalesce(sum(api_count), 0)::BIGINT AS api_total, coalesce(sum(db_count), 0)::BIGINT AS db_total,
+       count(*) FILTER (WHERE load)::BIGINT AS periods_to_sync,
+       count(*) FILTER (WHERE load AND api_count > 0 AND db_count > 0)::BIGINT AS periods_to_clean,
+       count(*) FILTER (WHERE load) = 0 AS skip
+FROM decided
+"""
+
+
 def precheck_summary(spark: SparkSession, root: str, provider: str = "volcengine",
                      granularity: str = "MONTHLY", periods=None, as_of=None) -> DataFrame:
     return reconcile_ops.precheck_summary(sync_decisions(spark, root, as_of), spark, provider,
                                           granularity, periods)
 
 
+# Lines of every landed snapshot: storage key without the amount, and the amount. Follows `ip` and `dp`.
+_SNAPSHOT_LINES_CTES = f"""
+source AS ({SOURCE_COUNTS_SQL}),
+landed AS (
+  SELECT snapshot_id, l.* FROM (
+    SELECT DISTINCT page_id, pos, coalesce(PaymentAmount, 0)::DECIMAL(20,8) AS amount,
+           [coalesce(BillingDate, ''), coalesce(ProductCode, ''), coalesce(InstanceID, ''),
+            coalesce(BillAccountID, ''), coalesce(SubscriptionType, '')] AS key
+    FROM instance_lines) l JOIN (SELECT DISTINCT page_id, snapshot_id FROM ip) p USING (page_id)
+  UNION ALL
+  SELECT snapshot_id, l.* FROM (
+    SELECT DISTINCT page_id, pos, {_money('PayableAmount')} AS amount,
+           [{", ".join(f"coalesce({c}, '')" for c in DETAIL_KEY_FIELDS if c != "PayableAmount")}] AS key
+    FROM detail_lines) l JOIN (SELECT DISTINCT page_id, snapshot_id FROM dp) p USING (page_id))
+"""
+
+
+DIFF_SNAPSHOTS_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES}, {_SNAPSHOT_LINES_CTES},
+ranked AS (
+  SELECT *, lead(snapshot_id) OVER w AS old_id, row_number() OVER w AS r FROM source WHERE complete
+  WINDOW w AS (PARTITION BY provider, account_id, granularity, period ORDER BY snapshot_id DESC)),
+pairs AS (SELECT * FROM ranked WHERE r = 1 AND old_id IS NOT NULL),
+sides AS (
+  SELECT p.snapshot_id AS new_id, l.key,
+         count(*) FILTER (WHERE l.snapshot_id = p.snapshot_id) AS new_lines,
+         count(*) FILTER (WHERE l.snapshot_id = p.old_id) AS old_lines,
+         coalesce(sum(amount) FILTER (WHERE l.snapshot_id = p.snapshot_id), 0) AS new_sum,
+         coalesce(sum(amount) FILTER (WHERE l.snapshot_id = p.old_id), 0) AS old_sum
+  FROM pairs p JOIN landed l ON l.snapshot_id IN (p.snapshot_id, p.old_id) GROUP BY ALL),
+counted AS (
+  SELECT new_id, count(*) FILTER (WHERE old_lines = 0) AS new_keys,
+         count(*) FILTER (WHERE new_lines = 0) AS removed_keys,
+         count(*) FILTER (WHERE new_lines = old_lines AND new_sum = old_sum) AS unchanged_keys,
+         count(*) FILTER (WHERE new_lines > 0 AND old_lines > 0
+                          AND (new_lines <> old_lines OR new_sum <> old_sum)) AS updated_keys
+  FROM sides GROUP BY new_id)
+SELECT provider, account_id, granularity, period, old_id AS old_snapshot_id,
+       snapshot_id AS new_snapshot_id, coalesce(new_keys, 0) AS new_keys,
+       coalesce(updated_keys, 0) AS updated_keys, coalesce(unchanged_keys, 0) AS unchanged_keys,
+       coalesce(removed_keys, 0) AS removed_keys,
+       (SELECT count(*) FROM ivalid v WHERE v.snapshot_id = p.snapshot_id AND reject_reason IS NOT NULL)
+         AS rejected
+FROM pairs p LEFT JOIN counted ON new_id = snapshot_id
+"""
+
+
 def diff_snapshots(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     bills = _bills(spark, root, as_of)
     L = bills.landing
@@ -846,6 +1064,25 @@ def diff_snapshots(spark: SparkSession, root: str, as_of=None) -> DataFrame:
                                         L.detail_lines, instance_ops.reject_reason(bills.as_of))
 
 
+RESTATEMENT_HISTORY_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES}, {_SNAPSHOT_LINES_CTES},
+totals AS (
+  SELECT snapshot_id, count(*) AS lines, sum(amount) AS amount FROM landed GROUP BY snapshot_id),
+began AS (
+  SELECT snapshot_id, min(landed_at) AS first_landed
+  FROM (SELECT snapshot_id, landed_at FROM ip UNION ALL SELECT snapshot_id, landed_at FROM dp) pages
+  GROUP BY snapshot_id),
+known AS (
+  SELECT s.*, first_landed, coalesce(lines, 0)::BIGINT AS lines,
+         coalesce(amount, 0)::DECIMAL(30,8) AS amount
+  FROM source s JOIN began USING (snapshot_id) LEFT JOIN totals USING (snapshot_id) WHERE complete)
+SELECT provider, account_id, granularity, period, snapshot_id,
+       (row_number() OVER w)::INTEGER AS version, first_landed, lines, amount,
+       (amount - lag(amount) OVER w)::DECIMAL(31,8) AS amount_delta
+FROM known WINDOW w AS (PARTITION BY provider, account_id, granularity, period ORDER BY snapshot_id)
+"""
+
+
 def restatement_history(spark: SparkSession, root: str) -> DataFrame:
     L = Landing(spark, root)
     return reconcile_ops.restatement_history(L.instance_pages, L.instance_lines, L.detail_pages,
@@ -857,11 +1094,54 @@ def token_chain_check(spark: SparkSession, root: str) -> DataFrame:
     return reconcile_ops.token_chain_check(Landing(spark, root).instance_pages)
 
 
+DATA_FRESHNESS_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES},
+landed AS (
+  SELECT snapshot_id, max(landed_at) AS last_landed
+  FROM (SELECT snapshot_id, landed_at FROM ip UNION ALL SELECT snapshot_id, landed_at FROM dp) pages
+  GROUP BY snapshot_id),
+per_period AS (
+  SELECT provider, account_id, granularity, period, bool_or(complete) AS any_complete,
+         arg_max(complete, snapshot_id) AS newest_complete, max(last_landed) AS last_landed
+  FROM ({SOURCE_COUNTS_SQL}) source JOIN landed USING (snapshot_id) GROUP BY ALL),
+summed AS (
+  SELECT provider, account_id, granularity, max(period) FILTER (WHERE any_complete) AS latest_complete,
+         max(last_landed) AS last_landed,
+         count(*) FILTER (WHERE NOT newest_complete)::BIGINT AS incomplete_periods
+  FROM per_period GROUP BY ALL)
+SELECT *, date_diff('day', coalesce({_strict_day('latest_complete')},
+                                    last_day({_strict_day("(latest_complete || '-01')")})),
+                    (SELECT as_of FROM as_of_day))::INTEGER AS lag_days
+FROM summed
+"""
+
+
 def data_freshness(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     bills = _bills(spark, root, as_of)
     return reconcile_ops.data_freshness(_snapshots(bills.landing), bills.as_of)
 
 
+# Without rows_per_second, which tells how fast pages landed.
+LOAD_SUMMARY_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES},
+loaded AS (
+  SELECT snapshot_id, reject_reason IS NULL AS stored FROM ivalid
+  UNION ALL
+  SELECT snapshot_id, true FROM (SELECT DISTINCT page_id, pos FROM detail_lines) l
+  JOIN (SELECT DISTINCT page_id, snapshot_id FROM dp
+        WHERE error_code IS NULL AND snapshot_id IN (SELECT snapshot_id FROM dpub)) p USING (page_id)),
+counted AS (
+  SELECT s.provider, s.snapshot_id, s.period, count(*) FILTER (WHERE stored)::BIGINT AS inserted,
+         count(*) FILTER (WHERE NOT stored)::BIGINT AS failed
+  FROM ({SOURCE_COUNTS_SQL}) s LEFT JOIN loaded USING (snapshot_id)
+  WHERE snapshot_id IN (SELECT snapshot_id FROM ipub UNION ALL SELECT snapshot_id FROM dpub)
+  GROUP BY ALL)
+SELECT *, coalesce(inserted / nullif(inserted + failed, 0), 0.0) AS success_rate,
+       CASE WHEN failed = 0 THEN 'SUCCESS' WHEN inserted > 0 THEN 'PARTIAL' ELSE 'FAILED' END AS status
+FROM counted
+"""
+
+
 def load_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per published snapshot: lines stored and rejected, success rate and status.
 
@@ -891,6 +1171,17 @@ def load_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 # ------------------------------------------------------------------ run logs
 
+RUN_SUMMARY_SQL = """
+WITH runs AS (SELECT DISTINCT * FROM sync_runs)
+SELECT run_type, provider, count(*)::BIGINT AS runs, sum(records_fetched)::BIGINT AS records_fetched,
+       sum(records_processed)::BIGINT AS records_processed, bool_and(success) AS all_succeeded,
+       min(started_at) AS first_start, max(completed_at) AS last_end,
+       date_diff('microsecond', min(started_at), max(completed_at)) // 1000 AS span_ms,
+       coalesce(list(message ORDER BY started_at, run_id) FILTER (WHERE message <> ''), []) AS messages
+FROM runs GROUP BY run_type, provider
+"""
+
+
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return runs_ops.run_summary(Landing(spark, root).sync_runs)
 
