@@ -79,3 +79,28 @@ def test_further_provider_reloads_only_differing_periods(spark):
     got = {r.period: (r.api_count, r.db_count, r.need_sync, r.rows_after) for r in sync_further(store, provider).collect()}
     assert got == {"2024-01": (2, 2, False, 2), "2024-02": (2, 1, True, 2), "2024-03": (9, 0, True, 0)}
     assert {r.item for r in store.read("own_bills").where(F.col("period") == "2024-02").collect()} == {"y", "z"}
+
+
+@pytest.mark.parametrize("job,periods", [
+    (store_jobs.scheduled_sync_instance_bills, ["2024-12", "2024-12-31"]),
+    (store_jobs.scheduled_sync_detail_bills, ["2024-11", "2024-12", "2025-01"]),
+])
+def test_nightly_sync_loads_what_differs_and_then_changes_nothing(spark, odd, job, periods):
+    root = new_run_dir(spark, "nightly")
+    first, second = ({r.period: r for r in job(spark, odd, store_root=root).collect()} for _ in range(2))
+    assert sorted(first) == sorted(second) == periods
+    assert all(r.db_count == 0 and r.need_sync and not r.need_cleanup for r in first.values())
+    assert any(r.db_count for r in second.values())
+    assert all(r.need_sync == (r.api_count != r.db_count) for r in second.values())
+    assert BillStore(spark, root).read("run_log").count() == 2 * len(periods)
+
+
+def test_partition_rows_add_up_to_each_table(spark, odd):
+    root = new_run_dir(spark, "profile")
+    rows = store_jobs.partition_profile(spark, odd, store_root=root).collect()
+    store = BillStore(spark, root)
+    totals = {r.table_name: r for r in rows if r.partition_value is None}
+    assert len(totals) == 3 and sum(r.rows for r in totals.values()) == store.instance().count() + store.read("detail").count()
+    for name, total in totals.items():
+        parts = [r for r in rows if r.table_name == name and r.partition_value is not None]
+        assert (sum(r.rows for r in parts), sum(r.bytes for r in parts)) == (total.rows, total.bytes)
