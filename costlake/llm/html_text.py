@@ -34,7 +34,7 @@ _CHROME_NAMES = re.compile(r"""(?ix)\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a
 
 def blocks(page: str) -> list[tuple[str, str]]:
     """The text blocks of a page in order, each as main text, chrome or loose."""
-    page = _DROPPED.sub(" ", page)
+    page = _DROPPED.sub("", page)
     out: list[tuple[str, str]] = []
     open_: list[tuple[str, str]] = []
     role, text, at = LOOSE, [], 0

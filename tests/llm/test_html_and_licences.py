@@ -20,7 +20,7 @@ def test_shared_runs_match_brute_force():
 
 def test_article_without_its_surroundings(spark):
     # Made-up pages: sloppy markup, references, and an article that two pages share.
-    article = ("<article class=x><header><h1>A &amp; B</h1></header><p>One <b>bo</b>ld\n line<p>5 &lt; 6 &nbsp; 7 < 8<div class='ad box'>Buy</div>"
+    article = ("<article class=x><header><h1>A &amp; B</h1></header><p>One <b>bo</b><!-- no -->l<script>1</script>d\n line<p>5 &lt; 6 &nbsp; 7 < 8<div class='ad box'>Buy</div>"
                "<ul><li>x<li>y</ul><section id=comments><p>First!</section><form>Mail<input></form></article>")
     page = f"<!DOCTYPE html><title>T</title><script>var t='<p>no</p>'</script><nav><a>Home</a></nav><!-- <p>no -->{article}<footer>&copy; me</footer>"
     rows = [(1, "http://a.b/1", page), (2, "http://a.b/2", page), (3, None, None), (4, "x", ""), (5, "http://a.b/3", page[:page.index("<ul>")] + "<p")]
