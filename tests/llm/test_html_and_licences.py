@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from costlake.llm.html_text import blocks, extract_text, shared_tokens
-from costlake.llm.licence_scan import scan_licences
+from costlake.llm.licence_scan import licence_texts, scan_licences
 
 
 def test_shared_runs_match_brute_force():
@@ -53,3 +53,24 @@ def test_licences_come_from_notices_and_directories(spark):
     assert got == {(1, "MIT", "a/LICENSE"), (2, "GPL-3.0", "a/b/COPYING.txt"), (3, "GPL-3.0", "a/b/COPYING.txt"), (4, "MIT", "a/LICENSE"),
                    (5, None, None), (6, "MIT", "a/b/d/own"), (7, "GPL-3.0", None), (8, None, None), (9, None, None)}
     assert scan_licences(df).count() == len(rows) and scan_licences(df.limit(0)).collect() == []
+
+
+def test_licences_come_from_full_texts_headers_and_tags(spark):
+    full = {name: texts[0] for name, texts in licence_texts().items()}
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY"""
+    marked = "# Copyright (C) 2020 Some One\n" + "\n".join(f"# {line}" for line in gpl.split("\n"))
+    # The holders are made up for the test.
+    mit = full["MIT"].replace("MIT License\n", "Copyright (c) 2020 Some One and a long list of others\n")
+    files = {f"{name}/LICENSE": (text, name) for name, text in full.items()} | {
+        "MIT/deep/x.py": ("print(1)", "MIT"), "Apache-2.0/y.py": (None, "Apache-2.0"), "h/mit.c": (f"/*\n{mit}*/\nint x;\n" + "int y = f(x);\n" * 99, "MIT"),
+        "h/a.py": (f"{marked}\nimport os\n" + "x = call(y)\n" * 99, "GPL-3.0"), "h/b.c": (f"/* {gpl} */\nint main() {{}}", "GPL-3.0"),
+        "h/c.c": ("// SPDX-License-Identifier: MIT\nint x;", "MIT"), "h/d.c": ("/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0"),
+        "h/e": (full["GPL-3.0"][:300], "GPL-3.0"), "h/f": ("The licence of this program is none of the user's business, or so it says.\n" * 9, None)}
+    df = spark.createDataFrame([(i, path, text) for i, (path, (text, _)) in enumerate(files.items())], "doc_id long, path string, text string")
+    assert {r.path: r.licence for r in scan_licences(df).collect()} == {path: name for path, (_, name) in files.items()}
