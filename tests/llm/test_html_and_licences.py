@@ -36,6 +36,16 @@ def test_loose_blocks_stay_if_unique_on_their_host(spark):
     assert all(r.text.startswith("Story number") and "\n" not in r.text for r in got) and len(got) == 4
 
 
+def test_host_size_does_not_change_texts(spark):
+    # Made-up pages: pairs share a notice, which mostly falls into different groups of a large host.
+    notice = lambda n: f"<div>{' '.join(f'notice{n}x{k}' for k in range(8))}</div>"
+    rows = [(i, f"http://h/{i}", f"{notice(i // 2)}<div>{' '.join(f'story{i}x{k}' for k in range(9))}</div>") for i in range(60)]
+    rows += [(60, "http://h/60", f"<article>A</article>{notice(99)}"), (61, "http://h/61", f"{notice(99)}<div>B</div>"), (62, "http://h/62", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    small, large = ({r.page_id: r.text for r in extract_text(pages, group_chars=size).collect()} for size in (10 ** 6, 500))
+    assert small == large and len(large) == 63 and not any("notice" in text for text in large.values())
+
+
 def test_all_pages_give_their_article(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
     joined = extract_text(pages, group_chars=50_000).join(pages.select("page_id", "html"), "page_id").collect()
