@@ -22,7 +22,7 @@ from costlake.llm.word_hashes import ASCII_PUNCTUATION, hash_words, split_words
 from costlake.session import new_run_dir
 
 _SEGMENT_BYTES = 16_000_000
-_POSTINGS = "segment long, word long, places array<int>, ids array<long>, n long"
+_POSTINGS = "segment long, word long, places array<int>, ids array<long>, keys array<long>, n long"
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, slop: int = 0, id_column: str = "doc_id",
@@ -42,9 +42,14 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, slop: int
     Items are a query set that tasks hold in memory; above block_chars characters they are searched
     in several blocks, each with its own index.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.monotonically_increasing_id().alias("key"))
     items = items.select(F.col(item_column).cast("long").alias("item"), F.col(text_column).alias("text")).where("text IS NOT NULL")
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
+    if blocks > 1:
+        # Each index reads the documents anew, maybe in other parts and another order; stored keys stay the same.
+        path = new_run_dir(docs.sparkSession, "keyed-documents")
+        docs.write.parquet(path)
+        docs = docs.sparkSession.read.schema("id long, text string, key long").parquet(path)
     rows, found = None, None
     for block in range(blocks):
         queries = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
@@ -55,17 +60,16 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, slop: int
         matches = _search(index, windows, slop)
         found = matches if found is None else found.unionByName(matches)
         if rows is None:
-            rows = index.where("word IS NULL").select("segment", F.posexplode(F.arrays_zip("ids", "places")))
-            rows = rows.select("segment", F.col("pos").alias("row"), F.col("col.ids").alias(id_column), F.col("col.places").cast("long").alias("n_words"))
-    # Segments are numbered alike in every block, as each index cuts the same input in the same way.
+            rows = index.where("word IS NULL").select(F.explode(F.arrays_zip("keys", "ids", "places")).alias("of"))
+            rows = rows.select(F.col("of.keys").alias("key"), F.col("of.ids").alias(id_column), F.col("of.places").cast("long").alias("n_words"))
     spans = F.array_sort(F.collect_list(F.struct("start", "end")))
     covered = F.aggregate("spans", F.struct(F.lit(0).alias("until"), F.lit(0).cast("long").alias("n")), lambda a, s: F.struct(
         F.greatest(a.until, s.end).alias("until"), (a.n + F.greatest(F.lit(0), s.end - F.greatest(s.start, a.until))).alias("n")), lambda a: a.n)
-    found = found.groupBy("segment", "row").agg(
+    found = found.groupBy("key").agg(
         spans.alias("spans"), F.array_sort(F.collect_set("item")).alias("items"),
         F.array_sort(F.collect_list(F.struct("item", "start", "end", "exact"))).alias("passages"))
     none = lambda name: F.coalesce(F.col(name), F.array()).alias(name)
-    return (rows.join(found.withColumn("n_hit", covered), ["segment", "row"], "left")
+    return (rows.join(found.withColumn("n_hit", covered), "key", "left")
             .select(id_column, "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), none("items"), none("passages")))
 
 
@@ -131,20 +135,21 @@ def _segment(table: pa.Table, segment: int, vocabulary: np.ndarray, gap: int) ->
     ends = np.append(begins, len(places)).astype(np.int32)
     n = len(begins)
     offsets = np.append(ends, len(places) + len(table)).astype(np.int32)
-    ids = table["id"].combine_chunks()
-    ids = ids if isinstance(ids, pa.Array) else pa.concat_arrays(ids.chunks)
+    of_documents = pa.array(np.append(np.zeros(n + 1), len(table)).astype(np.int32))
+    ids, keys = (pa.ListArray.from_arrays(of_documents, pa.concat_arrays(table[name].chunks)) for name in ("id", "key"))
     return pa.RecordBatch.from_arrays([
         pa.array(np.full(n + 1, segment)),
         pa.concat_arrays([pa.array(vocabulary[number[begins]].view(np.int64)), pa.array([None], pa.int64())]),
         pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([places, words.counts()]).astype(np.int32))),
-        pa.ListArray.from_arrays(pa.array(np.append(np.zeros(n + 1), len(table)).astype(np.int32)), ids),
+        ids,
+        keys,
         pa.array(np.diff(offsets).astype(np.int64)),
-    ], ["segment", "word", "places", "ids", "n"])
+    ], ["segment", "word", "places", "ids", "keys", "n"])
 
 
 def _search(index: DataFrame, windows: _Windows, slop: int) -> DataFrame:
-    """Passages of each segment as (segment, row, item, start, end, exact), row being the document's place in it."""
-    schema = "segment long, row int, item long, start int, end int, exact boolean"
+    """Passages of each segment as (key, item, start, end, exact), with the key of the document."""
+    schema = "key long, item long, start int, end int, exact boolean"
     gap = windows.words.shape[1] + 2 * slop
 
     def search(table: pa.Table) -> pa.Table:
@@ -175,14 +180,15 @@ def _search(index: DataFrame, windows: _Windows, slop: int) -> DataFrame:
             if len(starts):
                 found.append((np.full(len(starts), w), starts, exact))
         if not found:
-            return pa.table({c: pa.array([], t) for c, t in zip(("segment", "row", "item", "start", "end", "exact"),
-                             (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()))})
+            return pa.table({c: pa.array([], t) for c, t in zip(("key", "item", "start", "end", "exact"),
+                             (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()))})
         which, starts, exact = (np.concatenate(x) for x in zip(*found))
         ends = starts + windows.size[which]
         row = np.searchsorted(begins, starts + windows.offsets[which, 0], "right") - 1
         starts, ends = np.maximum(starts - begins[row], 0), np.minimum(ends - begins[row], counts[row])
         items, item = np.unique(np.array([-1 if i is None else i for i in windows.item])[which], return_inverse=True)
-        return _joined(table["segment"][0].as_py(), row, items, item, starts, ends, exact)
+        keys = table["keys"][documents].values.to_numpy()
+        return _joined(keys, row, items, item, starts, ends, exact)
 
     return index.groupBy("segment").applyInArrow(search, schema)
 
@@ -194,7 +200,7 @@ def _distance(places: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.minimum(right, np.abs(places[np.maximum(after - 1, 0)] - wanted))
 
 
-def _joined(segment: int, row, items, item, starts, ends, exact) -> pa.Table:
+def _joined(keys: np.ndarray, row, items, item, starts, ends, exact) -> pa.Table:
     """Matches of one document, item and kind that touch become one passage."""
     order = np.lexsort((starts, exact, item, row))
     row, item, starts, ends, exact = (x[order] for x in (row, item, starts, ends, exact))
@@ -203,7 +209,7 @@ def _joined(segment: int, row, items, item, starts, ends, exact) -> pa.Table:
     first = np.flatnonzero(fresh)
     last = np.append(first[1:], len(row)) - 1
     numbers = items[item[first]]
-    return pa.table({"segment": pa.array(np.full(len(first), segment)), "row": pa.array(row[first].astype(np.int32)),
+    return pa.table({"key": pa.array(keys[row[first]]),
                      "item": pa.array(numbers, pa.int64(), mask=numbers == -1), "start": pa.array(starts[first].astype(np.int32)),
                      "end": pa.array(ends[last].astype(np.int32)), "exact": pa.array(exact[first])})
 

@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from costlake.llm.phrase_index import find_passages
@@ -39,6 +41,18 @@ def test_matches_brute_force(spark, block_chars):
     assert sorted((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in got.collect()) == expected
 
 
+def test_blocks_name_the_same_documents_in_any_row_order(spark):
+    def shuffled(batches):
+        for batch in batches:
+            yield batch.take(pa.array(np.random.default_rng().permutation(len(batch))))
+
+    # Every read gives the rows in another order; each document holds one item, and each item is in one document.
+    texts = [(i, f"w{i} x{i} y{i}") for i in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(2).mapInArrow(shuffled, "doc_id long, text string")
+    got = find_passages(docs, spark.createDataFrame(texts, "item_id long, text string"), window=3, block_chars=150).collect()
+    assert sorted((r.doc_id, r["items"]) for r in got) == [(i, [i]) for i, _ in texts]
+
+
 def test_proximity_matches_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "zero one two x three four five"), (2, "one two three four"), (3, "four three two one")],
                                  "doc_id long, text string")
