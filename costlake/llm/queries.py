@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlake.llm import html_text, language_id, ngram_join, phrase_index, piece_codec, quality_neighbours, quality_rules, substring_dedup, token_counts
+from costlake.llm import byte_bpe, html_text, language_id, ngram_join, phrase_index, piece_codec, quality_neighbours, quality_rules, substring_dedup, token_counts
 
 _SPACES = " \t\n\x0b\f\r"
 
@@ -53,6 +53,21 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                        _sha256(F.col("back")).alias("decoded_sha256"))
 
 
+def byte_vocabulary() -> str:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def word_table_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's byte-level BPE ids, and a digest of the text that they decode to."""
+    docs = _table(spark, folder, "documents")
+    table = byte_bpe.learn_words(docs.select("text"), byte_vocabulary())
+    ids = docs.select("doc_id", byte_bpe.encode_text(F.col("text"), table).alias("ids"))
+    back = ids.withColumn("back", byte_bpe.decode_ids(F.col("ids"), table))
+    return back.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _sha256(F.array_join("ids", ",")).alias("ids_sha256"),
+                       _sha256(F.col("back")).alias("decoded_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of each document's text, whether it fails the base limits, and whether all rules keep it."""
     docs, rules = _table(spark, folder, "documents"), quality_rules.STYLE_RULES

@@ -51,6 +51,18 @@ def text_buffer(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndar
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def parts(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Ranges of rows that hold about `most` in all; a larger row stands alone."""
+    group = np.cumsum(sizes) // most
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
+    return [(a, b) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
+
+
+def text_slices(column: pa.Array, most: int) -> list[pa.Array]:
+    """A text column in slices of about `most` bytes; a longer text stands alone."""
+    return [column[a:b] for a, b in parts(np.diff(text_buffer(column)[1]), most)]
+
+
 def split_words(column: pa.ChunkedArray | pa.Array, separators: bytes = SPACE_SEPARATORS, lower: bool = False) -> Words:
     """Splits texts at runs of separator bytes; lower turns A-Z into a-z and leaves all else."""
     data, text_offsets = text_buffer(column)
