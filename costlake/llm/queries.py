@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlake.llm import byte_bpe, html_text, language_id, ngram_join, phrase_index, piece_codec, quality_neighbours, quality_rules, substring_dedup, token_counts
+from costlake.llm import byte_bpe, html_text, language_id, ngram_join, periodic_runs, phrase_index, piece_codec, quality_neighbours, quality_rules, substring_dedup, token_counts
 
 _SPACES = " \t\n\x0b\f\r"
 
@@ -68,6 +68,17 @@ def word_table_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                        _sha256(F.col("back")).alias("decoded_sha256"))
 
 
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """How often each document goes round in circles: its longest periodic run, and digests of all runs and of the words kept."""
+    found = docs.select("doc_id", periodic_runs.collapse_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, -r.start, -r.period)))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    run = found.withColumn("run", longest)
+    return run.select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("run.col2")).alias("start"), F.col("run.length"),
+                      (-F.col("run.col3")).alias("period"), F.expr("1000 * run.length div -run.col3").alias("exponent_milli"),
+                      _sha256(F.array_join(lines, "")).alias("runs_sha256"), _sha256(F.col("text")).alias("collapsed_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of each document's text, whether it fails the base limits, and whether all rules keep it."""
     docs, rules = _table(spark, folder, "documents"), quality_rules.STYLE_RULES
