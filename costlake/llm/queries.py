@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlake.llm import byte_bpe, html_text, language_id, ngram_join, periodic_runs, phrase_index, piece_codec, quality_neighbours, quality_rules, substring_dedup, token_counts
+from costlake.llm import byte_bpe, collocations, html_text, language_id, ngram_join, periodic_runs, phrase_index, piece_codec, quality_neighbours, quality_rules, substring_dedup, token_counts
 
 _SPACES = " \t\n\x0b\f\r"
 
@@ -68,6 +68,11 @@ def word_table_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                        _sha256(F.col("back")).alias("decoded_sha256"))
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two to four words in each language whose words belong together most."""
+    return collocations.mine_collocations(_table(spark, folder, "documents"), longest=4, least=30, top=2000, covered_percent=80)
+
+
 def periodic_passages(docs: DataFrame) -> DataFrame:
     """How often each document goes round in circles: its longest periodic run, and digests of all runs and of the words kept."""
     found = docs.select("doc_id", periodic_runs.collapse_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
