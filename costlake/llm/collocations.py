@@ -23,9 +23,9 @@ from costlake.session import new_run_dir
 #: Bytes that end a piece of text: no phrase goes across them. Words are separated by these, spaces and tabs.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 #: Frequent phrases are remembered in so many bits. More phrases blur the filter, which costs time but loses none.
-FILTER_BITS = 1 << 27
-_SLICE_BYTES = 12_000_000
-_ROWS = 300_000
+FILTER_BITS = 1 << 26
+_SLICE_BYTES = 3_000_000
+_ROWS = 100_000
 _PARTS = 64
 
 
