@@ -287,13 +287,17 @@ def _link(table: pa.Table, percent: int) -> pa.Table:
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 75, n: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The document with the smallest id of each group of near copies, with all its columns.
+    """One document of each group of near copies, the one with the smallest id, with all its columns.
 
-    Of rows that share an id one stays. Documents without words have no near copies and stay, and
-    so do rows with a null id.
+    Rows are told apart by their texts: different texts with one id stay, and of rows equal in both one does.
+    Ids may be of any type that has an order. A row with a null id only stays for a group without ids.
+    Documents without words have no near copies and all stay.
     """
-    groups = group_near_copies(docs, percent, n, id_column, text_column)
-    first = groups.where(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
-    rank = F.row_number().over(Window.partitionBy(id_column).orderBy(text_column))
-    kept = docs.select(F.struct("*").alias("document"), F.col(id_column), F.col(text_column)).join(first, id_column, "left_semi")
-    return kept.select("document", rank.alias("rank")).where("rank = 1").select("document.*").unionByName(docs.where(F.col(id_column).isNull()))
+    words = F.coalesce(F.col(text_column).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    place = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("key"))
+    placed = docs.where(words).select(F.struct("*").alias("document"), place.alias("place"), F.col(text_column).alias("text"))
+    texts = placed.select("place.key", "text")
+    groups = group_near_copies(texts, percent, n, "key", "text").select("key", "component_id").distinct()
+    first = placed.select("place", "place.key").join(groups, "key").groupBy("component_id").agg(F.min("place").alias("place")).select("place")
+    kept = placed.select("document", "place").join(first, "place", "left_semi").dropDuplicates(["place"])
+    return kept.select("document.*").unionByName(docs.where(~words))

@@ -22,7 +22,7 @@ from costlake.llm.word_hashes import ASCII_PUNCTUATION, hash_words, split_words
 from costlake.session import new_run_dir
 
 _SEGMENT_BYTES = 16_000_000
-_POSTINGS = "segment long, word long, places array<int>, ids array<long>, keys array<long>, n long"
+_POSTINGS = "segment long, word long, places array<int>, ids array<{id}>, keys array<long>, n long"
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, slop: int = 0, id_column: str = "doc_id",
@@ -36,20 +36,20 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, slop: int
     that many places from where the phrase has it; such proximity matches are not exact.
 
     Null and empty texts have no words and match nothing; neither do such items. Repeated rows of
-    documents each get a row. Items with a null id hit words but aren't listed. With no items, all
-    documents are returned without a hit.
+    documents each get a row. Ids may be of any type. Items with a null id hit words but aren't listed.
+    With no items, all documents are returned without a hit.
 
     Items are a query set that tasks hold in memory; above block_chars characters they are searched
     in several blocks, each with its own index.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.monotonically_increasing_id().alias("key"))
-    items = items.select(F.col(item_column).cast("long").alias("item"), F.col(text_column).alias("text")).where("text IS NOT NULL")
+    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.monotonically_increasing_id().alias("key"))
+    items = items.select(F.col(item_column).alias("item"), F.col(text_column).alias("text")).where("text IS NOT NULL")
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
     if blocks > 1:
         # Each index reads the documents anew, maybe in other parts and another order; stored keys stay the same.
         path = new_run_dir(docs.sparkSession, "keyed-documents")
         docs.write.parquet(path)
-        docs = docs.sparkSession.read.schema("id long, text string, key long").parquet(path)
+        docs = docs.sparkSession.read.schema(docs.schema).parquet(path)
     rows, found = None, None
     for block in range(blocks):
         queries = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
@@ -57,7 +57,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, slop: int
         index = _index(docs, windows.vocabulary, window + 2 * slop)
         counts = dict(index.where("word IS NOT NULL").groupBy("word").agg(F.sum("n")).collect())
         windows.sort(counts)
-        matches = _search(index, windows, slop)
+        matches = _search(index, windows, slop, items.schema["item"].dataType.simpleString())
         found = matches if found is None else found.unionByName(matches)
         if rows is None:
             rows = index.where("word IS NULL").select(F.explode(F.arrays_zip("keys", "ids", "places")).alias("of"))
@@ -79,8 +79,10 @@ class _Windows:
     def __init__(self, items: pa.Table, window: int):
         words = split_words(items["text"], ASCII_PUNCTUATION, lower=True)
         self.vocabulary, number = np.unique(hash_words(words), return_inverse=True)
-        self.item, rows = [], []
-        for item, a, b in zip(items["item"].to_pylist(), words.offsets[:-1], words.offsets[1:]):
+        numbers = items["item"].combine_chunks().dictionary_encode(null_encoding="encode")
+        numbers = pa.concat_arrays(numbers.chunks) if isinstance(numbers, pa.ChunkedArray) else numbers
+        self.ids, self.item, rows = numbers.dictionary, [], []
+        for item, a, b in zip(numbers.indices.to_pylist(), words.offsets[:-1], words.offsets[1:]):
             own = [number[i : min(i + window, b)] for i in range(a, max(b - window, a) + 1)] if b > a else []
             rows += own
             self.item += [item] * len(own)
@@ -116,9 +118,9 @@ def _index(docs: DataFrame, vocabulary: np.ndarray, gap: int) -> DataFrame:
         if held:
             yield _segment(pa.Table.from_batches(held), segment, vocabulary, gap)
 
-    path = new_run_dir(docs.sparkSession, "postings")
-    docs.mapInArrow(postings, _POSTINGS).write.parquet(path)
-    return docs.sparkSession.read.schema(_POSTINGS).parquet(path)
+    path, schema = new_run_dir(docs.sparkSession, "postings"), _POSTINGS.format(id=docs.schema["id"].dataType.simpleString())
+    docs.mapInArrow(postings, schema).write.parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path)
 
 
 def _segment(table: pa.Table, segment: int, vocabulary: np.ndarray, gap: int) -> pa.RecordBatch:
@@ -147,9 +149,9 @@ def _segment(table: pa.Table, segment: int, vocabulary: np.ndarray, gap: int) ->
     ], ["segment", "word", "places", "ids", "keys", "n"])
 
 
-def _search(index: DataFrame, windows: _Windows, slop: int) -> DataFrame:
+def _search(index: DataFrame, windows: _Windows, slop: int, item_type: str) -> DataFrame:
     """Passages of each segment as (key, item, start, end, exact), with the key of the document."""
-    schema = "key long, item long, start int, end int, exact boolean"
+    schema = f"key long, item {item_type}, start int, end int, exact boolean"
     gap = windows.words.shape[1] + 2 * slop
 
     def search(table: pa.Table) -> pa.Table:
@@ -181,14 +183,13 @@ def _search(index: DataFrame, windows: _Windows, slop: int) -> DataFrame:
                 found.append((np.full(len(starts), w), starts, exact))
         if not found:
             return pa.table({c: pa.array([], t) for c, t in zip(("key", "item", "start", "end", "exact"),
-                             (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()))})
+                             (pa.int64(), windows.ids.type, pa.int32(), pa.int32(), pa.bool_()))})
         which, starts, exact = (np.concatenate(x) for x in zip(*found))
         ends = starts + windows.size[which]
         row = np.searchsorted(begins, starts + windows.offsets[which, 0], "right") - 1
         starts, ends = np.maximum(starts - begins[row], 0), np.minimum(ends - begins[row], counts[row])
-        items, item = np.unique(np.array([-1 if i is None else i for i in windows.item])[which], return_inverse=True)
         keys = table["keys"][documents].values.to_numpy()
-        return _joined(keys, row, items, item, starts, ends, exact)
+        return _joined(keys, row, windows.ids, np.array(windows.item)[which], starts, ends, exact)
 
     return index.groupBy("segment").applyInArrow(search, schema)
 
@@ -200,7 +201,7 @@ def _distance(places: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.minimum(right, np.abs(places[np.maximum(after - 1, 0)] - wanted))
 
 
-def _joined(keys: np.ndarray, row, items, item, starts, ends, exact) -> pa.Table:
+def _joined(keys: np.ndarray, row, items: pa.Array, item, starts, ends, exact) -> pa.Table:
     """Matches of one document, item and kind that touch become one passage."""
     order = np.lexsort((starts, exact, item, row))
     row, item, starts, ends, exact = (x[order] for x in (row, item, starts, ends, exact))
@@ -208,9 +209,8 @@ def _joined(keys: np.ndarray, row, items, item, starts, ends, exact) -> pa.Table
     fresh[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (exact[1:] != exact[:-1]) | (starts[1:] > ends[:-1])
     first = np.flatnonzero(fresh)
     last = np.append(first[1:], len(row)) - 1
-    numbers = items[item[first]]
     return pa.table({"key": pa.array(keys[row[first]]),
-                     "item": pa.array(numbers, pa.int64(), mask=numbers == -1), "start": pa.array(starts[first].astype(np.int32)),
+                     "item": items.take(pa.array(item[first])), "start": pa.array(starts[first].astype(np.int32)),
                      "end": pa.array(ends[last].astype(np.int32)), "exact": pa.array(exact[first])})
 
 
@@ -219,7 +219,13 @@ def contaminated() -> Column:
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 13, id_column: str = "doc_id") -> DataFrame:
-    """The documents that aren't contaminated by the items, with all their columns; rows with a null id stay."""
-    found = find_passages(docs, items, window, id_column=id_column).where(contaminated())
-    return docs.join(found.select(id_column).distinct(), id_column, "left_anti").select(docs.columns)
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 13, text_column: str = "text") -> DataFrame:
+    """The rows whose text isn't contaminated by the items, with all their columns.
+
+    Each row is judged by its own text alone. So rows that share an id, or have none, stay or go by
+    themselves, and repeated rows stay or go together. Null and empty texts stay.
+    """
+    key = F.xxhash64(F.col(text_column))
+    texts = docs.select(key.alias("text_key"), F.col(text_column).alias("text"))
+    found = find_passages(texts, items, window, id_column="text_key").where(contaminated()).select("text_key").distinct()
+    return docs.join(found, key == found["text_key"], "left_anti")

@@ -73,7 +73,7 @@ def cut_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id", te
     A null text has no words and stays null. A text shorter than the window loses nothing. Rows
     that share an id count as one document, in the order of their texts, so of repeated rows one
     keeps its text. Rows with a null id are returned unchanged and don't count as earlier text.
-    An empty table gives an empty result.
+    An empty table gives an empty result. Ids are whole numbers, since their order decides what is earlier.
 
     Texts meet in buckets of about bucket_chars characters, chosen by a hash of the id. Between
     buckets only hashes travel, each at most once from a bucket, so a passage that every document

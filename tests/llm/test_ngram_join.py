@@ -5,7 +5,7 @@ import pytest
 
 from costlake.llm import ngram_join
 from costlake.llm.components import connected_components
-from costlake.llm.ngram_join import group_near_copies
+from costlake.llm.ngram_join import group_near_copies, keep_one_of_each
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -60,3 +60,13 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (300, 299)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert got == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 160), 100), 299: 299, 300: 299}
+
+
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    prose = lambda start: " ".join(f"w{i}" for i in range(start, start + 40))
+    rows = [("b", prose(0)), ("a", prose(0) + " end"), ("a", prose(100)), (None, prose(200)), (None, prose(200) + " end"), ("c", prose(200) + " more"),
+            (None, prose(300)), ("d", None), ("d", None), ("e", " \n"), ("f", prose(400)), ("f", prose(400))]
+    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id string, text string, key int")
+    kept = sorted(r.key for r in keep_one_of_each(docs).collect())
+    assert kept[:-1] == [1, 2, 5, 6, 7, 8, 9] and kept[-1] in (10, 11)
+    assert keep_one_of_each(docs.limit(0)).count() == 0

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from costlake.llm.phrase_index import find_passages
+from costlake.llm.phrase_index import drop_contaminated, find_passages
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -61,3 +61,20 @@ def test_proximity_matches_and_empty_tables(spark):
     assert [p.exact for p in near[1]] == [False] and [tuple(p) for p in near[2]] == [(9, 0, 4, True)] and near[3] == []
     assert [r.n_hit for r in find_passages(docs, items.limit(0)).collect()] == [0, 0, 0]
     assert find_passages(docs.limit(0), items).collect() == []
+
+
+def test_rows_are_dropped_by_their_own_text(spark):
+    item, clean = "one two three four five", "other words about nothing at all"
+    rows = [(1, clean), (1, item), (None, item), (None, clean), (2, None), (3, ""), (4, item), (4, item), (5, clean), (5, clean)]
+    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, text_key int")
+    items = spark.createDataFrame([(9, item)], "item_id long, text string")
+    assert sorted(r.text_key for r in drop_contaminated(docs, items, window=4).collect()) == [0, 3, 4, 5, 8, 9]
+    assert drop_contaminated(docs, items.limit(0)).count() == len(rows)
+    assert drop_contaminated(docs.limit(0), items).count() == 0
+
+
+def test_ids_keep_their_own_type(spark):
+    docs = spark.createDataFrame([("a-1", "x one two three"), ("b-2", "none"), (None, "one two three")], "doc_id string, text string")
+    items = spark.createDataFrame([("i-9", "one two three"), (None, "none")], "item_id string, text string")
+    got = {r.doc_id: (r.n_hit, r["items"]) for r in find_passages(docs, items).collect()}
+    assert got == {"a-1": (3, ["i-9"]), "b-2": (1, []), None: (3, ["i-9"])}
