@@ -12,7 +12,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.functions.dates import day_text, strict_day, to_date
@@ -116,16 +116,26 @@ def update_where(store: BillStore, updates: dict, conditions: dict) -> DataFrame
     return store.instance()
 
 
-def compact_table(store: BillStore, name: str = "detail", dedup: bool = False) -> DataFrame:
-    """Rewrite every partition as one file sorted by the storage key, then refresh statistics.
+def compact_table(store: BillStore, name: str = "detail", dedup: bool = False, file_bytes: int = 256 << 20) -> DataFrame:
+    """Rewrite a table into few files sorted by the storage key, then refresh its statistics.
 
-    With dedup only the row of each storage key that arrived last is kept.
+    A partition of up to file_bytes becomes one file. Larger ones are cut by key ranges into files of about
+    that size, so no task writes more. With dedup only the row of each storage key that arrived last is kept.
     """
-    key = list(TABLES[name].key)
-    rows = store.read(name, origin=True)
-    if dedup:
-        rows = dedup_latest(rows, key, [ARRIVAL])
-    store.replace_partitions(name, rows, sort_by=key)
+    part, key = TABLES[name].partition, list(TABLES[name].key)
+    sizes = {value: size for value, (_, size) in store.partition_files(name).items()}
+    small = [value for value, size in sizes.items() if size <= file_bytes]
+    for values in (small, [value for value in sizes if value not in small]):
+        if not values:
+            continue
+        listed = F.col(part).isin([v for v in values if v is not None]) | (F.col(part).isNull() if None in values else F.lit(False))
+        rows = store.spark.table(store.table_name(name)).where(F.coalesce(listed, F.lit(False)))
+        if dedup:
+            # The storage key holds the partition column, so each partition can be done by itself.
+            rows = dedup_latest(rows, key, [ARRIVAL])
+        files = -(-sum(sizes[v] for v in values) // file_bytes)
+        rows = rows.repartition(files, part) if values is small else rows.repartitionByRange(files, part, *key)
+        store.overwrite(name, rows.sortWithinPartitions(part, *key))
     store.analyze(name)
     return store.read(name)
 
@@ -319,32 +329,70 @@ class QualityRule:
     severity: str = "error"
 
 
-def quality_rules(store: BillStore, rules: list[QualityRule]) -> DataFrame:
+@dataclass(frozen=True)
+class RowRule:
+    """A data-quality rule on single rows: how many rows of a table a SQL predicate should be true for.
+
+    All such rules on one table are checked in one pass over it.
+    """
+
+    name: str
+    description: str
+    table: str
+    predicate: str
+    expected: int = 0
+    severity: str = "error"
+
+
+#: Names under which rules see the stored tables.
+RULE_VIEWS = {"instance_monthly": "instance_monthly", "instance_daily": "instance_daily", "detail_bills": "detail"}
+
+
+def count_matches(df: DataFrame, predicates: list[str]) -> list[int | None]:
+    """Rows that each predicate is true for, from one aggregate; None for a predicate that can't run.
+
+    If the aggregate fails, its halves are tried separately, so one bad predicate among n costs about
+    2 log n more passes and doesn't touch the others.
+    """
+    if not predicates:
+        return []
+    try:
+        row = df.agg(*[F.count_if(F.expr(p)).alias(f"rule_{i}") for i, p in enumerate(predicates)]).first()
+        return list(row)
+    except Exception:
+        if len(predicates) == 1:
+            return [None]
+        half = len(predicates) // 2
+        return count_matches(df, predicates[:half]) + count_matches(df, predicates[half:])
+
+
+def _run_query(spark: SparkSession, query: str) -> tuple[bool, int | None]:
+    """Whether a query could run, and the number it gave."""
+    try:
+        row = spark.sql(query).first()
+        return True, None if row is None or row[0] is None else int(row[0])
+    except Exception:
+        return False, None
+
+
+def quality_rules(store: BillStore, rules: list[QualityRule | RowRule]) -> DataFrame:
     """Run each rule over the stored tables and give per-rule and overall verdicts.
 
-    The stored tables are visible to rule queries as instance_monthly,
-    instance_daily and detail_bills. A mismatch fails a rule only at severity
-    'error'; a rule whose query cannot run fails.
+    The stored tables are visible to rules as instance_monthly, instance_daily and detail_bills. A
+    mismatch fails a rule only at severity 'error'; a rule that cannot run fails.
     """
     spark = store.spark
-    views = {"instance_monthly": "instance_monthly", "instance_daily": "instance_daily",
-             "detail_bills": "detail"}
-    for view, table in views.items():
+    for view, table in RULE_VIEWS.items():
         store.read(table).createOrReplaceTempView(view)
+    actual = {i: _run_query(spark, rule.query) for i, rule in enumerate(rules) if isinstance(rule, QualityRule)}
+    for view, table in RULE_VIEWS.items():
+        own = [i for i, rule in enumerate(rules) if isinstance(rule, RowRule) and rule.table == view]
+        counts = count_matches(store.read(table), [rules[i].predicate for i in own])
+        actual |= {i: (n is not None, n) for i, n in zip(own, counts)}
     results = []
-    for rule in rules:
-        try:
-            row = spark.sql(rule.query).first()
-            actual = None if row is None or row[0] is None else int(row[0])
-            ran = True
-        except Exception:
-            actual, ran = None, False
-        mismatch = actual is None or actual != rule.expected
-        passed = ran and not (mismatch and rule.severity == "error")
-        results.append((rule.name, rule.severity, int(rule.expected), actual, bool(mismatch),
-                        bool(passed)))
-    schema = ("name string, severity string, expected bigint, actual bigint, mismatch boolean, "
-              "passed boolean")
-    df = spark.createDataFrame(results, schema)
-    overall = all(r[5] for r in results)
-    return df.withColumn("overall_success", F.lit(overall))
+    for i, rule in enumerate(rules):
+        ran, found = actual.get(i, (False, None))
+        mismatch = found != rule.expected
+        results.append((rule.name, rule.severity, int(rule.expected), found, mismatch, ran and not (mismatch and rule.severity == "error")))
+    df = spark.createDataFrame(results, "name string, severity string, expected bigint, actual bigint, mismatch boolean, passed boolean")
+    return df.withColumn("overall_success", F.lit(all(r[5] for r in results)))

@@ -218,17 +218,29 @@ class BillStore:
         rows = rows.repartitionByRange(F.col(part), *spread)
         if sort_by:
             rows = rows.sortWithinPartitions(part, *sort_by)
+        self.overwrite(name, rows)
+        for value in stale:
+            self.drop_partition(name, value)
+        self.refresh(name)
+
+    def overwrite(self, name: str, rows: DataFrame) -> None:
+        """Put rows, laid out as they are, in place of the partitions that they fall in."""
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(key)
         self.spark.conf.set(key, "dynamic")
         try:
-            rows.write.insertInto(self.table_name(name), overwrite=True)
+            self._ordered(name, rows).write.insertInto(self.table_name(name), overwrite=True)
         finally:
             self.spark.conf.set(key, previous)
-        for value in stale:
-            self.drop_partition(name, value)
         self.refresh(name)
 
+    def partition_files(self, name: str) -> dict:
+        """Files and bytes of each partition, from the files' metadata alone."""
+        part = self.tables[name].partition
+        files = self.spark.table(self.table_name(name)).select(part, "_metadata.file_path", "_metadata.file_size").distinct()
+        sizes = files.groupBy(part).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+        return {row[part]: (row.files, row.bytes) for row in sizes.collect()}
+
     def replace_fetched(self, name: str, rows: DataFrame, origins: list[str],
                         sort_by: list[str] | None = None) -> None:
         """Make `rows` the only rows of the given fetches; rows of all other fetches stay."""

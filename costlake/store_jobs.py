@@ -210,14 +210,10 @@ def table_health(spark: SparkSession, root: str, as_of=None,
 
 
 DEFAULT_RULES = [
-    maintenance.QualityRule("no_empty_instance_ids", "validated rows carry an instance id",
-                            "SELECT count(*) FROM instance_daily WHERE instance_id = ''", 0, "error"),
-    maintenance.QualityRule("no_refunds_in_daily", "refund lines in daily bills",
-                            "SELECT count(*) FROM instance_daily WHERE payment_amount < 0", 0,
-                            "warning"),
-    maintenance.QualityRule("detail_periods_valid", "detail bill periods that are not yyyy-MM",
-                            "SELECT count(*) FROM detail_bills WHERE try_to_date(BillPeriod, "
-                            "'yyyy-MM') IS NULL", 0, "warning"),
+    maintenance.RowRule("no_empty_instance_ids", "validated rows carry an instance id", "instance_daily", "instance_id = ''"),
+    maintenance.RowRule("no_refunds_in_daily", "refund lines in daily bills", "instance_daily", "payment_amount < 0", severity="warning"),
+    maintenance.RowRule("detail_periods_valid", "detail bill periods that are not yyyy-MM", "detail_bills",
+                        "try_to_date(BillPeriod, 'yyyy-MM') IS NULL", severity="warning"),
     maintenance.QualityRule("monthly_has_rows", "the monthly table is not empty",
                             "SELECT CAST(count(*) > 0 AS INT) FROM instance_monthly", 1, "error"),
 ]

@@ -78,3 +78,43 @@ def test_quality_rules_warning_passes(spark, data_dir):
     assert rows["w"].passed and rows["w"].mismatch
     assert rows["broken"].actual is None and not rows["broken"].passed
     assert rows["w"].overall_success is False
+
+
+def test_rules_on_rows_share_one_pass_and_fail_alone(spark, data_dir, monkeypatch):
+    store, bills = _loaded(spark, data_dir)
+    daily = store.read("instance_daily")
+    passes = []
+    count = maintenance.count_matches
+    monkeypatch.setattr(maintenance, "count_matches", lambda df, rules: passes.append(len(rules)) or count(df, rules))
+    rules = [maintenance.RowRule(f"r{i}", "", "instance_daily", f"payment_amount > {i}", daily.where(f"payment_amount > {i}").count()) for i in range(10)]
+    rows = maintenance.quality_rules(store, rules).collect()
+    assert [p for p in passes if p] == [10] and all(r.passed and not r.mismatch for r in rows) and rows[0].actual > 0
+    # One predicate names no column, one fails while it runs, one table doesn't exist.
+    bad = [maintenance.RowRule("no_column", "", "instance_daily", "no_such_column = 1"), maintenance.RowRule("stops", "", "instance_daily", "CAST(instance_id AS INT) = 1"),
+           maintenance.RowRule("no_table", "", "none", "true"), maintenance.RowRule("listed", "", "instance_daily", "true", severity="warning")]
+    found = {r.name: (r.actual is None, r.passed) for r in maintenance.quality_rules(store, rules + bad).collect()}
+    assert found == {r.name: (False, True) for r in rules} | {"no_column": (True, False), "stops": (True, False), "no_table": (True, False), "listed": (False, True)}
+
+
+def _comparable(df):
+    return sorted(map(str, df.drop("other_fields").collect()))
+
+
+def test_compaction_leaves_one_sorted_file_for_each_small_partition(spark, data_dir):
+    store = _store(spark)
+    load.load_detail(store, PublishedBills.at(Landing(spark, os.path.join(data_dir, "sf0.001"))))
+    rows = store.spark.table(store.table_name("detail")).persist()
+    before = _comparable(rows)
+    store.overwrite("detail", rows.repartition(3))
+    assert max(files for files, _ in store.partition_files("detail").values()) == 3
+    compacted = maintenance.compact_table(store)
+    assert {files for files, _ in store.partition_files("detail").values()} == {1}
+    assert _comparable(store.spark.table(store.table_name("detail"))) == before and compacted.count() == len(before)
+    month = store.spark.table(store.table_name("detail")).where("BillPeriod = '2024-11'").coalesce(1)
+    keys = [(r.ExpenseDate, r.InstanceNo) for r in month.select("ExpenseDate", "InstanceNo").collect()]
+    assert len(keys) > 10 and keys == sorted(keys)
+    # Partitions above the size of a file are cut into several.
+    maintenance.compact_table(store, file_bytes=20_000)
+    assert max(files for files, _ in store.partition_files("detail").values()) > 1
+    assert _comparable(store.spark.table(store.table_name("detail"))) == before
+    rows.unpersist()
