@@ -66,11 +66,26 @@ def origins(granularity: str, periods: list[str]) -> list[str]:
     return [f"{granularity} {period}" for period in periods]
 
 
-def _provenance() -> list[Column]:
+def provenance() -> list[Column]:
     """The fetch that an item came from and its place there."""
     return [F.concat_ws(" ", "granularity", "period").alias(ORIGIN), F.struct(*ARRIVAL_TYPE.names).alias(ARRIVAL)]
 
 
+def quarantined(rejected: DataFrame) -> DataFrame:
+    """Quarantine rows of rejected items."""
+    return rejected.select("page_id", "pos", "snapshot_id", "period", "InstanceID", "ProductCode", "BillingDate",
+                           "reject_reason", F.current_timestamp().alias("quarantined_at"), ORIGIN)
+
+
+def log_reloads(store: BillStore, changed: DataFrame) -> None:
+    """One run-log row for each fetch that was reloaded because its content had changed."""
+    for provider in ("alicloud", "volcengine"):
+        counts = changed.where(F.col("provider") == provider).select(
+            F.col("newest").alias("snapshot_id"), "granularity", "period", F.col("source_rows").alias("fetched"),
+            F.col("source_rows").alias("written"), F.lit("content changed").alias("message"))
+        store.append("run_log", _run_rows(counts, "content-sync", provider, _now()))
+
+
 def _store_rows(store: BillStore, table: str, rows: DataFrame, granularity: str, periods: list[str] | None,
                 append: bool) -> None:
     """Adds rows, or lets them replace the given periods' rows, or for None the partitions they fall in."""
@@ -115,7 +130,7 @@ def load_instance(store: BillStore, bills: PublishedBills, granularity: str = "M
     started, pages = _now(), _fetched(granularity, periods)
     removed = F.lit(False) if item_filter is None else ~F.coalesce(item_filter, F.lit(False))
     items = instance_ops.published_instance_items(bills.landing, page_filter=pages).select(
-        "*", *_provenance(), removed.alias("filtered_out"),
+        "*", *provenance(), removed.alias("filtered_out"),
         F.when(~removed, instance_ops.reject_reason(bills.as_of)).alias("reject_reason"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     is_rejected = F.col("reject_reason").isNotNull()
@@ -125,9 +140,7 @@ def load_instance(store: BillStore, bills: PublishedBills, granularity: str = "M
     accepted = instance_ops.normalize_instance(items.where(~is_rejected & ~F.col("filtered_out")), keep=(ORIGIN, ARRIVAL))
     for table, kind in (("instance_monthly", "MONTHLY"), ("instance_daily", "DAILY")):
         _store_rows(store, table, accepted.where(F.col("granularity") == kind), granularity, periods, append)
-    rejected = items.where(is_rejected).select(
-        "page_id", "pos", "snapshot_id", "period", "InstanceID", "ProductCode", "BillingDate",
-        "reject_reason", F.current_timestamp().alias("quarantined_at"), ORIGIN)
+    rejected = quarantined(items.where(is_rejected))
     checked = [f"{row.granularity} {row.period}" for row in loaded.values()]
     store.replace_partitions("instance_quarantine", rejected, checked)
     store.append("run_log", _run_rows(counts if periods is None else _by_period(counts), run_type, "alicloud", started))
@@ -140,7 +153,7 @@ def load_detail(store: BillStore, bills: PublishedBills, periods: list[str] | No
     """Store the published detail items, partitioned by BillPeriod; otherwise as load_instance."""
     started, pages = _now(), _fetched("MONTHLY", periods)
     items = detail_ops.published_detail_items(bills.landing, page_filter=pages).select(
-        "*", *_provenance()).persist(StorageLevel.MEMORY_AND_DISK)
+        "*", *provenance()).persist(StorageLevel.MEMORY_AND_DISK)
     counts = _counts(items, snapshot_ops.detail_snapshots(bills.landing.detail_pages), pages, F.lit(False), F.lit(False))
     loaded = {row.period: row for row in _by_period(counts).collect()}
     _store_rows(store, "detail", detail_ops.normalize_detail(items, keep=(ORIGIN, ARRIVAL)), "MONTHLY", periods, append)
@@ -158,7 +171,7 @@ def load_strict(store: BillStore, bills: PublishedBills) -> DataFrame:
     started, fetch = _now(), ["account_id", "granularity", "period"]
     snapshots = snapshot_ops.instance_snapshots(bills.landing.instance_pages).fillna("", fetch)
     items = instance_ops.published_instance_items(bills.landing).select(
-        "*", *_provenance(), instance_ops.reject_reason(bills.as_of).alias("reject_reason")).persist(StorageLevel.MEMORY_AND_DISK)
+        "*", *provenance(), instance_ops.reject_reason(bills.as_of).alias("reject_reason")).persist(StorageLevel.MEMORY_AND_DISK)
     error = F.when(F.col("reject_reason").isNotNull(), F.struct("page_no", "page_id", "pos", "reject_reason"))
     found = items.groupBy("snapshot_id").agg(F.count("*").alias("lines"), F.min(error)["reject_reason"].alias("first_error"))
     loads = snapshot_ops.latest_complete(snapshots).select("snapshot_id", *fetch).join(found, "snapshot_id", "left").fillna(0, ["lines"])

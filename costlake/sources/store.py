@@ -82,7 +82,10 @@ ORIGIN = "fetched_period"
 ARRIVAL = "arrival"
 ARRIVAL_TYPE = T.StructType([T.StructField("page_no", T.IntegerType()), T.StructField("pos", T.IntegerType()),
                              T.StructField("snapshot_id", T.LongType())])
-HIDDEN = {ORIGIN: T.StringType(), ARRIVAL: ARRIVAL_TYPE}
+#: A hash of everything that a stored bill says, but for when it was stored; worked out at each write.
+CONTENT = "content"
+AUDIT = ("created_at", "updated_at")
+HIDDEN = {ORIGIN: T.StringType(), ARRIVAL: ARRIVAL_TYPE, CONTENT: T.LongType()}
 
 
 @dataclass(frozen=True)
@@ -180,13 +183,19 @@ class BillStore:
         return self.read("instance_monthly").unionByName(self.read("instance_daily"))
 
     # -- writes ----------------------------------------------------------
-    def _ordered(self, name: str, df: DataFrame) -> DataFrame:
+    def as_stored(self, name: str, df: DataFrame) -> DataFrame:
+        """Rows as the table would hold them: its columns in table order, hidden ones included."""
         spec = self.tables[name]
-        return df.select(*[(F.lit(None) if c in HIDDEN and c not in df.columns else F.col(c))
-                           .cast(spec.stored[c]).alias(c) for c in self._columns(name)])
+        rows = df.select(*[(F.lit(None) if c in HIDDEN and c not in df.columns else F.col(c))
+                           .cast(spec.stored[c]).alias(c) for c in self._columns(name) if c != CONTENT])
+        if CONTENT in spec.stored:
+            said = [F.array_sort(F.map_entries(f.name)) if isinstance(f.dataType, T.MapType) else F.col(f.name)
+                    for f in spec.schema.fields if f.name not in AUDIT]
+            rows = rows.withColumn(CONTENT, F.xxhash64(*said))
+        return rows.select(*self._columns(name))
 
     def append(self, name: str, df: DataFrame) -> None:
-        self._ordered(name, df).write.insertInto(self.table_name(name))
+        self.as_stored(name, df).write.insertInto(self.table_name(name))
         self.refresh(name)
 
     def replace_partitions(self, name: str, rows: DataFrame, partitions: list | None = None,
@@ -204,7 +213,7 @@ class BillStore:
         files because it holds one contiguous range.
         """
         part = self.tables[name].partition
-        rows = self._ordered(name, rows)
+        rows = self.as_stored(name, rows)
         stale = []
         if partitions:
             present = {r[0] for r in rows.select(part).distinct().collect()}
@@ -229,7 +238,7 @@ class BillStore:
         previous = self.spark.conf.get(key)
         self.spark.conf.set(key, "dynamic")
         try:
-            self._ordered(name, rows).write.insertInto(self.table_name(name), overwrite=True)
+            self.as_stored(name, rows).write.insertInto(self.table_name(name), overwrite=True)
         finally:
             self.spark.conf.set(key, previous)
         self.refresh(name)
