@@ -73,6 +73,12 @@ COST_ALERTS = T.StructType([
 ])
 
 
+REPORT_DOCUMENTS = T.StructType([
+    T.StructField("report_date", T.DateType()),
+    *[T.StructField(f"{kind}_document", T.StringType()) for kind in ("json", "text", "markdown", "card")],
+])
+
+
 #: The fetch that a stored bill came from, such as "MONTHLY 2024-11". Bills may lie in the partition
 #: of another period, so a reload finds its old rows by this column. Reads leave it out by default.
 ORIGIN = "fetched_period"
@@ -109,6 +115,7 @@ TABLES = {
     "run_log": TableSpec(SYNC_RUNS, None, None),
     "cost_report": TableSpec(COST_REPORT, "report_date", None),
     "cost_alerts": TableSpec(COST_ALERTS, "report_date", None),
+    "report_documents": TableSpec(REPORT_DOCUMENTS, "report_date", None),
 }
 
 

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.functions.dates import add_months, month_label
+from costlake.operators import costs
 from costlake.operators.periods import default_period
 from costlake.plans import load, maintenance
 from costlake.plans.bills import PublishedBills
+from costlake.plans.reports import BillSource, run_reports
 from costlake.session import new_run_dir
 from costlake.sources.landing import Landing
 from costlake.sources.store import BillStore
@@ -138,6 +140,19 @@ def replace_periods(spark: SparkSession, root: str, table: str = "detail", perio
     return load.replace_periods(store, table, list(periods))
 
 
+# --------------------------------------------------------------- reports
+
+def run_cost_reports(spark: SparkSession, root: str, further: list[BillSource] | None = None, start=None, end=None, threshold=0,
+                     allow_missing: bool = False, as_of=None, store_root: str | None = None) -> DataFrame:
+    """Make and store the daily cost reports of a range (default: the whole history), with alerts, documents and log rows.
+
+    `further` adds the bill tables of other providers.
+    """
+    store, bills = _setup(spark, root, as_of, store_root, "reports")
+    sources = [BillSource(costs.INSTANCE_MAPPING, bills.instance), BillSource(costs.DETAIL_MAPPING, bills.detail), *(further or [])]
+    return run_reports(store, sources, start, end, threshold, allow_missing)
+
+
 # ---------------------------------------------------------- maintenance
 
 def delete_where(spark: SparkSession, root: str, predicate="payment_amount < 0",
