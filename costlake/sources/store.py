@@ -79,6 +79,15 @@ REPORT_DOCUMENTS = T.StructType([
 ])
 
 
+#: One row for each provider and month, with a sketch of the resources billed in it.
+RESOURCE_SUMMARIES = T.StructType([
+    T.StructField("provider", T.StringType()),
+    T.StructField("month", T.StringType()),
+    T.StructField("lines", T.LongType()),
+    T.StructField("resources", T.BinaryType()),
+])
+
+
 #: The fetch that a stored bill came from, such as "MONTHLY 2024-11". Bills may lie in the partition
 #: of another period, so a reload finds its old rows by this column. Reads leave it out by default.
 ORIGIN = "fetched_period"
@@ -116,6 +125,7 @@ TABLES = {
     "cost_report": TableSpec(COST_REPORT, "report_date", None),
     "cost_alerts": TableSpec(COST_ALERTS, "report_date", None),
     "report_documents": TableSpec(REPORT_DOCUMENTS, "report_date", None),
+    "resource_summaries": TableSpec(RESOURCE_SUMMARIES, "month", None),
 }
 
 

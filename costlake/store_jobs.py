@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.functions.dates import add_months, month_label
-from costlake.operators import costs
+from costlake.operators import costs, monthly
 from costlake.operators.periods import default_period
 from costlake.plans import load, maintenance
 from costlake.plans.bills import PublishedBills
 from costlake.plans.reports import BillSource, run_reports
 from costlake.session import new_run_dir
 from costlake.sources.landing import Landing
-from costlake.sources.store import BillStore
+from costlake.sources.store import RESOURCE_SUMMARIES, BillStore
 
 
 def _setup(spark: SparkSession, root: str, as_of=None, store_root: str | None = None,
@@ -153,6 +153,24 @@ def run_cost_reports(spark: SparkSession, root: str, further: list[BillSource] |
     return run_reports(store, sources, start, end, threshold, allow_missing)
 
 
+def active_resources(spark: SparkSession, root: str, months: list[str] | None = None, as_of=None,
+                     store_root: str | None = None) -> DataFrame:
+    """Approximate distinct resources in every range of months, answered from stored monthly summaries.
+
+    Only the bills of the given months (default: all) are read, to renew their summaries; those of other
+    months stay as they are. An empty list answers from what is stored.
+    """
+    store, bills = _setup(spark, root, as_of, store_root, "summaries")
+    if months is None or months:
+        # The months of both kinds of bills are plain text, so the choice reaches the scans.
+        chosen = [None if months is None else F.col(c).isin(months) for c in ("billing_cycle", "BillPeriod")]
+        frames = [df if only is None else df.where(only) for df, only in zip((bills.instance(), bills.detail()), chosen)]
+        path = new_run_dir(spark, "resource-summaries")
+        monthly.resource_summaries(monthly.monthly_lines(*frames)).write.parquet(path)
+        store.replace_partitions("resource_summaries", spark.read.schema(RESOURCE_SUMMARIES).parquet(path), months)
+    return monthly.active_resources(store.read("resource_summaries"))
+
+
 # ---------------------------------------------------------- maintenance
 
 def delete_where(spark: SparkSession, root: str, predicate="payment_amount < 0",
