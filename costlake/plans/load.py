@@ -11,7 +11,6 @@ import datetime as dt
 import functools
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from costlake.operators import detail as detail_ops
 from costlake.operators import reconcile as reconcile_ops
 from costlake.operators import snapshots as snapshot_ops
 from costlake.plans.bills import PublishedBills
+from costlake.session import new_run_dir
 from costlake.sources.store import ARRIVAL, ARRIVAL_TYPE, ORIGIN, BillStore
 
 def _run_rows(counts: DataFrame, run_type: str, provider: str, started: dt.datetime) -> DataFrame:
@@ -97,6 +97,23 @@ def _store_rows(store: BillStore, table: str, rows: DataFrame, granularity: str,
         store.replace_fetched(table, rows, origins(granularity, periods), sort_by=[ARRIVAL])
 
 
+def _lines_of(pages: DataFrame, chosen: Column | None) -> Column | None:
+    """A range of page ids that holds all chosen pages, so that reads skip most other lines; None for all pages."""
+    if chosen is None:
+        return None
+    if "granularity" not in pages.columns:
+        pages = pages.withColumn("granularity", F.lit("MONTHLY"))
+    first, last = pages.where(chosen).agg(F.min("page_id"), F.max("page_id")).first()
+    return F.lit(False) if first is None else F.col("page_id").between(first, last)
+
+
+def _staged(store: BillStore, items: DataFrame) -> DataFrame:
+    """Fetched items, written once so that the tables and counts made from them needn't fetch them again."""
+    path = new_run_dir(store.spark, "fetched")
+    items.write.parquet(path)
+    return store.spark.read.schema(items.schema).parquet(path)
+
+
 def _counts(items: DataFrame, snapshots: DataFrame, pages: Column | None, rejected: Column, removed: Column) -> DataFrame:
     """Items fetched, written and rejected of each published snapshot, those without items included."""
     published = snapshot_ops.latest_complete(snapshots)
@@ -129,10 +146,10 @@ def load_instance(store: BillStore, bills: PublishedBills, granularity: str = "M
     """
     started, pages = _now(), _fetched(granularity, periods)
     removed = F.lit(False) if item_filter is None else ~F.coalesce(item_filter, F.lit(False))
-    items = instance_ops.published_instance_items(bills.landing, page_filter=pages).select(
+    lines = _lines_of(bills.landing.instance_pages, pages)
+    items = _staged(store, instance_ops.published_instance_items(bills.landing, lines, page_filter=pages).select(
         "*", *provenance(), removed.alias("filtered_out"),
-        F.when(~removed, instance_ops.reject_reason(bills.as_of)).alias("reject_reason"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+        F.when(~removed, instance_ops.reject_reason(bills.as_of)).alias("reject_reason")))
     is_rejected = F.col("reject_reason").isNotNull()
     counts = _counts(items, snapshot_ops.instance_snapshots(bills.landing.instance_pages), pages, is_rejected,
                      F.col("filtered_out"))
@@ -144,7 +161,6 @@ def load_instance(store: BillStore, bills: PublishedBills, granularity: str = "M
     checked = [f"{row.granularity} {row.period}" for row in loaded.values()]
     store.replace_partitions("instance_quarantine", rejected, checked)
     store.append("run_log", _run_rows(counts if periods is None else _by_period(counts), run_type, "alicloud", started))
-    items.unpersist()
     return loaded
 
 
@@ -152,13 +168,12 @@ def load_detail(store: BillStore, bills: PublishedBills, periods: list[str] | No
                 run_type: str = "sync", append: bool = False) -> dict[str, Row]:
     """Store the published detail items, partitioned by BillPeriod; otherwise as load_instance."""
     started, pages = _now(), _fetched("MONTHLY", periods)
-    items = detail_ops.published_detail_items(bills.landing, page_filter=pages).select(
-        "*", *provenance()).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = _lines_of(bills.landing.detail_pages, pages)
+    items = _staged(store, detail_ops.published_detail_items(bills.landing, lines, page_filter=pages).select("*", *provenance()))
     counts = _counts(items, snapshot_ops.detail_snapshots(bills.landing.detail_pages), pages, F.lit(False), F.lit(False))
     loaded = {row.period: row for row in _by_period(counts).collect()}
     _store_rows(store, "detail", detail_ops.normalize_detail(items, keep=(ORIGIN, ARRIVAL)), "MONTHLY", periods, append)
     store.append("run_log", _run_rows(counts if periods is None else _by_period(counts), run_type, "volcengine", started))
-    items.unpersist()
     return loaded
 
 
@@ -170,8 +185,8 @@ def load_strict(store: BillStore, bills: PublishedBills) -> DataFrame:
     """
     started, fetch = _now(), ["account_id", "granularity", "period"]
     snapshots = snapshot_ops.instance_snapshots(bills.landing.instance_pages).fillna("", fetch)
-    items = instance_ops.published_instance_items(bills.landing).select(
-        "*", *provenance(), instance_ops.reject_reason(bills.as_of).alias("reject_reason")).persist(StorageLevel.MEMORY_AND_DISK)
+    items = _staged(store, instance_ops.published_instance_items(bills.landing).select(
+        "*", *provenance(), instance_ops.reject_reason(bills.as_of).alias("reject_reason")))
     error = F.when(F.col("reject_reason").isNotNull(), F.struct("page_no", "page_id", "pos", "reject_reason"))
     found = items.groupBy("snapshot_id").agg(F.count("*").alias("lines"), F.min(error)["reject_reason"].alias("first_error"))
     loads = snapshot_ops.latest_complete(snapshots).select("snapshot_id", *fetch).join(found, "snapshot_id", "left").fillna(0, ["lines"])
@@ -190,21 +205,19 @@ def load_strict(store: BillStore, bills: PublishedBills) -> DataFrame:
                                    F.coalesce("first_error", F.lit("")).alias("message")), "strict", "alicloud", started)
     store.append("run_log", log.withColumns({
         "success": F.col("message") == "", "status": F.when(F.col("message") == "", "completed").otherwise("failed")}))
-    items.unpersist()
     return outcome
 
 
 # Periods and the stored partitions that hold them.
-def stored_period_rows(store: BillStore, provider: str, granularity: str) -> DataFrame:
-    """Stored rows per period of one provider and granularity (period, rows)."""
+def stored_period_rows(store: BillStore, provider: str, granularity: str, periods: list[str]) -> DataFrame:
+    """Stored rows (period, rows) of some periods of one provider and granularity; only their partitions are read."""
     if provider == "volcengine":
-        return store.read("detail").groupBy(F.col("BillPeriod").alias("period")).agg(
-            F.count(F.lit(1)).alias("rows"))
-    if granularity == "MONTHLY":
-        return (store.read("instance_monthly").where(F.col("billing_date").isNull())
-                .groupBy(F.col("billing_cycle").alias("period")).agg(F.count(F.lit(1)).alias("rows")))
-    return store.read("instance_daily").groupBy(day_text(F.col("billing_date")).alias("period")).agg(
-        F.count(F.lit(1)).alias("rows"))
+        rows, period = store.read("detail"), F.col("BillPeriod")
+    elif granularity == "MONTHLY":
+        rows, period = store.read("instance_monthly").where("billing_date IS NULL"), F.col("billing_cycle")
+    else:
+        rows, period = store.read("instance_daily"), day_text(F.col("billing_date"))
+    return rows.where(period.isin(periods)).groupBy(period.alias("period")).agg(F.count("*").alias("rows"))
 
 
 def replace_periods(store: BillStore, table: str, periods: list[str]) -> DataFrame:
@@ -268,7 +281,7 @@ def sync_plan(store: BillStore, bills: PublishedBills, provider: str, granularit
     spark = store.spark
     wanted = spark.createDataFrame([(p,) for p in periods], "period string")
     api = api_count_for(bills, provider, granularity)
-    db = stored_period_rows(store, provider, granularity)
+    db = stored_period_rows(store, provider, granularity, periods)
     joined = wanted.join(api, "period", "left").join(db, "period", "left")
     a, d = F.col("api_count"), F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
     sync = a.isNull() | (a != d)

@@ -18,7 +18,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,6 +103,15 @@ AUDIT = ("created_at", "updated_at")
 HIDDEN = {ORIGIN: T.StringType(), ARRIVAL: ARRIVAL_TYPE, CONTENT: T.LongType()}
 
 
+#: Which partitions of a bill table may hold rows of a fetch. Written before the rows are, and never taken
+#: back, so it may list a partition too many but never misses one.
+FETCH_PLACES = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("place", T.StringType()),
+    T.StructField("fetch", T.StringType()),
+])
+
+
 @dataclass(frozen=True)
 class TableSpec:
     schema: T.StructType
@@ -122,6 +131,7 @@ TABLES = {
     "detail": TableSpec(DETAIL_BILLS, "BillPeriod", DETAIL_KEY),
     "instance_quarantine": TableSpec(QUARANTINE, ORIGIN, None),
     "run_log": TableSpec(SYNC_RUNS, None, None),
+    "fetch_places": TableSpec(FETCH_PLACES, None, None),
     "cost_report": TableSpec(COST_REPORT, "report_date", None),
     "cost_alerts": TableSpec(COST_ALERTS, "report_date", None),
     "report_documents": TableSpec(REPORT_DOCUMENTS, "report_date", None),
@@ -159,6 +169,10 @@ class BillStore:
         self._prefix = "costlake_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
         for name in self.tables:
             self._register(name)
+        if not path_exists(spark, self.path("fetch_places")):
+            for name, spec in self.tables.items():
+                if spec.key and path_exists(spark, self.path(name)):
+                    self._note_places(name, self.read(name, origin=True))
 
     # -- catalog ---------------------------------------------------------
     def table_name(self, name: str) -> str:
@@ -206,12 +220,36 @@ class BillStore:
         rows = df.select(*[(F.lit(None) if c in HIDDEN and c not in df.columns else F.col(c))
                            .cast(spec.stored[c]).alias(c) for c in self._columns(name) if c != CONTENT])
         if CONTENT in spec.stored:
-            said = [F.array_sort(F.map_entries(f.name)) if isinstance(f.dataType, T.MapType) else F.col(f.name)
+            # An empty partition value reads back as null, so the two must count as the same.
+            said = [F.array_sort(F.map_entries(f.name)) if isinstance(f.dataType, T.MapType)
+                    else self._place(name) if f.name == spec.partition else F.col(f.name)
                     for f in spec.schema.fields if f.name not in AUDIT]
             rows = rows.withColumn(CONTENT, F.xxhash64(*said))
         return rows.select(*self._columns(name))
 
+    def _place(self, name: str) -> Column:
+        """The partition of a row as text; '' and null share one."""
+        return F.coalesce(F.col(self.tables[name].partition).cast("string"), F.lit(""))
+
+    def _note_places(self, name: str, rows: DataFrame) -> None:
+        """Notes in which partitions the fetches of new rows will lie."""
+        if self.tables[name].key:
+            known = self.read("fetch_places").where(F.col("table_name") == name)
+            places = rows.select(F.lit(name).alias("table_name"), self._place(name).alias("place"),
+                                 F.col(ORIGIN).alias("fetch")).where("fetch IS NOT NULL")
+            new = places.distinct().join(known, ["place", "fetch"], "left_anti").select(*FETCH_PLACES.names)
+            if found := new.collect():
+                self.append("fetch_places", self.spark.createDataFrame(found, FETCH_PLACES).coalesce(1))
+
+    def places(self, name: str, origins: list[str]) -> list[str]:
+        """The partitions that may hold rows of the given fetches."""
+        found = self.read("fetch_places").where((F.col("table_name") == name) & F.col("fetch").isin(origins))
+        return [row.place for row in found.select("place").distinct().collect()]
+
     def append(self, name: str, df: DataFrame) -> None:
+        if self.tables[name].key:
+            df = self.as_stored(name, df)
+            self._note_places(name, df)
         self.as_stored(name, df).write.insertInto(self.table_name(name))
         self.refresh(name)
 
@@ -231,6 +269,7 @@ class BillStore:
         """
         part = self.tables[name].partition
         rows = self.as_stored(name, rows)
+        self._note_places(name, rows)
         stale = []
         if partitions:
             present = {r[0] for r in rows.select(part).distinct().collect()}
@@ -271,15 +310,19 @@ class BillStore:
                         sort_by: list[str] | None = None) -> None:
         """Make `rows` the only rows of the given fetches; rows of all other fetches stay."""
         old = F.coalesce(F.col(ORIGIN).isin(origins), F.lit(False))
-        self.replace_marked(name, rows, self.read(name, origin=True).withColumn("old", old), sort_by)
+        self.replace_marked(name, rows, self.read(name, origin=True).withColumn("old", old), sort_by, origins)
 
-    def replace_marked(self, name: str, rows: DataFrame, stored: DataFrame, sort_by: list[str] | None = None) -> None:
+    def replace_marked(self, name: str, rows: DataFrame, stored: DataFrame, sort_by: list[str] | None = None,
+                       origins: list[str] | None = None) -> None:
         """Let `rows` take the place of the stored rows that are marked old.
 
         Partitions that hold old or new rows are rewritten together with the
-        other rows there.
+        other rows there. If the fetches of all old rows are given, no other
+        partition is read.
         """
-        part = self.tables[name].partition
+        part, place = self.tables[name].partition, self._place(name)
+        if origins is not None and self.tables[name].key:
+            stored = stored.where(place.isin(self.places(name, origins) + [r[0] for r in rows.select(place).distinct().collect()]))
         touched = [r[0] for r in rows.select(part).union(stored.where("old").select(part)).distinct().collect()]
         others = stored.where(F.col(part).isin(touched) & ~F.col("old")).drop("old")
         self.replace_partitions(name, rows.unionByName(others, allowMissingColumns=True), touched, sort_by)

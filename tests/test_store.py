@@ -118,3 +118,23 @@ def test_compaction_leaves_one_sorted_file_for_each_small_partition(spark, data_
     assert max(files for files, _ in store.partition_files("detail").values()) > 1
     assert _comparable(store.spark.table(store.table_name("detail"))) == before
     rows.unpersist()
+
+
+def test_reloading_a_period_reads_only_its_partitions(spark, data_dir, monkeypatch):
+    store = _store(spark)
+    bills = PublishedBills.at(Landing(spark, os.path.join(data_dir, "sf0.001")))
+    load.load_detail(store, bills)
+    months = {r[0] for r in store.read("detail").select("BillPeriod").distinct().collect()}
+    held = store.places("detail", ["MONTHLY 2024-11"])
+    stored = store.read("detail", origin=True)
+    assert set(held) == {r[0] for r in stored.where("fetched_period = 'MONTHLY 2024-11'").select("BillPeriod").distinct().collect()} < months
+    # Without the partitions of other months a reload still works, so it can't have read them.
+    read = {}
+    monkeypatch.setattr(store, "replace_partitions", lambda name, rows, *rest: read.update(files=set(rows.inputFiles())))
+    load.load_periods(store, bills, "volcengine", "MONTHLY", ["2024-11"])
+    names = {f.split("BillPeriod=")[1].split("/")[0] for f in read["files"] if "BillPeriod=" in f}
+    assert names and names <= set(held) | {"__HIVE_DEFAULT_PARTITION__"} and len(names) < len(months)
+    # A store made without notes of its partitions gets them when it is opened.
+    bare = BillStore(spark, tempfile.mkdtemp(prefix="costlake-store-"))
+    bare.as_stored("detail", stored).write.partitionBy("BillPeriod").parquet(bare.path("detail"))
+    assert sorted(BillStore(spark, bare.root).places("detail", ["MONTHLY 2024-11"])) == sorted(held)
