@@ -11,13 +11,14 @@ further look, so large groups of near copies give few links, not all pairs.
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costlake.llm.components import connected_components
@@ -286,6 +287,18 @@ def _link(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a), "b": pa.array(b)})
 
 
+@contextlib.contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Jobs inside remove their shuffle files when they end, not when the driver collects its garbage."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def keep_one_of_each(docs: DataFrame, percent: int = 75, n: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One document of each group of near copies, the one with the smallest id, with all its columns.
 
@@ -296,8 +309,10 @@ def keep_one_of_each(docs: DataFrame, percent: int = 75, n: int = 5, id_column:
     words = F.coalesce(F.col(text_column).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     place = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("key"))
     placed = docs.where(words).select(F.struct("*").alias("document"), place.alias("place"), F.col(text_column).alias("text"))
-    texts = placed.select("place.key", "text")
-    groups = group_near_copies(texts, percent, n, "key", "text").select("key", "component_id").distinct()
-    first = placed.select("place", "place.key").join(groups, "key").groupBy("component_id").agg(F.min("place").alias("place")).select("place")
-    kept = placed.select("document", "place").join(first, "place", "left_semi").dropDuplicates(["place"])
+    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "first-of-each")
+    with _shuffles_removed(spark):
+        groups = group_near_copies(placed.select("place.key", "text"), percent, n, "key", "text").select("key", "component_id").distinct()
+        first = placed.select("place", "place.key").join(groups, "key").groupBy("component_id").agg(F.min("place").alias("place")).select("place")
+        first.write.parquet(path)
+    kept = placed.select("document", "place").join(spark.read.schema(first.schema).parquet(path), "place", "left_semi").dropDuplicates(["place"])
     return kept.select("document.*").unionByName(docs.where(~words))
