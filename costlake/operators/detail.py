@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlake.functions.dates import strict_day
-from costlake.functions.money import money_is_bad, money_or_zero
+from costlake.functions.money import parse_money
 from costlake.operators.snapshots import published_detail_pages, published_lines
 from costlake.schemas import (
+    AMOUNT,
     DETAIL_BILL_COLUMNS,
     DETAIL_COLUMN_FIELDS,
     DETAIL_MONEY_FIELDS,
@@ -73,14 +74,12 @@ def type_detail_bills(bills: DataFrame) -> DataFrame:
 
     bad_amounts counts the money columns of the row that did not parse.
     """
-    bad = sum((F.when(money_is_bad(detail_field(c)), 1).otherwise(0) for c in DETAIL_MONEY_FIELDS),
-              F.lit(0))
-    return bills.select(
-        "BillDetailId", "BillPeriod",
-        strict_day(F.col("ExpenseDate")).alias("expense_date"),
-        *[money_or_zero(detail_field(c)).alias(c) for c in DETAIL_MONEY_FIELDS],
-        bad.cast("int").alias("bad_amounts"),
-    )
+    # Each text is parsed once; its value and its flag both come from that.
+    parsed = bills.select("BillDetailId", "BillPeriod", strict_day(F.col("ExpenseDate")).alias("expense_date"),
+                          *[parse_money(detail_field(c)).alias(c) for c in DETAIL_MONEY_FIELDS])
+    bad = sum((F.col(c).isNull().cast("int") for c in DETAIL_MONEY_FIELDS), F.lit(0))
+    return parsed.select("BillDetailId", "BillPeriod", "expense_date",
+                         *[F.coalesce(c, F.lit(0).cast(AMOUNT)).alias(c) for c in DETAIL_MONEY_FIELDS], bad.alias("bad_amounts"))
 
 
 def day_filter(days) -> Column:

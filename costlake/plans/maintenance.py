@@ -143,7 +143,7 @@ def compact_table(store: BillStore, name: str = "detail", dedup: bool = False, f
 def snapshot_table(store: BillStore, backup: str, name: str = "detail") -> DataFrame:
     """Copy a stored table (schema, rows, partitioning) to a new backup table in the store.
 
-    The backup is checked equal to the source as a multiset; on any failure
+    The backup is checked equal to the source by a digest of all rows; on any failure
     the backup table made here is dropped again.
     """
     if backup in TABLES or backup.startswith("_"):
@@ -164,8 +164,7 @@ def snapshot_table(store: BillStore, backup: str, name: str = "detail") -> DataF
         created = True
         source.write.insertInto(table)
         spark.catalog.refreshTable(table)
-        copy, orig = _comparable(spark.table(table)), _comparable(source)
-        if copy.exceptAll(orig).limit(1).count() or orig.exceptAll(copy).limit(1).count():
+        if _digest(spark.table(table)) != _digest(source):
             raise RuntimeError("backup differs from its source")
     except Exception:
         if created:
@@ -178,11 +177,11 @@ def snapshot_table(store: BillStore, backup: str, name: str = "detail") -> DataF
     return out.select(*[f.name for f in spec.schema.fields])
 
 
-def _comparable(df: DataFrame) -> DataFrame:
-    """Maps as sorted entry arrays, so that rows can be compared as a multiset."""
-    return df.select(*[
-        F.array_sort(F.map_entries(F.col(f.name))).alias(f.name)
-        if f.dataType.typeName() == "map" else F.col(f.name) for f in df.schema.fields])
+def _digest(df: DataFrame) -> tuple:
+    """Number of rows and the sum of their hashes, which tells multisets of rows apart without moving them."""
+    columns = [F.array_sort(F.map_entries(name)) if kind.startswith("map") else F.col(name) for name, kind in df.dtypes]
+    row_hash = F.xxhash64(*columns).cast("decimal(38,0)")
+    return tuple(df.agg(F.count("*"), F.sum(row_hash)).first())
 
 
 def _remove_own_folder(spark, path: str) -> None:
