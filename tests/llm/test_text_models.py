@@ -12,22 +12,26 @@ from sentencepiece import sentencepiece_model_pb2
 from costlake.llm import queries
 from costlake.llm.language_id import count_languages, predict_language
 from costlake.llm.quality_neighbours import fit_quality, score_quality
-from costlake.llm.token_counts import TokenCounter, count_tokens, piece_scores
+from costlake.llm.token_counts import TokenCounter, count_tokens, read_vocabulary
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def test_token_counts_equal_the_library():
-    model = open(PATH, "rb").read()
-    scores = piece_scores(model)
-    proto = sentencepiece_model_pb2.ModelProto.FromString(model)
-    proto.trainer_spec.model_type = proto.trainer_spec.UNIGRAM
-    for piece in proto.pieces:
-        piece.score = scores.get(piece.piece, 0.0)
-    library = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
-    pick = random.Random(1)  # invented texts with spaces, ties and characters outside the vocabulary
-    texts = ["", " ", "a", "  a  ", "the " * 50, None] + ["".join(pick.choices("aabehinorst  \n.é日𝔘0", k=pick.randrange(60))) for _ in range(2000)]
-    got = TokenCounter(scores).count_texts(pa.array(texts))
+@pytest.mark.parametrize("byte_fallback, letters", [
+    (True, "aabehinorst  \n.é日𝔘0"), (False, "aabehinorst  .0"), (False, "aabehinorst  \n.é日𝔘0")])
+def test_token_counts_equal_the_library(byte_fallback, letters):
+    proto = sentencepiece_model_pb2.ModelProto.FromString(open(PATH, "rb").read())
+    proto.trainer_spec.model_type, proto.trainer_spec.byte_fallback = proto.trainer_spec.UNIGRAM, byte_fallback
+    pick = random.Random(1)  # invented scores and texts, with spaces and characters outside the vocabulary
+    pieces = [p for p in proto.pieces if p.type != p.BYTE or byte_fallback]
+    for piece in pieces:
+        piece.score = -pick.uniform(3, 15) if piece.type == piece.NORMAL else 0
+    del proto.pieces[:]
+    proto.pieces.extend(p for p in pieces if p.piece not in "é日")
+    model = proto.SerializeToString()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    texts = ["", " ", "a", "  a  ", "the " * 50, None] + ["".join(pick.choices(letters, k=pick.randrange(60))) for _ in range(3000)]
+    got = TokenCounter(read_vocabulary(model)).count_texts(pa.array(texts))
     assert got.tolist() == [len(library.encode(t or "")) for t in texts]
 
 
