@@ -11,11 +11,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlake.llm.word_hashes import text_buffer
+from costlake.llm.word_hashes import text_buffer, text_parts
 
 _CELLS = 1 << 16
 _GRAMS = (2, 3)
-_TEXTS = 1000
+_TEXTS, _BYTES = 1000, 4_000_000
 _LANGUAGES = 500
 UNKNOWN = "und"
 
@@ -51,8 +51,8 @@ def count_languages(docs: DataFrame, lang_column: str = "lang", text_column: str
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for own in batches:
-            for a in range(0, len(own), _TEXTS):
-                part = own.slice(a, _TEXTS)
+            for a, b in text_parts(own["text"], _BYTES, _TEXTS):
+                part = own.slice(a, b - a)
                 names = part["lang"].dictionary_encode()
                 label = names.indices.to_numpy()
                 for cells, owner in _grams(part["text"]):
@@ -73,7 +73,8 @@ def predict_language(text: Column, counts: dict[str, np.ndarray]) -> Column:
     """The likeliest language of a text and its probability, as struct<lang, score>.
 
     A text that is null or has no letter gets `und` and 0, and so does every text if no language
-    was learned. Equal probabilities go to the language first in the alphabet.
+    was learned. Equal probabilities go to the language first in the alphabet. Each row is judged by
+    itself, from its whole text, so repeated rows get equal results.
     """
     names = sorted(counts)
     shares = [(counts[n] + 0.5) / (counts[n] + 0.5).sum() for n in names]
@@ -82,8 +83,8 @@ def predict_language(text: Column, counts: dict[str, np.ndarray]) -> Column:
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         lang, score = [], []
-        for a in range(0, len(texts), _TEXTS):
-            part = texts[a : a + _TEXTS]
+        for a, b in text_parts(texts, _BYTES, _TEXTS):
+            part = texts[a:b]
             likely = np.zeros((len(names), len(part)))
             for cells, owner in _grams(part):
                 for row, log in zip(likely, logs):

@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlake.llm.word_hashes import hash_windows, hash_words, split_words, window_starts
+from costlake.llm.word_hashes import hash_windows, hash_words, split_words, text_parts, window_starts
 
 _CELLS = 2048
 _WIDTH = 2 * _CELLS + 2
-_TEXTS = 500
+_TEXTS, _BYTES = 500, 2_000_000
 _DIRECTIONS = 64
 _NEIGHBOURS = 15
 
@@ -89,8 +89,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, id_
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a in range(0, len(batch), _TEXTS):
-                part = batch.slice(a, _TEXTS)
+            for a, b in text_parts(batch["text"], _BYTES, _TEXTS):
+                part = batch.slice(a, b - a)
                 found = features(part["text"])
                 offsets = pa.array(np.arange(len(found) + 1, dtype=np.int32) * _WIDTH)
                 yield pa.RecordBatch.from_arrays([part["id"], part["label"], pa.ListArray.from_arrays(offsets, pa.array(found.ravel()))], ["id", "label", "row"])
@@ -103,12 +103,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, id_
 
 
 def score_quality(text: Column, model: QualityModel, docs: DataFrame) -> Column:
-    """The score of each text under the model, from 0 to 1; a null text counts as empty."""
+    """The score of each text under the model, from 0 to 1; a null text counts as empty.
+
+    Each row is scored by itself, from its whole text, so repeated rows get equal scores.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.score(texts[a : a + _TEXTS]) for a in range(0, len(texts), _TEXTS)]
+        parts = [shared.value.score(texts[a:b]) for a, b in text_parts(texts, _BYTES, _TEXTS)]
         return pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return score(text)

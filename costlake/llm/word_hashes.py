@@ -58,6 +58,11 @@ def parts(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
     return [(a, b) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
 
 
+def text_parts(column: pa.Array, most: int, texts: int) -> list[tuple[int, int]]:
+    """Ranges of up to `texts` rows that hold about `most` bytes of text; a longer text stands alone."""
+    return parts(np.diff(text_buffer(column)[1]) + most // texts, most)
+
+
 def text_slices(column: pa.Array, most: int) -> list[pa.Array]:
     """A text column in slices of about `most` bytes; a longer text stands alone."""
     return [column[a:b] for a, b in parts(np.diff(text_buffer(column)[1]), most)]

@@ -13,6 +13,7 @@ from costlake.llm import queries
 from costlake.llm.language_id import count_languages, predict_language
 from costlake.llm.quality_neighbours import fit_quality, score_quality
 from costlake.llm.token_counts import TokenCounter, count_tokens, read_vocabulary
+from costlake.llm.word_hashes import text_parts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -56,3 +57,10 @@ def test_odd_rows(spark, rows):
     scores = [r[0] for r in df.select(score_quality(F.col("text"), fit_quality(df, df), df)).collect()]
     assert len(scores) == rows and all(0 <= s <= 1 for s in scores)
     assert [r[0] for r in df.select(count_tokens(spark, F.col("text"), PATH)).collect()][:2] == [0, 0][:rows]
+
+
+def test_long_texts_are_taken_a_few_at_a_time():
+    texts = pa.array(["a" * 3_000_000, None, "b", "", "c" * 2_500_000, "d" * 2_500_000, *["e"] * 1200])
+    cuts = text_parts(texts, 4_000_000, 1000)
+    assert [a for a, _ in cuts] == [0, *(b for _, b in cuts[:-1])] and cuts[-1][1] == len(texts)
+    assert all(b - a <= 1001 and sum(len(t or "") for t in texts[a:b].to_pylist()) < 7_000_000 for a, b in cuts)
