@@ -31,7 +31,7 @@ def test_failed_backup_leaves_no_table(spark, store, monkeypatch):
     def broken(df):
         raise RuntimeError("cannot compare")
 
-    monkeypatch.setattr(maintenance, "_comparable", broken)
+    monkeypatch.setattr(maintenance, "_digest", broken)
     with pytest.raises(RuntimeError):
         maintenance.snapshot_table(store, "broken")
     assert not spark.catalog.tableExists(f"{store.table_name('detail')}_broken")
