@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlake.functions.dates import days_in_month, month_label, month_text, strict_month
-from costlake.functions.money import double_amount
+from costlake.functions.money import double_amount, money_or_zero
 from costlake.schemas import CHANGE, TOTAL
 
 BASELINE_DAYS = 28
@@ -146,3 +147,70 @@ def daily_monthly_gap(bills: DataFrame) -> DataFrame:
         "billed_monthly > 0 AND days_billed > 0").select(
         *pair, "product_code", "currency", "monthly_amount", "daily_amount",
         (F.col("monthly_amount") - F.col("daily_amount")).cast(CHANGE).alias("gap"), "days_billed")
+
+
+def double_charged_time(bills: DataFrame) -> DataFrame:
+    """Time for which a resource's element was charged more than once, from stored detail bills.
+
+    A charge is a line with a positive amount and a real begin and end; copies of a line with one
+    BillDetailId are one charge. Charges that only touch don't overlap. Equal times are summed up first, so
+    what is sorted for a resource is bounded by the times there are in its month, not by its lines.
+    """
+    key = ["PayerID", "OwnerID", "BillPeriod", "InstanceNo", "ElementCode"]
+    time = lambda name: F.when(F.col(name).rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"), F.col(name)).try_cast("timestamp_ntz")
+    second = lambda name: F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {name})")
+    charged = bills.where((money_or_zero(F.col("PayableAmount")) > 0) & (F.col("InstanceNo") != "")).select(
+        *key, "BillDetailId", time("ExpenseBeginTime").alias("begin"), time("ExpenseEndTime").alias("end")).where("begin < end")
+    times = charged.select(*key, "BillDetailId", second("begin").alias("begin"), second("end").alias("end")).groupBy(*key, "begin", "end").agg(
+        (F.count_distinct(F.when(F.col("BillDetailId") != "", F.col("BillDetailId"))) + F.count_if(F.col("BillDetailId") == "")).alias("charges"))
+    earlier = Window.partitionBy(*key).orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
+    covered_to = F.coalesce(F.max("end").over(earlier), F.col("begin"))
+    new = times.withColumn("new", F.greatest(F.lit(0), F.col("end") - F.greatest("begin", covered_to)))
+    sums = new.groupBy(*key).agg(F.sum("charges").alias("charges"), F.sum(F.col("charges") * (F.col("end") - F.col("begin"))).alias("charged_seconds"),
+                                 F.sum("new").alias("covered_seconds"))
+    return sums.withColumn("double_seconds", F.col("charged_seconds") - F.col("covered_seconds")).where("double_seconds > 0")
+
+
+def commitment_plan(daily: DataFrame, discount: Decimal) -> DataFrame:
+    """The daily commitment that would have cost least, per provider and currency, from daily spend.
+
+    A commitment c costs (1 - discount) * c on each day and covers spend up to c. Raising it pays as long as
+    spend exceeds it on more than that share of all days, so the best one is a day's spend, or nothing.
+    """
+    key, share = ["provider", "currency"], F.lit(1 - discount).cast("decimal(10,8)")
+    days = daily.groupBy("provider").agg(F.count_distinct("expense_date").alias("days"))
+    spend = daily.groupBy(*key, "expense_date").agg(F.sum("total_amount").cast(TOTAL).alias("spend")).join(days, "provider")
+    above = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("spend"))) - 1
+    spend = spend.withColumn("enough", above <= share * F.col("days"))
+    whole = Window.partitionBy(*key)
+    least = F.when(F.count("*").over(whole) <= share * F.col("days"), F.lit(0)).otherwise(F.min(F.when(F.col("enough"), F.col("spend"))).over(whole))
+    spend = spend.withColumn("commitment", least.cast(TOTAL))
+    rest = F.sum(F.greatest(F.lit(0).cast(TOTAL), (F.col("spend") - F.col("commitment")).cast(TOTAL))).cast(TOTAL)
+    plans = spend.groupBy(*key, "days", "commitment").agg(F.sum("spend").cast(TOTAL).alias("on_demand_cost"), rest.alias("rest"))
+    committed = F.col("commitment").cast("decimal(24,8)") * F.col("days").cast("decimal(6,0)") * F.lit(1 - discount).cast("decimal(6,4)")
+    return plans.select(*key, "days", "on_demand_cost", "commitment", (committed + F.col("rest")).cast("double").alias("planned_cost"))
+
+
+def price_usage_effects(lines: DataFrame) -> DataFrame:
+    """Each product's monthly spend change, split into what came from prices and what from usage.
+
+    lines are monthly lines with the kind of item billed (code and unit) and its quantity. Where an item was
+    used in both months, the change of its average price counts at the new quantity, and the change of its
+    quantity at the old price. All other change, such as new items, is other_effect.
+    """
+    product, item = ["provider", "product", "currency"], ["code", "unit"]
+    sums = lines.withColumn("m", strict_month(F.col("month"))).where("m IS NOT NULL").groupBy(*product, *item, "m").agg(
+        F.sum("amount").cast(TOTAL).alias("a"), F.sum("quantity").cast(TOTAL).alias("q"))
+    zero = F.lit(0).cast(TOTAL)
+    both = sums.select(*product, *item, F.inline(F.array(
+        F.struct("m", F.col("a").alias("a1"), F.col("q").alias("q1"), zero.alias("a0"), zero.alias("q0")),
+        F.struct(F.add_months("m", 1).alias("m"), zero.alias("a1"), zero.alias("q1"), F.col("a").alias("a0"), F.col("q").alias("q0")))))
+    both = both.groupBy(*product, *item, "m").agg(*[F.sum(c).cast("double").alias(c) for c in ("a1", "q1", "a0", "q0")])
+    used = F.expr("q0 > 0 AND q1 > 0")
+    effects = {"price_effect": F.when(used, F.expr("(try_divide(a1, q1) - try_divide(a0, q0)) * q1")).otherwise(0.0),
+               "usage_effect": F.when(used, F.expr("(q1 - q0) * try_divide(a0, q0)")).otherwise(0.0),
+               "other_effect": F.when(used, 0.0).otherwise(F.expr("a1 - a0"))}
+    split = both.select(*product, "m", *[effect.alias(name) for name, effect in effects.items()])
+    # The month after the last one has nothing to compare yet.
+    return split.groupBy(*product, "m").agg(*[F.sum(name).alias(name) for name in effects]).join(sums.select("m").distinct(), "m").select(
+        month_text(F.col("m")).alias("month"), *product, *effects)

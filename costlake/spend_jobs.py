@@ -5,10 +5,13 @@ As in the jobs module, the <JOB>_SQL above a job states its result in DuckDB SQL
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.functions.dates import days_in_month
+from costlake.functions.money import money_or_zero
 from costlake.functions.tags import parse_tags
 from costlake.jobs import PUBLISHED_BILLS_CTES, _day_before, _money, _strict_day
 from costlake.operators import costs, detail, instance, monthly, spend
@@ -130,3 +133,92 @@ FROM sums JOIN both_ways USING (billing_cycle, bill_account_id)
 def daily_monthly_gap(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Where an account's daily instance bills don't add up to its monthly one."""
     return spend.daily_monthly_gap(PublishedBills.at(Landing(spark, root), as_of).instance())
+
+
+_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+DOUBLE_CHARGED_TIME_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES},
+lines AS (
+  SELECT coalesce(PayerID, '') AS PayerID, coalesce(OwnerID, '') AS OwnerID, coalesce(BillPeriod, '') AS BillPeriod, InstanceNo,
+         coalesce(ElementCode, '') AS ElementCode, coalesce(nullif(BillDetailId, ''), 'line ' || page_id || ' ' || pos) AS charge,
+         CASE WHEN regexp_full_match(ExpenseBeginTime, '{_TIME}') THEN epoch(try_cast(ExpenseBeginTime AS TIMESTAMP))::BIGINT END AS b,
+         CASE WHEN regexp_full_match(ExpenseEndTime, '{_TIME}') THEN epoch(try_cast(ExpenseEndTime AS TIMESTAMP))::BIGINT END AS e
+  FROM dbills WHERE InstanceNo <> '' AND {_money('PayableAmount')} > 0),
+charges AS (SELECT DISTINCT * FROM lines WHERE b < e),
+points AS (SELECT DISTINCT PayerID, OwnerID, BillPeriod, InstanceNo, ElementCode, unnest([b, e]) AS t FROM charges),
+pieces AS (SELECT *, lead(t) OVER (PARTITION BY PayerID, OwnerID, BillPeriod, InstanceNo, ElementCode ORDER BY t) AS until FROM points),
+covered AS (
+  SELECT PayerID, OwnerID, BillPeriod, InstanceNo, ElementCode, sum(until - t)::BIGINT AS covered_seconds FROM pieces p
+  WHERE EXISTS (SELECT 1 FROM charges c WHERE (c.PayerID, c.OwnerID, c.BillPeriod, c.InstanceNo, c.ElementCode)
+                = (p.PayerID, p.OwnerID, p.BillPeriod, p.InstanceNo, p.ElementCode) AND c.b <= p.t AND c.e >= p.until)
+  GROUP BY ALL),
+charged AS (
+  SELECT PayerID, OwnerID, BillPeriod, InstanceNo, ElementCode, count(*)::BIGINT AS charges, sum(e - b)::BIGINT AS charged_seconds
+  FROM charges GROUP BY ALL)
+SELECT *, charged_seconds - covered_seconds AS double_seconds
+FROM charged JOIN covered USING (PayerID, OwnerID, BillPeriod, InstanceNo, ElementCode) WHERE charged_seconds > covered_seconds
+"""
+
+
+def double_charged_time(spark: SparkSession, root: str) -> DataFrame:
+    """Resources that were charged more than once for the same time, to claim the money back."""
+    return spend.double_charged_time(PublishedBills.at(Landing(spark, root)).detail())
+
+
+COMMITMENT_PLAN_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES},
+grid AS (
+  SELECT k.provider, k.currency, d.expense_date FROM (SELECT DISTINCT provider, currency FROM daily_cost) k
+  JOIN (SELECT DISTINCT provider, expense_date FROM daily_cost) d USING (provider)),
+spend AS (
+  SELECT g.provider, g.currency, g.expense_date, coalesce(sum(c.total_amount), 0)::DECIMAL(30,8) AS spend
+  FROM grid g LEFT JOIN daily_cost c USING (provider, currency, expense_date) GROUP BY ALL),
+choices AS (SELECT DISTINCT provider, currency, spend AS c FROM spend UNION SELECT DISTINCT provider, currency, 0 FROM spend),
+costs AS (
+  SELECT provider, currency, c, count(*)::BIGINT AS days, sum(spend)::DECIMAL(30,8) AS on_demand_cost,
+         sum((0.75 * c::DECIMAL(24,8) + greatest(spend - c, 0))::DECIMAL(34,10)) AS total
+  FROM spend JOIN choices USING (provider, currency) GROUP BY ALL)
+SELECT provider, currency, days, on_demand_cost, c::DECIMAL(30,8) AS commitment, total::DOUBLE AS planned_cost
+FROM costs QUALIFY row_number() OVER (PARTITION BY provider, currency ORDER BY total, c) = 1
+"""
+
+
+def commitment_plan(spark: SparkSession, root: str, discount: float = 0.25, as_of=None) -> DataFrame:
+    """The daily spend commitment that would have cost least over the whole history, given its discount."""
+    return spend.commitment_plan(PublishedBills.at(Landing(spark, root), as_of).daily_cost(), Decimal(str(discount)))
+
+
+PRICE_USAGE_EFFECTS_SQL = f"""
+WITH {PUBLISHED_BILLS_CTES},
+items AS (
+  SELECT 'alicloud' AS provider, coalesce(ProductName, '') AS product, coalesce(Currency, '') AS currency, page_billing_cycle AS month,
+         coalesce(ProductDetailCode, ProductDetail, '') AS code, coalesce(UsageUnit, '') AS unit,
+         coalesce(PretaxAmount, 0)::DECIMAL(20,8) AS a, {_money('Usage')} AS q
+  FROM ivalid WHERE reject_reason IS NULL AND coalesce(BillingDate, '') = ''
+  UNION ALL
+  SELECT 'volcengine', coalesce(ProductZh, ''), coalesce(Currency, ''), coalesce(BillPeriod, ''), coalesce(ElementCode, ''), coalesce(Unit, ''),
+         {_money('PayableAmount')}, {_money('"Count"')} FROM dbills),
+sums AS (
+  SELECT provider, product, currency, code, unit, try_strptime(month || '-01', '%Y-%m-%d')::DATE AS m, sum(a)::DOUBLE AS a, sum(q)::DOUBLE AS q
+  FROM items WHERE regexp_full_match(month, '[0-9]{{4}}-[0-9]{{2}}') GROUP BY ALL HAVING m IS NOT NULL),
+earlier AS (SELECT * REPLACE ((m + INTERVAL 1 MONTH)::DATE AS m) FROM sums),
+pairs AS (
+  SELECT provider, product, currency, code, unit, m, coalesce(n.a, 0) AS a1, coalesce(n.q, 0) AS q1, coalesce(o.a, 0) AS a0, coalesce(o.q, 0) AS q0
+  FROM sums n FULL JOIN earlier o USING (provider, product, currency, code, unit, m) WHERE m IN (SELECT m FROM sums))
+SELECT strftime(m, '%Y-%m') AS month, provider, product, currency,
+       round(sum(CASE WHEN q0 > 0 AND q1 > 0 THEN (a1 / q1 - a0 / q0) * q1 ELSE 0 END), 6) AS price_effect,
+       round(sum(CASE WHEN q0 > 0 AND q1 > 0 THEN (q1 - q0) * a0 / q0 ELSE 0 END), 6) AS usage_effect,
+       round(sum(CASE WHEN q0 > 0 AND q1 > 0 THEN 0 ELSE a1 - a0 END), 6) AS other_effect
+FROM pairs GROUP BY ALL
+"""
+
+
+def price_usage_effects(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Each product's monthly spend change, split into what came from prices, from usage and from the rest; to 6 places."""
+    bills = PublishedBills.at(Landing(spark, root), as_of)
+    keep = ("code", "unit", "quantity")
+    inst = bills.instance().withColumns({"code": F.col("product_detail_code"), "unit": F.col("usage_unit"), "quantity": money_or_zero(F.col("usage"))})
+    det = bills.detail().withColumns({"code": F.col("ElementCode"), "quantity": money_or_zero(F.col("Count"))})
+    split = spend.price_usage_effects(monthly.monthly_lines(inst, det, keep))
+    return split.withColumns({c: F.round(c, 6) for c in ("price_effect", "usage_effect", "other_effect")})

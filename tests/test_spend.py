@@ -1,7 +1,7 @@
 import datetime as dt
 import json
 
-from costlake import jobs
+from costlake import jobs, spend_jobs
 from costlake.operators import costs, spend
 from costlake.operators.periods import default_period
 
@@ -51,3 +51,22 @@ def test_summary_counts_all_lines(spark, data_dir):
     rows = {r.provider: r for r in jobs.bill_summary(spark, f"{data_dir}/odd", k=2).collect()}
     assert rows["volcengine"].rows == jobs.PublishedBills.at(jobs.Landing(spark, f"{data_dir}/odd")).detail().count()
     assert all(len(r.top_products) == 2 and len(set(r.periods)) == len(r.periods) for r in rows.values())
+
+
+def test_effects_add_up_to_the_change(spark, data_dir):
+    path = f"{data_dir}/sf0.01"
+    change = {(r.month, r.provider, r.product, r.currency): float(r.change) for r in jobs.month_over_month(spark, path).collect()}
+    effects = {(r.month, r.provider, r.product, r.currency): r.price_effect + r.usage_effect + r.other_effect
+               for r in spend_jobs.price_usage_effects(spark, path).collect()}
+    assert effects.keys() == change.keys() and all(abs(effects[k] - change[k]) < 1e-4 for k in change)
+
+
+def test_double_charges_of_made_up_lines(spark):
+    at = lambda hour: f"2024-11-01 {hour:02d}:00:00"
+    lines = [("a", "1", 0, 4), ("a", "1", 0, 4), ("a", "2", 2, 6), ("a", "3", 6, 8), ("a", "", 7, 8), ("a", "", 7, 8),  # overlaps and a copy
+             ("b", "4", 0, 2), ("b", "5", 2, 3), ("c", "6", 5, 5), ("", "7", 0, 9), ("", "8", 0, 9)]  # touching, empty, no resource
+    rows = [("p", "o", "2024-11", name, "e", number, at(begin), at(end), "1.0") for name, number, begin, end in lines]
+    bills = spark.createDataFrame(rows, "PayerID string, OwnerID string, BillPeriod string, InstanceNo string, ElementCode string, "
+                                        "BillDetailId string, ExpenseBeginTime string, ExpenseEndTime string, PayableAmount string")
+    found = [(r.InstanceNo, r.charges, r.charged_seconds, r.covered_seconds, r.double_seconds) for r in spend.double_charged_time(bills).collect()]
+    assert found == [("a", 5, 12 * 3600, 8 * 3600, 4 * 3600)]
