@@ -28,6 +28,7 @@ TABLE_WORDS = 400_000
 TABLE_WORD_BYTES = 48
 _SLICE_BYTES = 4_000_000
 _SLICE_IDS = 1_000_000
+_SHORT = 100
 
 _SPACE, _LETTER, _NUMBER, _OTHER, _ADDED, _UNKNOWN = range(6)
 
@@ -59,10 +60,9 @@ class ByteBpe:
         self.byte_ids = [0] * 256
         for letter, byte in letters.items():
             self.byte_ids[byte] = vocabulary[letter]
-        self.merges = {}
-        for rank, pair in enumerate(model["merges"]):
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[vocabulary[left], vocabulary[right]] = (rank, vocabulary[left + right])
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self.ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(pairs)}
+        self.merged = [vocabulary[left + right] for left, right in pairs]
         pieces = {i: bytes(letters[c] for c in piece) for piece, i in vocabulary.items()} | {i: t for t, i in self.added.items()}
         shown = [pieces.get(i, b"") for i in range(max(pieces) + 1)]
         self.shown = np.frombuffer(b"".join(shown), np.uint8)
@@ -137,27 +137,42 @@ class ByteBpe:
         """Ids of one word: of all adjacent pairs the one that was merged first in training merges first."""
         if word in self.added:
             return [self.added[word]]
-        ids, merges = [self.byte_ids[b] for b in word], self.merges
-        n = len(ids)
+        ids = [self.byte_ids[b] for b in word]
+        if len(ids) > _SHORT:
+            return self._merge_long(ids)
+        rank, none = self.ranks.get, len(self.merged)
+        ranks = [rank(pair, none) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) < none:
+            at = ranks.index(best)
+            ids[at : at + 2] = [self.merged[best]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank((ids[at - 1], ids[at]), none)
+            if at < len(ranks):
+                ranks[at] = rank((ids[at], ids[at + 1]), none)
+        return ids
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same with a heap of pairs, so that the time for a long word grows little faster than its length."""
+        n, rank = len(ids), self.ranks.get
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(*merges[pair], i, i + 1) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
-        expected = {i: merged for _, merged, i, _ in heap}
+        waiting = {i: rank(pair) for i, pair in enumerate(zip(ids, ids[1:]))}
+        heap = [(r, i) for i, r in waiting.items() if r is not None]
         heapq.heapify(heap)
         while heap:
-            _, merged, i, j = heapq.heappop(heap)
-            if expected.get(i) != merged or after[i] != j:
+            best, i = heapq.heappop(heap)
+            if waiting.get(i) != best:
                 continue
-            ids[i], ids[j], after[i] = merged, -1, after[j]
-            expected.pop(j, None)
-            expected.pop(i)
+            j = after[i]
+            ids[i], ids[j], after[i] = self.merged[best], -1, after[j]
+            waiting[i] = waiting[j] = None
             if after[i] < n:
                 before[after[i]] = i
             for a, b in ((before[i], i), (i, after[i])):
                 if a >= 0 and b < n:
-                    found = merges.get((ids[a], ids[b]))
-                    expected[a] = found and found[1]
-                    if found:
-                        heapq.heappush(heap, (*found, a, b))
+                    waiting[a] = rank((ids[a], ids[b]))
+                    if waiting[a] is not None:
+                        heapq.heappush(heap, (waiting[a], a))
         return [i for i in ids if i >= 0]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
