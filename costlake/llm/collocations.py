@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlake.llm.word_hashes import Words, hash_windows, hash_words, mix, parts, split_words, text_buffer
+from costlake.llm.word_hashes import Words, hash_windows, hash_words, mix, parts, split_words
 from costlake.session import new_run_dir
 
 #: Bytes that end a piece of text: no phrase goes across them. Words are separated by these, spaces and tabs.
@@ -95,7 +95,8 @@ def _count(docs: DataFrame, n: int, shorter: np.ndarray | None) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in parts(np.diff(text_buffer(batch.column("text"))[1]), _SLICE_BYTES):
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            for a, b in parts(sizes.astype(np.int64), _SLICE_BYTES):
                 phrases = _Phrases(batch.column("lang")[a:b], batch.column("text")[a:b])
                 keys, whole = phrases.keys(n)
                 if shared is not None and len(keys):
