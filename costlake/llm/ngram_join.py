@@ -44,9 +44,21 @@ def group_near_copies(docs: DataFrame, percent: int = 75, n: int = 5, id_column:
     Null and empty texts have an empty set and link with nothing. Repeated rows each get a row with
     the same component. A row with a null id links with nothing and has no component.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     classes = _frequency_classes(docs, n)
+    # What this computes is kept in files, so no later job needs the shuffles behind it.
+    with _shuffles_removed(docs.sparkSession):
+        rows, roots = _roots(docs, percent, n, classes)
+    rooted = rows.drop("profile").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    least = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("component"))
+    found = rooted.join(least, "root", "left")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
+    return found.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"))
+
+
+def _roots(docs: DataFrame, percent: int, n: int, classes: np.ndarray) -> tuple[DataFrame, DataFrame]:
+    """The documents (id, node, n_shingles, profile) and the root of each node that has links."""
+    spark = docs.sparkSession
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
@@ -86,12 +98,7 @@ def group_near_copies(docs: DataFrame, percent: int = 75, n: int = 5, id_column:
     sets = docs.join(near.select("id").distinct(), "id", "left_semi").mapInArrow(whole, "node long, grams array<long>")
     links = (near.drop("id").join(sets, "node").groupBy("cell", "i", "j")
              .applyInArrow(lambda table: _link(table, percent), "a long, b long"))
-    roots = connected_components(links)
-    rooted = rows.drop("profile").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("component"))
-    found = rooted.join(least, "root", "left")
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
-    return found.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"))
+    return rows, connected_components(links)
 
 
 def _prefix(sizes: np.ndarray, percent: int) -> np.ndarray:

@@ -70,3 +70,13 @@ def test_one_of_each_group_stays_whatever_the_ids(spark):
     kept = sorted(r.key for r in keep_one_of_each(docs).collect())
     assert kept[:-1] == [1, 2, 5, 6, 7, 8, 9] and kept[-1] in (10, 11)
     assert keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_shuffle_files_go_while_groups_are_found(spark, monkeypatch):
+    key, seen, find = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", [], ngram_join.connected_components
+    before = spark.conf.get(key)
+    monkeypatch.setattr(ngram_join, "connected_components", lambda links: seen.append(spark.conf.get(key)) or find(links))
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (3, "g h")], "doc_id long, text string")
+    found = ngram_join.group_near_copies(docs).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (2, 1), (3, 3)]
+    assert seen == ["true"] and spark.conf.get(key) == before
