@@ -32,9 +32,14 @@ from costlake.sources.store import ORIGIN, BillStore, is_directory, path_exists
 BILL_STREAMS = [("alicloud", "instance_lines", "instance_pages"), ("volcengine", "detail_lines", "detail_pages")]
 
 
-def file_stream(spark: SparkSession, schema, path: str, max_files: int) -> DataFrame:
-    """A Parquet file stream over a landing table that is a folder of files or one file."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+def file_stream(spark: SparkSession, schema, path: str, max_files: int | None = None) -> DataFrame:
+    """A Parquet file stream over a landing table that is a folder of files or one file.
+
+    Micro-batches take up to max_files files, or by default files of about 1 GB, so that many small
+    files don't each cost a batch.
+    """
+    limit = ("maxBytesPerTrigger", 1 << 30) if max_files is None else ("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option(*limit)
     if is_directory(spark, path):
         return reader.parquet(path)
     folder, _, name = path.rstrip("/").rpartition("/")
@@ -48,7 +53,7 @@ def _run(query) -> None:
 
 
 def request_stats_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         max_files: int = 1) -> DataFrame:
+                         max_files: int | None = None) -> DataFrame:
     """Hourly API health per provider, kept current as the request log streams in.
 
     No watermark: late rows are never dropped. Complete output mode re-emits
@@ -131,7 +136,7 @@ class BillStreamIngest:
         days = mapping.cost_lines(bills).select("expense_date").where("expense_date IS NOT NULL").distinct()
         return {row.expense_date for row in days.collect()}
 
-    def run(self, checkpoint: str, max_files: int = 1) -> None:
+    def run(self, checkpoint: str, max_files: int | None = None) -> None:
         for _, *tables in BILL_STREAMS:
             for table in tables:
                 stream = file_stream(self.spark, LANDING_SCHEMAS[table], f"{self.landing_root}/{table}.parquet", max_files)
@@ -176,7 +181,7 @@ class CostAlertRefresher:
 
 
 def stream_ingest(spark: SparkSession, landing_root: str, store: BillStore, work: str, as_of,
-                  max_files: int = 1) -> DataFrame:
+                  max_files: int | None = None) -> DataFrame:
     """Run the page streams to the end of the available input; return stored period counts."""
     BillStreamIngest(spark, landing_root, store, f"{work}/state", as_of).run(
         f"{work}/checkpoints", max_files)
@@ -184,7 +189,7 @@ def stream_ingest(spark: SparkSession, landing_root: str, store: BillStore, work
 
 
 def stream_cost_alerts(spark: SparkSession, landing_root: str, store: BillStore, work: str, as_of,
-                       threshold=0, max_files: int = 1) -> DataFrame:
+                       threshold=0, max_files: int | None = None) -> DataFrame:
     """Keep report rows and alerts current as bills are republished by the page streams."""
     refresher = CostAlertRefresher(store, threshold)
     BillStreamIngest(spark, landing_root, store, f"{work}/state", as_of, refresher).run(
