@@ -4,11 +4,13 @@ Bill pages arrive as whole-period snapshots, possibly weeks after the period
 closed, so a watermark would drop them and a running sum would count a
 restated period twice. The bill streams therefore keep their state in
 tables: every micro-batch appends the pages or items it delivers to a table
-of those seen so far, then republishes each touched period in full from these
-tables (a snapshot split across batches is published only once its last page
-has arrived, and again when more of its items do). Progress is checkpointed;
-replaying a batch appends copies, which publication ignores (pages count once
-per page_id, items once per page_id and pos), and republishes the same rows.
+of those seen so far and notes their pages. A second stream follows these notes
+and republishes each touched period in full from the tables, once for all
+that has arrived since it last ran (a snapshot split across batches is
+published only once its last page has arrived, and again when more of its items
+do). Progress of both is checkpointed; replaying a batch appends copies, which
+publication ignores (pages count once per page_id, items once per page_id and
+pos), and republishes the same rows.
 """
 
 from __future__ import annotations
@@ -27,11 +29,14 @@ from costlake.schemas import API_REQUESTS, LANDING_SCHEMAS
 from costlake.sources.landing import Landing
 from costlake.sources.store import ORIGIN, BillStore, is_directory, path_exists
 
-#: Provider, item table and page table of each bill stream. Items come first, so that most periods
-#: are published once, when their pages arrive.
+#: Provider, item table and page table of each bill stream.
 BILL_STREAMS = [("alicloud", "instance_lines", "instance_pages"), ("volcengine", "detail_lines", "detail_pages")]
 
 
+#: What the bill streams note of each micro-batch.
+ARRIVALS = "provider string, page_id long"
+
+
 def file_stream(spark: SparkSession, schema, path: str, max_files: int | None = None) -> DataFrame:
     """A Parquet file stream over a landing table that is a folder of files or one file.
 
@@ -100,14 +105,23 @@ class BillStreamIngest:
         return self.spark.read.schema(schema).parquet(path)
 
     def take(self, table: str, batch: DataFrame) -> None:
-        """Keeps what a micro-batch delivers and republishes the periods that it belongs to."""
-        provider, items, pages = next(s for s in BILL_STREAMS if table in s)
+        """Keeps what a micro-batch delivers and notes the pages that it belongs to."""
+        provider = next(s[0] for s in BILL_STREAMS if table in s)
         # Sorted by page, a later read for some periods skips most row groups.
         batch.sortWithinPartitions("page_id").write.mode("append").parquet(f"{self.state}/{table}")
+        kept = batch.select(F.lit(provider).alias("provider"), "page_id").distinct()
+        kept.write.mode("append").parquet(f"{self.state}/arrivals")
+
+    def publish_arrivals(self, arrivals: DataFrame) -> None:
+        for stream in BILL_STREAMS:
+            self.republish(*stream, arrivals.where(F.col("provider") == stream[0]).select("page_id").distinct())
+
+    def republish(self, provider: str, items: str, pages: str, page_ids: DataFrame) -> None:
+        """Republishes the complete periods that some pages belong to."""
         known = self.seen(pages)
         if "granularity" not in known.columns:
             known = known.withColumn("granularity", F.lit("MONTHLY"))
-        touched = known.join(batch.select("page_id").distinct(), "page_id", "left_semi")
+        touched = known.join(page_ids, "page_id", "left_semi")
         by_granularity: dict[str, list[str]] = {}
         for row in touched.select("granularity", "period").distinct().collect():
             by_granularity.setdefault(row.granularity, []).append(row.period)
@@ -143,6 +157,10 @@ class BillStreamIngest:
                 _run(stream.writeStream.foreachBatch(lambda batch, _, table=table: self.take(table, batch))
                      .option("checkpointLocation", f"{checkpoint}/{table}")
                      .trigger(availableNow=True).start())
+        if path_exists(self.spark, f"{self.state}/arrivals"):
+            arrivals = self.spark.readStream.schema(ARRIVALS).parquet(f"{self.state}/arrivals")
+            _run(arrivals.writeStream.foreachBatch(lambda batch, _: self.publish_arrivals(batch))
+                 .option("checkpointLocation", f"{checkpoint}/arrivals").trigger(availableNow=True).start())
 
 
 def stored_period_counts(store: BillStore) -> DataFrame:

@@ -46,3 +46,13 @@ def test_late_pages_and_items_after_a_restart(spark, landed):
     assert {r.period for r in streams.stored_period_counts(store).where("table = 'detail'").collect()} == {"2024-11", "2024-12"}
     expected = jobs.PublishedBills.at(jobs.Landing(spark, root), AS_OF).report_range()
     assert digest(report) == digest(expected.select(report.columns))
+
+
+def test_pages_of_many_batches_are_published_once(spark, data_dir, monkeypatch):
+    root, work, published = new_run_dir(spark, "files"), new_run_dir(spark, "stream"), []
+    for table in TABLES:
+        spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet").repartition(3).write.parquet(f"{root}/{table}.parquet")
+    monkeypatch.setattr(streams.BillStreamIngest, "publish", lambda self, bills, *fetches: published.append(fetches[:2]))
+    ingest = streams.BillStreamIngest(spark, root, BillStore(spark, f"{work}/store"), f"{work}/state", AS_OF)
+    ingest.run(f"{work}/checkpoints", max_files=1)
+    assert sorted(published) == [("alicloud", "DAILY"), ("alicloud", "MONTHLY"), ("volcengine", "MONTHLY")]
