@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlake.functions.money import money_or_zero
@@ -112,14 +112,11 @@ def resource_keys(bills: DataFrame) -> DataFrame:
 def dedup_latest(bills: DataFrame, key: list[str], arrival: list[str]) -> DataFrame:
     """One row per storage key: the row that arrived last (greatest arrival order).
 
-    Written as an aggregate (max_by over the arrival order), so copies of a
-    hot key are combined map-side before the shuffle and no task ever holds
-    all rows of one key.
+    Only the first row of each key's order is asked for, so Spark drops the
+    others of a hot key before the shuffle and no task ever holds all of them.
     """
-    others = [c for c in bills.columns if c not in key]
-    order = F.struct(*[F.col(c) for c in arrival])
-    latest = bills.groupBy(*key).agg(F.max_by(F.struct(*others), order).alias("_row"))
-    return latest.select(*key, "_row.*").select(*bills.columns)
+    latest = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in arrival])
+    return bills.withColumn("_place", F.row_number().over(latest)).where("_place = 1").drop("_place")
 
 
 def _by_table(bills: DataFrame, names: dict[str, str], *measures: Column) -> DataFrame:
