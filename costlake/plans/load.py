@@ -87,14 +87,14 @@ def log_reloads(store: BillStore, changed: DataFrame) -> None:
 
 
 def _store_rows(store: BillStore, table: str, rows: DataFrame, granularity: str, periods: list[str] | None,
-                append: bool) -> None:
+                append: bool, sort_by: list[str]) -> None:
     """Adds rows, or lets them replace the given periods' rows, or for None the partitions they fall in."""
     if append:
         store.append(table, rows)
     elif periods is None:
-        store.replace_partitions(table, rows, sort_by=[ARRIVAL])
+        store.replace_partitions(table, rows, sort_by=sort_by)
     else:
-        store.replace_fetched(table, rows, origins(granularity, periods), sort_by=[ARRIVAL])
+        store.replace_fetched(table, rows, origins(granularity, periods), sort_by=sort_by)
 
 
 def _lines_of(pages: DataFrame, chosen: Column | None) -> Column | None:
@@ -107,6 +107,13 @@ def _lines_of(pages: DataFrame, chosen: Column | None) -> Column | None:
     return F.lit(False) if first is None else F.col("page_id").between(first, last)
 
 
+def _items(store: BillStore, lines: DataFrame, near: Column | None, pages: DataFrame, chosen: Column | None) -> DataFrame:
+    """Items of the chosen published pages with the fetch that they came from."""
+    lines, pages = lines if near is None else lines.where(near), pages if chosen is None else pages.where(chosen)
+    items = snapshot_ops.items_in_place(lines, pages.drop("landed_at", "account_id"), new_run_dir(store.spark, "pages"))
+    return items.select("*", *provenance())
+
+
 def staged(store: BillStore, items: DataFrame) -> DataFrame:
     """Fetched items, written once so that the tables and counts made from them needn't fetch them again."""
     path = new_run_dir(store.spark, "fetched")
@@ -147,8 +154,9 @@ def load_instance(store: BillStore, bills: PublishedBills, granularity: str = "M
     started, pages = _now(), _fetched(granularity, periods)
     removed = F.lit(False) if item_filter is None else ~F.coalesce(item_filter, F.lit(False))
     lines = _lines_of(bills.landing.instance_pages, pages)
-    items = staged(store, instance_ops.published_instance_items(bills.landing, lines, page_filter=pages).select(
-        "*", *provenance(), removed.alias("filtered_out"),
+    published = snapshot_ops.published_instance_pages(bills.landing.instance_pages)
+    items = staged(store, _items(store, bills.landing.instance_lines, lines, published, pages).select(
+        "*", removed.alias("filtered_out"),
         F.when(~removed, instance_ops.reject_reason(bills.as_of)).alias("reject_reason")))
     is_rejected = F.col("reject_reason").isNotNull()
     counts = _counts(items, snapshot_ops.instance_snapshots(bills.landing.instance_pages), pages, is_rejected,
@@ -156,7 +164,7 @@ def load_instance(store: BillStore, bills: PublishedBills, granularity: str = "M
     loaded = {row.period: row for row in _by_period(counts).collect()}
     accepted = instance_ops.normalize_instance(items.where(~is_rejected & ~F.col("filtered_out")), keep=(ORIGIN, ARRIVAL))
     for table, kind in (("instance_monthly", "MONTHLY"), ("instance_daily", "DAILY")):
-        _store_rows(store, table, accepted.where(F.col("granularity") == kind), granularity, periods, append)
+        _store_rows(store, table, accepted.where(F.col("granularity") == kind), granularity, periods, append, [ARRIVAL])
     rejected = quarantined(items.where(is_rejected))
     checked = [f"{row.granularity} {row.period}" for row in loaded.values()]
     store.replace_partitions("instance_quarantine", rejected, checked)
@@ -166,13 +174,17 @@ def load_instance(store: BillStore, bills: PublishedBills, granularity: str = "M
 
 def load_detail(store: BillStore, bills: PublishedBills, periods: list[str] | None = None,
                 run_type: str = "sync", append: bool = False) -> dict[str, Row]:
-    """Store the published detail items, partitioned by BillPeriod; otherwise as load_instance."""
+    """Store the published detail items, partitioned by BillPeriod; otherwise as load_instance.
+
+    Detail items are wide and fall in few partitions, so they are written by the tasks that read them.
+    """
     started, pages = _now(), _fetched("MONTHLY", periods)
     lines = _lines_of(bills.landing.detail_pages, pages)
-    items = staged(store, detail_ops.published_detail_items(bills.landing, lines, page_filter=pages).select("*", *provenance()))
+    published = snapshot_ops.published_detail_pages(bills.landing.detail_pages)
+    items = _items(store, bills.landing.detail_lines, lines, published, pages)
     counts = _counts(items, snapshot_ops.detail_snapshots(bills.landing.detail_pages), pages, F.lit(False), F.lit(False))
     loaded = {row.period: row for row in _by_period(counts).collect()}
-    _store_rows(store, "detail", detail_ops.normalize_detail(items, keep=(ORIGIN, ARRIVAL)), "MONTHLY", periods, append)
+    _store_rows(store, "detail", detail_ops.normalize_detail(items, keep=(ORIGIN, ARRIVAL)), "MONTHLY", periods, append, [])
     store.append("run_log", _run_rows(counts if periods is None else _by_period(counts), run_type, "volcengine", started))
     return loaded
 
