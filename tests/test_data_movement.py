@@ -39,3 +39,12 @@ def test_only_items_of_pages_with_copies_are_moved(spark):
     items = snapshots.items_in_place(lines, pages, new_run_dir(spark, "pages"))
     found = sorted((r.snapshot_id, r.pos, r.text) for r in items.collect())
     assert found == [(7, 0, "a"), (7, 1, "a"), (8, 0, "b"), (8, 1, "c")]
+
+
+def test_items_are_counted_by_page(spark, data_dir):
+    # Made up for the test: 130 items on a page, each landed twice.
+    lines = spark.range(130).selectExpr("1L AS page_id", "CAST(id AS INT) AS pos")
+    pages = spark.createDataFrame([(1, 7)], "page_id long, snapshot_id long")
+    counts = snapshots.count_items(lines.union(lines), pages, all=F.lit(True), late=F.col("pos") > 99, none=F.lit(False))
+    assert [tuple(r) for r in counts.collect()] == [(7, 130, 30, 0)]
+    assert "Window" not in plan(jobs.load_summary(spark, f"{data_dir}/odd"))
