@@ -116,11 +116,12 @@ def update_where(store: BillStore, updates: dict, conditions: dict) -> DataFrame
     return store.instance()
 
 
-def compact_table(store: BillStore, name: str = "detail", dedup: bool = False, file_bytes: int = 256 << 20) -> DataFrame:
+def compact_table(store: BillStore, name: str = "detail", dedup: bool = False, file_bytes: int = 64 << 20) -> DataFrame:
     """Rewrite a table into few files sorted by the storage key, then refresh its statistics.
 
-    A partition of up to file_bytes becomes one file. Larger ones are cut by key ranges into files of about
-    that size, so no task writes more. With dedup only the row of each storage key that arrived last is kept.
+    A partition of up to file_bytes becomes one file, written by a task of its own. Larger ones are cut by key
+    ranges into files of about that size, so no task writes more. On their way to a task rows take about six times
+    the room that they have in a file. With dedup only the row of each storage key that arrived last is kept.
     """
     part, key = TABLES[name].partition, list(TABLES[name].key)
     sizes = {value: size for value, (_, size) in store.partition_files(name).items()}
@@ -128,13 +129,16 @@ def compact_table(store: BillStore, name: str = "detail", dedup: bool = False, f
     for values in (small, [value for value in sizes if value not in small]):
         if not values:
             continue
-        listed = F.col(part).isin([v for v in values if v is not None]) | (F.col(part).isNull() if None in values else F.lit(False))
+        known = [v for v in values if v is not None]
+        # Places in the list count from 1; rows without a partition value go to task 0.
+        task = F.coalesce(F.array_position(F.array(*map(F.lit, known)), F.col(part)), F.lit(0)).cast("int") if known else F.lit(0)
+        listed = F.col(part).isin(known) | (F.col(part).isNull() if None in values else F.lit(False))
         rows = store.spark.table(store.table_name(name)).where(F.coalesce(listed, F.lit(False)))
         if dedup:
             # The storage key holds the partition column, so each partition can be done by itself.
             rows = dedup_latest(rows, key, [ARRIVAL])
         files = -(-sum(sizes[v] for v in values) // file_bytes)
-        rows = rows.repartition(files, part) if values is small else rows.repartitionByRange(files, part, *key)
+        rows = rows.repartitionById(len(known) + 1, task) if values is small else rows.repartitionByRange(files, part, *key)
         store.overwrite(name, rows.sortWithinPartitions(part, *key))
     store.analyze(name)
     return store.read(name)

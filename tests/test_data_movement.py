@@ -41,6 +41,14 @@ def test_only_items_of_pages_with_copies_are_moved(spark):
     assert found == [(7, 0, "a"), (7, 1, "a"), (8, 0, "b"), (8, 1, "c")]
 
 
+def test_each_small_partition_is_compacted_by_its_own_task(spark, data_dir, written):
+    store = BillStore(spark, new_run_dir(spark, "moves"))
+    load.load_detail(store, PublishedBills.at(Landing(spark, f"{data_dir}/odd")))
+    maintenance.compact_table(store)
+    tasks = written[-1][1].groupBy(F.spark_partition_id()).agg(F.count_distinct(F.coalesce("BillPeriod", F.lit(""))).alias("periods")).collect()
+    assert len(tasks) > 2 and {r.periods for r in tasks} == {1}
+
+
 def test_items_are_counted_by_page(spark, data_dir):
     # Made up for the test: 130 items on a page, each landed twice.
     lines = spark.range(130).selectExpr("1L AS page_id", "CAST(id AS INT) AS pos")
