@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from costlake.functions.dates import day_text, strict_day, to_date
 from costlake.operators.bills import dedup_latest
-from costlake.sources.store import ARRIVAL, TABLES, BillStore, hadoop_path, path_exists
+from costlake.sources.store import ARRIVAL, OPEN_FILES, OPEN_FILES_SETTING, TABLES, BillStore, hadoop_path, path_exists, settings
 
 INSTANCE_TABLES = ("instance_monthly", "instance_daily")
 PARTITION_COLUMNS = ("granularity", "billing_cycle", "billing_date")
@@ -166,7 +166,8 @@ def snapshot_table(store: BillStore, backup: str, name: str = "detail") -> DataF
     try:
         spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet{part} LOCATION '{target}'")
         created = True
-        source.write.insertInto(table)
+        with settings(spark, {OPEN_FILES_SETTING: OPEN_FILES}):
+            source.write.insertInto(table)
         spark.catalog.refreshTable(table)
         if _digest(spark.table(table)) != _digest(source):
             raise RuntimeError("backup differs from its source")
