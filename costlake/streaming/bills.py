@@ -16,6 +16,7 @@ pos), and republishes the same rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,8 +86,8 @@ def request_stats_stream(spark: SparkSession, source: str, out: str, checkpoint:
 class BillStreamIngest:
     """Publishes snapshots into a store as their pages and items stream in.
 
-    on_published, if given, is called with the dates of all bills that a
-    republished period had before or has now.
+    on_published, if given, is called once for all periods that are republished
+    together, with the dates of all bills that they had before or have now.
     """
 
     def __init__(self, spark: SparkSession, landing_root: str, store: BillStore, state: str,
@@ -102,22 +103,27 @@ class BillStreamIngest:
         path, schema = f"{self.state}/{table}", LANDING_SCHEMAS[table]
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
     def take(self, table: str, batch: DataFrame) -> None:
         """Keeps what a micro-batch delivers and notes the pages that it belongs to."""
         provider = next(s[0] for s in BILL_STREAMS if table in s)
-        # Sorted by page, a later read for some periods skips most row groups.
-        batch.sortWithinPartitions("page_id").write.mode("append").parquet(f"{self.state}/{table}")
-        kept = batch.select(F.lit(provider).alias("provider"), "page_id").distinct()
-        kept.write.mode("append").parquet(f"{self.state}/arrivals")
+        # A folder for each batch: a micro-batch always reads all columns of its files, its copy only the page ids.
+        folder = f"{self.state}/{table}/{uuid.uuid4().hex}"
+        batch.write.parquet(folder)
+        kept = self.spark.read.schema(batch.schema).parquet(folder).select(F.lit(provider).alias("provider"), "page_id")
+        kept.distinct().write.mode("append").parquet(f"{self.state}/arrivals")
 
     def publish_arrivals(self, arrivals: DataFrame) -> None:
+        changed = set()
         for stream in BILL_STREAMS:
-            self.republish(*stream, arrivals.where(F.col("provider") == stream[0]).select("page_id").distinct())
+            changed |= self.republish(*stream, arrivals.where(F.col("provider") == stream[0]).select("page_id").distinct())
+        if self.on_published is not None:
+            self.on_published(changed)
 
-    def republish(self, provider: str, items: str, pages: str, page_ids: DataFrame) -> None:
-        """Republishes the complete periods that some pages belong to."""
+    def republish(self, provider: str, items: str, pages: str, page_ids: DataFrame) -> set[dt.date]:
+        """Republishes the complete periods that some pages belong to; returns the dates of their bills if these are asked for."""
+        changed = set()
         known = self.seen(pages)
         if "granularity" not in known.columns:
             known = known.withColumn("granularity", F.lit("MONTHLY"))
@@ -132,18 +138,18 @@ class BillStreamIngest:
             bills = PublishedBills(Landing(self.spark, self.landing_root, {items: lines, pages: self.seen(pages)}), self.as_of)
             ready = sorted(set(periods) & load.complete_periods(bills, provider, granularity))
             if ready:
-                self.publish(bills, provider, granularity, ready)
+                changed |= self.publish(bills, provider, granularity, ready) or set()
+        return changed
 
-    def publish(self, bills: PublishedBills, provider: str, granularity: str, periods: list[str]) -> None:
-        if self.on_published is None:
-            load.load_periods(self.store, bills, provider, granularity, periods, run_type="stream")
-            return
+    def publish(self, bills: PublishedBills, provider: str, granularity: str, periods: list[str]) -> set[dt.date]:
         before = self.billed_dates(provider, granularity, periods)
         load.load_periods(self.store, bills, provider, granularity, periods, run_type="stream")
-        self.on_published(before | self.billed_dates(provider, granularity, periods))
+        return before | self.billed_dates(provider, granularity, periods)
 
     def billed_dates(self, provider: str, granularity: str, periods: list[str]) -> set[dt.date]:
-        """The days that the stored bills fetched for some periods are dated."""
+        """The days that the stored bills fetched for some periods are dated; none if nobody asks for them."""
+        if self.on_published is None:
+            return set()
         table, mapping = (("instance_daily", costs.INSTANCE_MAPPING) if provider == "alicloud"
                           else ("detail", costs.DETAIL_MAPPING))
         bills = self.store.read(table, origin=True).where(F.col(ORIGIN).isin(load.origins(granularity, periods)))

@@ -56,3 +56,12 @@ def test_pages_of_many_batches_are_published_once(spark, data_dir, monkeypatch):
     ingest = streams.BillStreamIngest(spark, root, BillStore(spark, f"{work}/store"), f"{work}/state", AS_OF)
     ingest.run(f"{work}/checkpoints", max_files=1)
     assert sorted(published) == [("alicloud", "DAILY"), ("alicloud", "MONTHLY"), ("volcengine", "MONTHLY")]
+
+
+def test_alerts_are_revised_once_for_all_bills_that_arrive_together(spark, landed):
+    root, _ = landed
+    work, revised = new_run_dir(spark, "stream"), []
+    store = BillStore(spark, f"{work}/store")
+    streams.BillStreamIngest(spark, root, store, f"{work}/state", AS_OF, revised.append).run(f"{work}/checkpoints")
+    billed = {r[0] for r in store.read("instance_daily").select("billing_date").distinct().collect()}
+    assert len(revised) == 1 and billed < revised[0]
