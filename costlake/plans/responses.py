@@ -25,10 +25,10 @@ def ingest_responses(token_documents: DataFrame, offset_documents: DataFrame, ou
     for documents, (shape, pages, lines) in zip((token_documents, offset_documents), LANDING_TABLES):
         path = new_run_dir(spark, "parsed-responses")
         parsed = parse_documents(documents, shape)
-        parsed.write.parquet(path)
+        parsed.write.parquet(path, compression="zstd")
         parsed = spark.read.schema(parsed.schema).parquet(path)
         parsed.where("status <> 'broken'").select("page.*").write.parquet(f"{out}/{pages}.parquet")
-        document_lines(parsed, shape).write.parquet(f"{out}/{lines}.parquet")
+        document_lines(parsed, shape).write.parquet(f"{out}/{lines}.parquet", compression="zstd")
         rejects.append(parsed.where("status <> 'ok'").select(
             F.lit(shape.provider).alias("provider"), "page.page_id", "page.snapshot_id", "status", F.col("failure_code").alias("error_code"), "reason", "body"))
         summaries.append(document_summary(parsed, shape))
