@@ -9,7 +9,7 @@ from costlake.plans import load, maintenance
 from costlake.plans.bills import PublishedBills
 from costlake.session import new_run_dir
 from costlake.sources.landing import Landing
-from costlake.sources.store import BillStore
+from costlake.sources.store import BillStore, settings
 
 
 def plan(df):
@@ -41,6 +41,18 @@ def test_only_items_of_pages_with_copies_are_moved(spark):
     assert found == [(7, 0, "a"), (7, 1, "a"), (8, 0, "b"), (8, 1, "c")]
 
 
+def test_pages_are_sent_to_their_items(spark, monkeypatch):
+    lines = spark.createDataFrame([(1, 0, "a"), (2, 0, "b"), (2, 0, "b")], "page_id long, pos int, text string")
+    pages = spark.createDataFrame([(1, 7), (2, 8)], "page_id long, snapshot_id long")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    with settings(spark, {threshold: -1}):
+        sent = snapshots.items_in_place(lines, pages, new_run_dir(spark, "pages"))
+        assert "SortMergeJoin" not in plan(sent) and sent.count() == 2
+        monkeypatch.setattr(snapshots, "PAGES_SENT", 1)
+        moved = snapshots.items_in_place(lines, pages, new_run_dir(spark, "pages"))
+        assert "SortMergeJoin" in plan(moved) and moved.count() == 2
+
+
 def test_each_small_partition_is_compacted_by_its_own_task(spark, data_dir, written):
     store = BillStore(spark, new_run_dir(spark, "moves"))
     load.load_detail(store, PublishedBills.at(Landing(spark, f"{data_dir}/odd")))
