@@ -21,7 +21,7 @@ from costlake.operators import reconcile as reconcile_ops
 from costlake.operators import snapshots as snapshot_ops
 from costlake.plans.bills import PublishedBills
 from costlake.session import new_run_dir
-from costlake.sources.store import ARRIVAL, ARRIVAL_TYPE, ORIGIN, BillStore
+from costlake.sources.store import ARRIVAL, ARRIVAL_TYPE, ORIGIN, WIDE_ROWS, BillStore, settings
 
 def _run_rows(counts: DataFrame, run_type: str, provider: str, started: dt.datetime) -> DataFrame:
     """Run-log rows from (snapshot_id, granularity, period, fetched, written, message)."""
@@ -117,7 +117,8 @@ def _items(store: BillStore, lines: DataFrame, near: Column | None, pages: DataF
 def staged(store: BillStore, items: DataFrame) -> DataFrame:
     """Fetched items, written once so that the tables and counts made from them needn't fetch them again."""
     path = new_run_dir(store.spark, "fetched")
-    items.write.parquet(path)
+    with settings(store.spark, WIDE_ROWS):
+        items.write.parquet(path)
     return store.spark.read.schema(items.schema).parquet(path)
 
 

@@ -184,7 +184,7 @@ def snapshot_table(store: BillStore, backup: str, name: str = "detail") -> DataF
 
 def _digest(df: DataFrame) -> tuple:
     """Number of rows and the sum of their hashes, which tells multisets of rows apart without moving them."""
-    columns = [F.array_sort(F.map_entries(name)) if kind.startswith("map") else F.col(name) for name, kind in df.dtypes]
+    columns = [F.sort_array(F.map_entries(name)) if kind.startswith("map") else F.col(name) for name, kind in df.dtypes]
     row_hash = F.xxhash64(*columns).cast("decimal(38,0)")
     return tuple(df.agg(F.count("*"), F.sum(row_hash)).first())
 
