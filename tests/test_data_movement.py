@@ -57,7 +57,7 @@ def test_wide_rows_are_hashed_and_written_by_compiled_code(spark, data_dir, monk
     limits, as_stored, key = [], BillStore.as_stored, "spark.sql.codegen.hugeMethodLimit"
     monkeypatch.setattr(BillStore, "as_stored", lambda self, name, df: limits.append((name, spark.conf.get(key))) or as_stored(self, name, df))
     store, before = BillStore(spark, new_run_dir(spark, "moves")), spark.conf.get(key)
-    load.load_detail(store, PublishedBills.at(Landing(spark, f"{data_dir}/odd")))
+    load.load_detail(store, PublishedBills.at(Landing(spark, f"{data_dir}/sf0.001")))
     assert ("detail", "8000") in limits and spark.conf.get(key) == before
     # Comparing map entries by a function of their own takes far longer than the order that Spark has built in.
     assert "lambda" not in plan(store.as_stored("detail", store.read("detail", origin=True)))
