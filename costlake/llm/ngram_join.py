@@ -22,13 +22,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costlake.llm.components import connected_components
-from costlake.llm.word_hashes import hash_windows, hash_words, mix, spans, split_words, window_starts
+from costlake.llm.word_hashes import hash_windows, hash_words, mix, spans, split_words, text_parts, window_starts
+from costlake.llm.worker_memory import give_back
 from costlake.session import new_run_dir
 
 _CELLS = 1 << 20
 _SLICES = 64
 _BINS = 512
 _SLICE_ROWS = 1500
+_SLICE_BYTES = 1_000_000
 #: Most documents of one hot n-gram that meet in a task come from two chunks of about this size.
 _CHUNK = 1000
 
@@ -45,9 +47,9 @@ def group_near_copies(docs: DataFrame, percent: int = 75, n: int = 5, id_column:
     the same component. A row with a null id links with nothing and has no component.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    classes = _frequency_classes(docs, n)
     # What this computes is kept in files, so no later job needs the shuffles behind it.
-    with _shuffles_removed(docs.sparkSession):
+    with _little_held(docs.sparkSession):
+        classes = _frequency_classes(docs, n)
         rows, roots = _roots(docs, percent, n, classes)
     rooted = rows.drop("profile").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("component"))
@@ -115,8 +117,9 @@ def _batch(**columns) -> pa.RecordBatch:
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Batches in parts small enough for the arrays that are built from them."""
     for batch in batches:
-        for a in range(0, len(batch), _SLICE_ROWS):
-            yield pa.Table.from_batches([batch.slice(a, _SLICE_ROWS)])
+        for a, b in text_parts(batch["text"], _SLICE_BYTES, _SLICE_ROWS):
+            yield pa.Table.from_batches([batch.slice(a, b - a)])
+        give_back()
 
 
 def _shingles(texts: pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -295,15 +298,21 @@ def _link(table: pa.Table, percent: int) -> pa.Table:
 
 
 @contextlib.contextmanager
-def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Jobs inside remove their shuffle files when they end, not when the driver collects its garbage."""
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "true")
+def _little_held(spark: SparkSession) -> Iterator[None]:
+    """Jobs inside hold little disk and memory.
+
+    They remove their shuffle files when they end, not when the driver collects its garbage, and
+    pass texts to Python in batches of a few MB, as both sides hold a batch outside the JVM's heap.
+    """
+    values = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+    before = {key: spark.conf.get(key) for key in values}
     try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 75, n: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -317,7 +326,7 @@ def keep_one_of_each(docs: DataFrame, percent: int = 75, n: int = 5, id_column:
     place = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("key"))
     placed = docs.where(words).select(F.struct("*").alias("document"), place.alias("place"), F.col(text_column).alias("text"))
     spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "first-of-each")
-    with _shuffles_removed(spark):
+    with _little_held(spark):
         groups = group_near_copies(placed.select("place.key", "text"), percent, n, "key", "text").select("key", "component_id").distinct()
         first = placed.select("place", "place.key").join(groups, "key").groupBy("component_id").agg(F.min("place").alias("place")).select("place")
         first.write.parquet(path)

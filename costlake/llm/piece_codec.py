@@ -17,6 +17,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.llm.word_hashes import Words, hash_words, spans, text_buffer
+from costlake.llm.worker_memory import give_back
 
 SPACE = "▁"
 _NONE = np.iinfo(np.int32).max
@@ -297,6 +298,7 @@ def encode_text(spark: SparkSession, text: Column, model_path: str) -> Column:
         for a, b in _parts(sizes, _TEXT_CHARS):
             ids, offsets = codec.encode(texts[a:b])
             out.append(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids)))
+        give_back()
         return pa.concat_arrays(out)
 
     return encode(text)
@@ -315,6 +317,7 @@ def decode_ids(spark: SparkSession, ids: Column, model_path: str) -> Column:
         for a, b in _parts(sizes, _TEXT_CHARS):
             data, at = codec.decode(ids[a:b].flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes[a:b])]))
             out.append(pa.StringArray.from_buffers(b - a, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)))
+        give_back()
         return pa.concat_arrays(out)
 
     return decode(ids)

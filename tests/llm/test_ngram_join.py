@@ -1,7 +1,9 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from costlake.llm import ngram_join
 from costlake.llm.components import connected_components
@@ -80,3 +82,23 @@ def test_shuffle_files_go_while_groups_are_found(spark, monkeypatch):
     found = ngram_join.group_near_copies(docs).collect()
     assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (2, 1), (3, 3)]
     assert seen == ["true"] and spark.conf.get(key) == before
+
+
+def test_long_texts_are_taken_in_small_parts():
+    # Invented texts of 400 KB each.
+    batch = pa.RecordBatch.from_pydict({"text": ["word " * 80_000] * 10 + [None, ""]})
+    parts = list(ngram_join._parts(iter([batch])))
+    assert pa.concat_tables(parts).to_pylist() == batch.to_pylist()
+    assert max(part.nbytes for part in parts) < 1_500_000
+
+
+def test_tasks_get_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    texts = spark.range(0, 5000, 1, 1).select(F.repeat(F.lit("word "), 400).alias("text"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    with ngram_join._little_held(spark):
+        assert max(row["size"] for row in texts.mapInArrow(sizes, "size long").collect()) < 5_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
