@@ -9,7 +9,7 @@ from costlake.plans import load, maintenance
 from costlake.plans.bills import PublishedBills
 from costlake.session import new_run_dir
 from costlake.sources.landing import Landing
-from costlake.sources.store import BillStore, settings
+from costlake.sources.store import WIDE_ROWS, BillStore, settings
 
 
 def plan(df):
@@ -63,6 +63,16 @@ def test_wide_rows_are_hashed_and_written_by_compiled_code(spark, data_dir, monk
     assert "lambda" not in plan(store.as_stored("detail", store.read("detail", origin=True)))
 
 
+def test_detail_items_are_joined_with_their_pages_by_compiled_code(spark, data_dir):
+    landing = Landing(spark, f"{data_dir}/sf0.001")
+    pages = snapshots.published_detail_pages(landing.detail_pages)
+    items = snapshots.items_in_place(landing.detail_lines, pages, new_run_dir(spark, "pages"))
+    with settings(spark, WIDE_ROWS | {"spark.sql.adaptive.enabled": "false"}):
+        joins = [line for line in plan(items.select("*")).splitlines() if "BroadcastHashJoin" in line]
+    # A star marks compiled steps.
+    assert len(joins) == 2 and all("*(" in line for line in joins)
+
+
 def test_each_small_partition_is_compacted_by_its_own_task(spark, data_dir, written):
     store = BillStore(spark, new_run_dir(spark, "moves"))
     load.load_detail(store, PublishedBills.at(Landing(spark, f"{data_dir}/odd")))
